@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.logger import PySparkLogger
 
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import settings
 from tieout import build_session
 from tieout.operators.skew import HOT_KEY_SETTING
@@ -58,3 +59,14 @@ def either_size(request):
     """Run a test once on the plain paths and once on those for large, skewed inputs."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory, small_data) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), small_data, awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory, small_data) -> str:
+    names = [*awkward_tables(), "uploads", "match_reviews"]
+    return write_tables(tmp_path_factory.mktemp("empty"), small_data, {name: [] for name in names})

@@ -19,6 +19,9 @@ from tieout.sources.staging import materialize
 # The quantile sketch places an estimate within 1 / SKETCH_ACCURACY of the gaps from its true position.
 SKETCH_ACCURACY = 2_000
 
+# Below this amount a double still tells all cents apart.
+EXACT_AS_DOUBLE = 10**13
+
 # The number of weighted amounts that stand in for one side of a crowded reference.
 POINTS_PER_SIDE = 2_000
 
@@ -33,11 +36,8 @@ def gap_quantiles(books: Books, percent_levels: Sequence[int]) -> DataFrame:
     postings = postings.select(KEY, F.col("magnitude").alias("booked"))
     hot = find_hot_keys([KEY], lines, postings)
     crowded = None if hot is None else crowded_keys(lines, postings, [KEY], hot)
-    if crowded is None:
-        sketch = F.percentile_approx("gap", [level / 100 for level in percent_levels], SKETCH_ACCURACY)
-        estimates = [sketch[place].alias(f"at_{level}") for place, level in enumerate(percent_levels)]
-        groups = _gaps(lines, postings, hot).groupBy("currency").agg(F.count("*").alias("gap_count"), *estimates)
-    else:
+    groups = _sketched_quantiles(_gaps(lines, postings, hot), percent_levels) if crowded is None else None
+    if groups is None:
         groups = _weighted_quantiles(lines, postings, hot, crowded, percent_levels)
     levels = [
         {"percent_level": level, "gap_count": F.col("gap_count"), "gap_estimate": F.col(f"at_{level}")}
@@ -51,10 +51,22 @@ def _gaps(lines: DataFrame, postings: DataFrame, hot: DataFrame | None) -> DataF
     return pairs.withColumn("gap", F.expr("abs(charged - booked)")).where("gap > 0")
 
 
+def _sketched_quantiles(gaps: DataFrame, percent_levels: Sequence[int]) -> DataFrame | None:
+    """Quantiles from Spark's sketch; None if it has blurred the cents of one, as it keeps values as doubles."""
+    sketch = F.percentile_approx("gap", [level / 100 for level in percent_levels], SKETCH_ACCURACY)
+    estimates = [sketch[place].alias(f"at_{level}") for place, level in enumerate(percent_levels)]
+    groups = materialize(gaps.groupBy("currency").agg(F.count("*").alias("gap_count"), *estimates))
+    return groups if groups.where(F.col(f"at_{max(percent_levels)}") >= EXACT_AS_DOUBLE).isEmpty() else None
+
+
 def _weighted_quantiles(
-    lines: DataFrame, postings: DataFrame, hot: DataFrame, crowded: DataFrame, percent_levels: Sequence[int]
+    lines: DataFrame,
+    postings: DataFrame,
+    hot: DataFrame | None,
+    crowded: DataFrame | None,
+    percent_levels: Sequence[int],
 ) -> DataFrame:
-    """For references that are frequent on both sides, pair weighted stand-ins instead of all m x n rows."""
+    """Quantiles from a histogram of gaps. Crowded references pair weighted stand-ins instead of all m x n rows."""
     left = _stand_ins(lines, [KEY, "currency"], "charged", crowded).withColumnRenamed("weight", "lines")
     right = _stand_ins(postings, [KEY], "booked", crowded).withColumnRenamed("weight", "postings")
     histogram = _gaps(left, right, hot).groupBy("currency", "gap").agg(F.expr("sum(lines * postings) AS pairs"))
@@ -66,12 +78,14 @@ def _weighted_quantiles(
     return lookup(materialize(estimates), counts, ["currency"], null_is_value=True)
 
 
-def _stand_ins(side: DataFrame, group: Sequence[str], amount: str, crowded: DataFrame) -> DataFrame:
+def _stand_ins(side: DataFrame, group: Sequence[str], amount: str, crowded: DataFrame | None) -> DataFrame:
     """Ordinary rows with ``weight`` 1, and for crowded references a bounded number of amounts with more weight.
 
     Neighbouring amounts are merged into bins, each a small share of the rows that don't hold the group's commonest
     amount. Those rows alone account for that many differing pairs, so the error stays small even if most pairs agree.
     """
+    if crowded is None:
+        return side.withColumn("weight", F.lit(1))
     ordinary = attach_bounded(side, crowded, [KEY], "left_anti").withColumn("weight", F.lit(1))
     counted = materialize(attach_bounded(side, crowded, [KEY], "left_semi").groupBy(*group, amount).count())
     bin_rows = F.greatest(F.floor((F.sum("count") - F.max("count")) / POINTS_PER_SIDE), F.lit(1))

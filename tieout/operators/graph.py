@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.skew import balanced_join, lookup
-from tieout.sources.staging import materialize, materialize_measured
+from tieout.sources.staging import materialize
 
 
 def shortest_hops(edges: DataFrame, targets: DataFrame, *, nearest_only: bool = False) -> DataFrame:
@@ -30,9 +30,8 @@ def shortest_hops(edges: DataFrame, targets: DataFrame, *, nearest_only: bool =
         )
         candidates = onward.unionByName(state.where("NOT jump")).groupBy("node", "jump", distinct_target.alias("_each"))
         best = candidates.agg(F.min(F.struct("hops", "target")).alias("best")).select("node", "best.*", "jump")
-        state, seen = materialize_measured(best, longest=F.expr("max(if(jump, -1, hops))"), jumps=F.count_if("jump"))
-        stride *= 2
-        if not seen["jumps"] or seen["longest"] < stride - 1:
+        state, stride = materialize(best), 2 * stride
+        if state.where(f"NOT jump AND hops = {stride - 1}").isEmpty():
             return state.where("NOT jump").select("node", "target", "hops")
 
 

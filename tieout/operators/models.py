@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import CENT, net_amount, size_class
 from tieout.functions.text import clean_key, words
-from tieout.sources.staging import materialize, materialize_measured
+from tieout.sources.staging import materialize, new_folder
 
 HASHED_FEATURES = 1 << 15
 
@@ -38,21 +38,28 @@ class _Model(ABC):
     def traits() -> Column:
         """All that the model gets to see of a row."""
 
-    def save(self, path: str) -> None:
-        """Store the model, replacing an earlier one, so that later runs can score without training."""
-        self.fitted.write().overwrite().save(str(path))
-
     @classmethod
     def load(cls, path: str) -> Self:
+        """The model that an earlier training saved."""
         return cls(PipelineModel.load(str(path)))
 
-    def _apply(self, rows: DataFrame) -> DataFrame:
-        return self.fitted.transform(rows.withColumn("traits", self.traits()))
+    @classmethod
+    def train(cls, rows: DataFrame, label: str, path: str | None = None) -> Self:
+        """Learn from the rows whose ``label`` isn't null, and save the model at ``path`` or in the shared folder."""
+        path = str(path or new_folder(rows.sparkSession, "model"))
+        labelled = rows.select(cls.traits().alias("traits"), F.col(label).alias("answer")).where(F.isnotnull("answer"))
+        examples = materialize(labelled.groupBy("traits", "answer").agg(F.count("*").alias("weight")))
+        cls._fit(examples).write().overwrite().save(path)
+        # A freshly fitted model holds on to its session, which can't always be sent to tasks. A loaded one doesn't.
+        return cls.load(path)
 
     @classmethod
-    def _examples(cls, rows: DataFrame, label: Column) -> DataFrame:
-        labelled = rows.select(cls.traits().alias("traits"), label.alias("answer")).where(F.isnotnull("answer"))
-        return labelled.groupBy("traits", "answer").agg(F.count("*").alias("weight"))
+    @abstractmethod
+    def _fit(cls, examples: DataFrame) -> PipelineModel:
+        """Fit to distinct ``traits`` with their ``answer`` and ``weight``."""
+
+    def _apply(self, rows: DataFrame) -> DataFrame:
+        return self.fitted.transform(rows.withColumn("traits", self.traits()))
 
 
 class _YesNoModel(_Model):
@@ -61,17 +68,14 @@ class _YesNoModel(_Model):
     REGULARIZATION: float
 
     @classmethod
-    def train(cls, rows: DataFrame, label: str) -> Self:
-        """Learn from the rows whose boolean ``label`` isn't null."""
-        share = F.try_divide(F.sum(F.col("answer") * F.col("weight")), F.sum("weight"))
-        examples, seen = materialize_measured(cls._examples(rows, F.col(label).cast("double")), share=share)
-        if seen["share"] in (None, 0, 1):
-            constant = 0.5 if seen["share"] is None else seen["share"]
-            return cls(PipelineModel([SQLTransformer(statement=f"SELECT *, {constant}D AS score FROM __THIS__")]))
-        regression = LogisticRegression(
-            labelCol="answer", weightCol="weight", regParam=cls.REGULARIZATION, standardization=False, maxIter=25
-        )
-        return cls(Pipeline(stages=[_hashing(), regression]).fit(examples))
+    def _fit(cls, examples: DataFrame) -> PipelineModel:
+        examples = examples.withColumn("label", F.col("answer").cast("double"))
+        answers = [row.label for row in examples.select("label").distinct().collect()]
+        if len(answers) < 2:
+            constant = answers[0] if answers else 0.5
+            return PipelineModel([SQLTransformer(statement=f"SELECT *, {constant}D AS score FROM __THIS__")])
+        regression = LogisticRegression(weightCol="weight", regParam=cls.REGULARIZATION, standardization=False)
+        return Pipeline(stages=[_hashing(), regression.setMaxIter(25)]).fit(examples)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability, never null, that the label is true."""
@@ -147,17 +151,15 @@ class AccountCoder(_Model):
         return F.concat(sided_words, _named({"size": size, "currency": F.col("currency")}))
 
     @classmethod
-    def train(cls, postings: DataFrame, label: str = "account_code") -> Self:
-        """Learn from the postings that have an account."""
-        examples = materialize(cls._examples(postings, F.col(label)))
+    def _fit(cls, examples: DataFrame) -> PipelineModel:
         accounts = sorted(row[0] for row in examples.select("answer").distinct().take(MAX_ACCOUNTS + 1))
         if len(accounts) > MAX_ACCOUNTS:
-            raise ValueError(f"{label} has over {MAX_ACCOUNTS} values; train one model per part of the chart of accounts")
+            raise ValueError(f"There are over {MAX_ACCOUNTS} accounts; train one model per part of the chart")
         if not accounts:
-            return cls(PipelineModel([]))
+            return PipelineModel([])
         numbered = StringIndexerModel.from_labels(accounts, "answer", "label").transform(examples)
         naming = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=accounts)
-        return cls(Pipeline(stages=[_hashing(), NaiveBayes(weightCol="weight", smoothing=0.05), naming]).fit(numbered))
+        return Pipeline(stages=[_hashing(), NaiveBayes(weightCol="weight", smoothing=0.05), naming]).fit(numbered)
 
     def predict(self, postings: DataFrame) -> DataFrame:
         """Add ``predicted_code`` and its ``confidence``. Both are null if there was nothing to learn from."""

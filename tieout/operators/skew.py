@@ -130,16 +130,12 @@ def salt_layout(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
 def add_salt(rows: DataFrame, keys: Sequence[str], layout: DataFrame, side: str) -> DataFrame:
     """The left or right ``side`` with a ``_salt``, such that two rows of equal keys share exactly one salt."""
     is_copy = f"_{side}_copy"
-    salts = (
-        F.when(F.isnull("_slices"), F.array(F.lit(0)))
-        .when(F.col(is_copy), F.sequence(F.lit(0), F.col("_slices") - 1))
-        .otherwise(F.array(F.pmod("_spread", "_slices")))
-    )
+    salt = F.expr("if(_slices IS NULL, 0, pmod(_spread, _slices))")
+    if not layout.where(is_copy).isEmpty():
+        salt = F.explode(F.when(F.col(is_copy), F.expr("sequence(0, _slices - 1)")).otherwise(F.array(salt)))
     own_layout = layout.select(*map(quoted, keys), "_slices", is_copy)
     laid_out = attach_bounded(rows.withColumn("_spread", _row_spread(rows)), own_layout, keys)
-    return laid_out.select(
-        *map(quoted, rows.columns), holds(F.col(is_copy)).alias(is_copy), F.explode(salts).alias("_salt")
-    )
+    return laid_out.select(*map(quoted, rows.columns), holds(F.col(is_copy)).alias(is_copy), salt.alias("_salt"))
 
 
 def _joined_rows() -> Column:

@@ -49,8 +49,7 @@ def learned_account_coding(
 ) -> DataFrame:
     """Predict the account of newer postings, to code new lines and spot miscoded ones. Saves the ``model``."""
     ledger, is_past = read_table(spark, data_dir, LEDGER), F.col("received_at") < cutoff
-    model = AccountCoder.train(ledger.where(is_past))
-    model.save(f"{output_folder(spark, output_dir)}/model")
+    model = AccountCoder.train(ledger.where(is_past), "account_code", f"{output_folder(spark, output_dir)}/model")
     coded = model.predict(ledger.where(~is_past))
     return coded.select("gl_transaction_id", "description", "account_code", "predicted_code", "confidence")
 
@@ -61,8 +60,7 @@ def learned_match_scoring(
     """Learn from past verdicts how likely each newer or undecided pair is a true match. Saves the ``model``."""
     reviews = read_table(spark, data_dir, "match_reviews")
     is_past = (F.col("queued_at") < cutoff) & F.isnotnull("is_match")
-    model = MatchScorer.train(reviews.where(is_past), "is_match")
-    model.save(f"{output_folder(spark, output_dir)}/model")
+    model = MatchScorer.train(reviews.where(is_past), "is_match", f"{output_folder(spark, output_dir)}/model")
     scored = model.score(reviews.where(~is_past), "match_score")
     return scored.selectExpr("review_id", "is_match", "match_score", "match_score >= 0.5 AS predicted_match")
 

@@ -6,7 +6,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+
+from tieout.frames import as_schema
+from tieout.functions.columns import column
 
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -19,6 +23,7 @@ _OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
@@ -45,18 +50,29 @@ def export_results(
     task writes them all, so it suits small results.
     """
     options = _options(file_format)
-    writer = (rows.repartition(1) if single_file else rows).write.format(file_format).options(**options)
+    flat = rows.withColumns({field.name: F.to_json(column(field.name)) for field in _as_json(rows.schema, file_format)})
+    writer = (flat.repartition(1) if single_file else flat).write.format(file_format).options(**options)
     writer.mode("overwrite").partitionBy(*partition_by).save(str(path))
     return read_export(rows.sparkSession, path, file_format, rows.schema)
 
 
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType | str) -> DataFrame:
     """Read what ``export_results`` wrote."""
-    reader = spark.read.format(file_format).schema(schema).options(**_options(file_format))
+    schema = as_schema(schema)
+    nested = _as_json(schema, file_format)
+    stored = StructType([StructField(field.name, StringType()) if field in nested else field for field in schema])
+    reader = spark.read.format(file_format).schema(stored).options(mode="FAILFAST", **_options(file_format))
     if file_format == "csv":
         # An empty field is null whatever the marker. With the default marker, "" would turn into null as well.
         reader = reader.option("nullValue", uuid.uuid4().hex)
-    return reader.option("mode", "FAILFAST").load(str(path))
+    rows = reader.load(str(path))
+    return rows.withColumns({field.name: F.from_json(column(field.name), field.dataType) for field in nested})
+
+
+def _as_json(schema: StructType, file_format: str) -> list[StructField]:
+    """The lists, maps and structs that the format can hold only as JSON text."""
+    nested_types = (ArrayType, MapType, StructType)
+    return [field for field in schema if file_format == "csv" and isinstance(field.dataType, nested_types)]
 
 
 def _options(file_format: str) -> dict[str, str]:

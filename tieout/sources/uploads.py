@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from tieout.frames import as_schema, estimated_bytes
+from tieout.frames import as_schema, estimated_bytes, literal_frame, stack
 from tieout.functions.cells import PLAIN_NUMBER, WHOLE_NUMBER, convert_cell, text_to_date
 from tieout.functions.columns import any_of, holds
 from tieout.sources import decoding
@@ -40,16 +40,24 @@ _BYTES_PER_TASK = 512 * 1024
 def read_upload_folder(spark: SparkSession, path: str, dataset: str, batch_id: int = 0) -> DataFrame:
     """The files under a path, shaped like the uploads table. A file's id is a hash of its full path."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
-    return files.select(
+    # The reader passes over files of no bytes. They are in its listing, though, and must be reported too.
+    listing = literal_frame(spark, zip(files.inputFiles()), "uri string").select(_plain_path("uri"))
+    filled = files.select(_plain_path("_metadata.file_path"), "modificationTime", "content")
+    return stack([filled, listing.join(filled.select("path"), "path", "left_anti")]).select(
         F.xxhash64("path").alias("upload_id"),
         F.lit(batch_id).cast("long").alias("batch_id"),
         F.lit(dataset).alias("dataset"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("uploaded_at"),
-        F.col("content").alias("file_bytes"),
+        F.coalesce("content", F.lit(b"")).alias("file_bytes"),
     )
 
 
+def _plain_path(uri: str) -> Column:
+    without_scheme = F.regexp_replace(uri, "^[^/]*/+", "")
+    return F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
 def upload_format() -> Column:
     """The format that ``file_name``'s suffix stands for, csv or excel; null for any other suffix."""
     return F.coalesce(*[F.when(F.col("file_name").endswith(suffix), name) for suffix, name in UPLOAD_SUFFIXES.items()])

@@ -15,8 +15,9 @@ from tieout.operators.reconciliation import MATCHED, MISSING_IN_SOURCE1, MISSING
 from tieout.operators.skew import add_salt, attach_bounded, find_hot_keys, hot_key_rows, lookup, max_slices, salt_layout
 from tieout.sources.staging import materialize
 from tieout.sources.stored import StoredTable
-from tieout.streaming.runner import start_stream
+from tieout.streaming.runner import keeping_state, start_stream
 
+_HEARTBEAT = "reference_number string, received_at timestamp, _left_salt int, _right_salt int"
 _LAYOUT = "reference_number string, _slices int, _left_copy boolean, _right_copy boolean"
 _RESULT = (
     "status string, reference_number string, transaction_id string, gl_transaction_id string, "
@@ -43,7 +44,7 @@ class LiveReconciliation:
     ):
         self.spark, self.folder, self.max_wait, self.disorder = spark, folder, max_wait, disorder
         self.results = StoredTable(spark, f"{folder}/results", _RESULT)
-        self._heartbeats = StoredTable(spark, f"{folder}/heartbeats", "received_at timestamp")
+        self._heartbeats = StoredTable(spark, f"{folder}/heartbeats", _HEARTBEAT)
         self._layout = StoredTable(spark, f"{folder}/hot_references", _LAYOUT)
 
     def start(self, feeds: Books, history: Books | None = None, every: str | None = None) -> StreamingQuery:
@@ -61,11 +62,13 @@ class LiveReconciliation:
             rows.where(F.isnull(KEY)).withColumn("status", F.lit(status))
             for rows, status in ((lines, MISSING_IN_SOURCE2), (postings, MISSING_IN_SOURCE1))
         ]
-        return start_stream(stack([self._join(lines, postings), *hopeless]), self.folder, self._write, every=every)
+        outcomes = stack([self._join(lines, postings), *hopeless])
+        return start_stream(outcomes, self.folder, keeping_state(self.results, self._write), every=every)
 
     def heartbeat(self, instant: datetime) -> None:
         """Declare both feeds complete up to an instant, so that rows expire even while a feed is quiet."""
-        beat = literal_frame(self.spark, [(instant,)], self._heartbeats.schema)
+        # Negative salts pair with nothing.
+        beat = literal_frame(self.spark, [("", instant, -1, -2)], _HEARTBEAT)
         self._heartbeats.append(f"{instant:%Y%m%dT%H%M%S%f}", beat)
 
     def close(self) -> None:
@@ -90,8 +93,8 @@ class LiveReconciliation:
             self.start(Books(*[feed.stream() for feed in feeds]), books).awaitTermination()
 
     def _join(self, lines: DataFrame, postings: DataFrame) -> DataFrame:
-        left = self._clocked(lines, "left", "bank_received_at", heartbeat_salt=-1).alias("line")
-        right = self._clocked(postings, "right", "ledger_received_at", heartbeat_salt=-2).alias("posting")
+        left = self._clocked(lines, "left", "bank_received_at").alias("line")
+        right = self._clocked(postings, "right", "ledger_received_at").alias("posting")
         wait = f"INTERVAL {self.max_wait.total_seconds():.0f} SECONDS"
         condition = (
             f"line.{KEY} = posting.{KEY} AND line._salt = posting._salt "
@@ -101,26 +104,32 @@ class LiveReconciliation:
             pairing_status(F.isnotnull("bank_received_at"), F.isnotnull("ledger_received_at")).alias("status"),
             *[F.coalesce(f"line.{name}", f"posting.{name}").alias(name) for name in (KEY, "_salt")],
             *_RESULT_COLUMNS[2:],
-            F.coalesce("_left_copy", "_right_copy").alias("_is_copy"),
         )
 
-    def _clocked(self, rows: DataFrame, side: str, time: str, heartbeat_salt: int) -> DataFrame:
-        """One salted side with its watermark. Heartbeats advance it, and have a salt that pairs with nothing."""
-        salted = add_salt(rows.where(F.isnotnull(KEY)), [KEY], self._layout.read(), side)
-        beats = self._heartbeats.stream().select(
-            F.lit("").alias(KEY), F.col("received_at").alias(time), F.lit(heartbeat_salt).alias("_salt")
-        )
+    def _clocked(self, rows: DataFrame, side: str, time: str) -> DataFrame:
+        """One salted side with its watermark, which its own rows and the heartbeats advance."""
+        salted = add_salt(rows.where(F.isnotnull(KEY)), [KEY], self._layout.read(), side).drop(f"_{side}_copy")
+        # No constants here: they would make the state's schema depend on which source had rows in the first batch.
+        beats = self._heartbeats.stream().selectExpr(KEY, f"received_at AS {time}", f"_{side}_salt AS _salt")
         return stack([salted, beats]).withWatermark(time, f"{self.disorder.total_seconds():.0f} seconds")
 
     def _write(self, joined: DataFrame, batch_id: int) -> None:
-        rows = materialize(joined.where("_salt IS NULL OR _salt >= 0"))
-        # The copies of a repeated row all expire in one batch. The row is missing only if none of them found a partner.
-        is_lone_copy = F.expr(f"_is_copy IS TRUE AND status != '{MATCHED}'")
-        lone_copies = rows.where(is_lone_copy)
-        slices = lone_copies.groupBy(*_RESULT_COLUMNS).agg(F.count_distinct("_salt").alias("lone_slices"))
-        missing = attach_bounded(slices, self._layout.read(), [KEY]).where("lone_slices = _slices").select(*_RESULT_COLUMNS)
-        confirmed = lookup(lone_copies.where("_salt = 0"), missing, _RESULT_COLUMNS, "left_semi", null_is_value=True)
-        self.results.append(batch_id, stack([rows.where(~is_lone_copy), confirmed]).select(*_RESULT_COLUMNS))
+        rows, layout = joined.where("_salt IS NULL OR _salt >= 0"), self._layout.read()
+        if not layout.isEmpty():
+            rows = _without_spare_copies(materialize(attach_bounded(rows, layout, [KEY])))
+        self.results.append(batch_id, rows.select(*_RESULT_COLUMNS))
+
+
+def _without_spare_copies(rows: DataFrame) -> DataFrame:
+    """A row that was repeated for every salt is missing only if no copy found a partner. All expire in one batch."""
+    is_lone_copy = F.expr(
+        f"(status = '{MISSING_IN_SOURCE2}' AND _left_copy OR status = '{MISSING_IN_SOURCE1}' AND _right_copy) IS TRUE"
+    )
+    copies = rows.where(is_lone_copy)
+    all_lone = (F.count_distinct("_salt") == F.max("_slices")).alias("all_lone")
+    missing = copies.groupBy(*_RESULT_COLUMNS).agg(all_lone).where("all_lone")
+    confirmed = lookup(copies.where("_salt = 0"), missing, _RESULT_COLUMNS, "left_semi", null_is_value=True)
+    return stack([rows.where(~is_lone_copy), confirmed])
 
 
 def _periods(sides: list[DataFrame], rows_per_period: int) -> list[tuple[datetime, datetime]]:

@@ -7,11 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tieout.sources.stored import StoredTable
+
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 def start_stream(
     stream: DataFrame,
     folder: str,
-    write_batch: Callable[[DataFrame, int], None],
+    write_batch: BatchWriter,
     *,
     every: str | None = None,
     output_mode: str = "append",
@@ -24,3 +28,15 @@ def start_stream(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.foreachBatch(write_batch).start()
+
+
+def keeping_state(table: StoredTable, write_batch: BatchWriter) -> BatchWriter:
+    """The writer for a stateful stream. Spark saves a batch's state as its rows are read, so none may be skipped."""
+
+    def write_or_drain(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            batch.write.format("noop").mode("append").save()
+        else:
+            write_batch(batch, batch_id)
+
+    return write_or_drain

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.operators.audit import RECONCILIATION
 from tieout.operators.lineage import is_failed_validation, parsed
 from tieout.sources.stored import StoredTable
-from tieout.streaming.runner import start_stream
+from tieout.streaming.runner import keeping_state, start_stream
 
 _STATUS = (
     "run_id string, events bigint, started_at timestamp, ended_at timestamp, last_event_type string, "
@@ -38,7 +38,8 @@ class RunMonitor:
             F.count_if("failed").alias("failed_validations"),
             F.bool_or(F.col("event_type") == RECONCILIATION).alias("reconciled"),
         )
-        return start_stream(runs, self.folder, self._write, every=every, output_mode="update")
+        write = keeping_state(self._runs, self._write)
+        return start_stream(runs, self.folder, write, every=every, output_mode="update")
 
     def statuses(self) -> DataFrame:
         """The current row of every run."""

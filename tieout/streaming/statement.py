@@ -12,7 +12,7 @@ from tieout.operators.reconciliation import EXPECTED_MATCH_RATE, mark_unpaired
 from tieout.operators.validation import RowRules
 from tieout.sources.schemas import STATEMENT_FILE
 from tieout.sources.stored import StoredTable
-from tieout.streaming.runner import start_stream
+from tieout.streaming.runner import keeping_state, start_stream
 
 
 class LiveValidation:
@@ -67,7 +67,8 @@ class FirstDeliveries:
         # task. In a stream, current_timestamp is the batch's time: a line is new if only this batch has had it.
         stamped = deliveries.withColumn("batch_time", F.current_timestamp()).groupBy(*STATEMENT_FILE.names)
         sightings = stamped.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        return start_stream(sightings, self.folder, self._write, every=every, output_mode="update")
+        write = keeping_state(self.lines, self._write)
+        return start_stream(sightings, self.folder, write, every=every, output_mode="update")
 
     def _write(self, sightings: DataFrame, batch_id: int) -> None:
         self.lines.append(batch_id, sightings.where("is_new").drop("is_new"))
