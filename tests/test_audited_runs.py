@@ -13,7 +13,6 @@ from tieout import AuditedRun, Rule, export_results
 from tieout.cli import main
 from tieout.operators.incremental import audit_table
 from tieout.operators.lineage import integrity_findings, latest_event, type_summary
-from tieout.plans.catalog import equivalent_sql
 from tieout.plans.lineage.recording import lineage_validation
 from tieout.plans.runs import jobs
 from tieout.plans.validation.built_in_rules import validation_summary
@@ -36,8 +35,9 @@ def test_a_run_from_files_to_audit_table(spark, tmp_path):
 
     run.save(tmp_path / "audit")
     events, ids = run.save(tmp_path / "audit"), run.event_ids
+    stored = audit_table(spark, tmp_path / "audit").read()
     assert_same_rows(
-        audit_table(spark, tmp_path / "audit").read().select("seq", "event_type", "dataset", "parent_ids", "record_count"),
+        stored.select("seq", "event_type", "dataset", "parent_ids", "record_count"),
         [
             (1, "SOURCE", "bank", [], 3),
             (2, "SOURCE", "book", [], 2),
@@ -60,7 +60,8 @@ def test_cash_audit_run(spark, awkward_data, tmp_path):
 
     lines, entries = count("cash_statement"), count("cash_book")
     faults = ("transaction_id IS NULL", "amount IS NULL", "entry_date IS NULL", "abs(amount) > 50000")
-    failures = failed("cash_statement", *faults), failed("cash_book", "reference IS NULL", "amount IS NULL", "account IS NULL")
+    book_faults = ("reference IS NULL", "amount IS NULL", "account IS NULL")
+    failures = failed("cash_statement", *faults), failed("cash_book", *book_faults)
     pairs = "cash_statement s JOIN cash_book b USING (reference)"
     figures = (
         count(pairs),
@@ -114,15 +115,18 @@ def test_command_line_reconciles_a_csv_folder_with_a_workbook_and_can_be_rerun(s
     export_results(read_table(spark, small_data, "bank_statement").repartition(2), tmp_path / "statement", "csv")
     postings = [[row[name] for name in LEDGER_FILE.names] for row in table_rows(small_data, "general_ledger")]
     (tmp_path / "ledger.xlsx").write_bytes(workbook([LEDGER_FILE.names, *postings]))
+    paths = [f"{tmp_path}/{name}" for name in ("statement", "ledger.xlsx", "out")]
     for _ in range(2):
-        assert main(["reconcile", f"{tmp_path}/statement", f"{tmp_path}/ledger.xlsx", f"{tmp_path}/out", "--single-file"]) == 0
+        assert main(["reconcile", *paths, "--single-file"]) == 0
 
     def json_lines(name: str) -> list[dict]:
-        return [json.loads(line) for part in tmp_path.glob(f"out/{name}/*.json") for line in part.read_text().splitlines()]
+        parts = tmp_path.glob(f"out/{name}/*.json")
+        return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
 
     [report] = json_lines("report")
     assert [report] == records(jobs.reconciliation_run(spark, small_data))
-    assert [event["event_type"] for event in json_lines("lineage")] == ["SOURCE"] * 2 + ["VALIDATION"] * 2 + ["RECONCILIATION"]
+    logged = [event["event_type"] for event in json_lines("lineage")]
+    assert logged == ["SOURCE", "SOURCE", "VALIDATION", "VALIDATION", "RECONCILIATION"]
     [matched] = tmp_path.glob("out/matched_records/*.csv")
     assert spark.read.csv(str(matched), header=True, multiLine=True, escape='"').count() == report["matched_records"]
 

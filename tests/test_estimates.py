@@ -54,7 +54,10 @@ def test_heavy_keys(spark, data):
 
 
 def test_key_overlap(spark, data):
-    sides = [[(f"{row['received_at']:%Y-%m}", row["reference_number"]) for row in table_rows(data, t)] for t in (STATEMENT, LEDGER)]
+    sides = [
+        [(f"{row['received_at']:%Y-%m}", row["reference_number"]) for row in table_rows(data, table)]
+        for table in (STATEMENT, LEDGER)
+    ]
     estimates = records(jobs.approx_key_overlap(spark, data))
     assert sorted(row["through_month"] for row in estimates) == sorted({month for side in sides for month, _ in side})
     for row in estimates:
@@ -101,7 +104,8 @@ def test_gap_quantiles_of_a_crowded_reference_on_which_most_pairs_agree(spark, s
         amounts = [Decimal(rng.randrange(10**6)) / 100 for _ in range(520)] + [Decimal(777)] * 1300
         return [{"reference_number": "N/A", amount: value, "credit_amount": Decimal(0)} for value in amounts]
 
-    assert_gap_quantiles(spark, write_tables(tmp_path, small_data, {STATEMENT: side("amount"), LEDGER: side("debit_amount")}))
+    data = write_tables(tmp_path, small_data, {STATEMENT: side("amount"), LEDGER: side("debit_amount")})
+    assert_gap_quantiles(spark, data)
 
 
 def test_sample_has_the_exact_size_and_even_shares(spark, data):

@@ -17,7 +17,7 @@ from tieout.operators.lineage import export_events
 from tieout.sources.exports import EXPORT_FORMATS
 from tieout.sources.tables import read_table
 
-TRICKY = [None, "", " ", '""', '"', "\\", '\\"', "a\rb", "a\r\nb", "\n", "\r", "#x", "null", "\\N", "\0", "\ufeffx", "😀"]
+TRICKY = [None, "", " ", '""', '"', "\\", '\\"', "a\rb", "a\r\nb", "\n", "\r", "#x", "null", "\\N", "\0", "﻿x😀"]
 
 
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS)
@@ -32,8 +32,9 @@ def test_any_text_survives_an_export(spark, tmp_path_factory, file_format, texts
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS)
 def test_typed_values_survive_and_an_export_replaces_the_earlier_one(spark, tmp_path, file_format):
     instant = datetime(2025, 3, 30, 1, 2, 3, 456789, timezone.utc)
-    values = [(Decimal("-0.01"), 0.1 + 0.2, date(1970, 1, 1), instant, ["a", 'b,"']), (None, float("nan"), None, None, [])]
-    rows = literal_frame(spark, values, "money decimal(18,2), real double, day date, instant timestamp, tags array<string>")
+    filled = (Decimal("-0.01"), 0.1 + 0.2, date(1970, 1, 1), instant, ["a", 'b,"'])
+    values = [filled, (None, float("nan"), None, None, [])]
+    rows = literal_frame(spark, values, "money decimal(18,2), real double, day date, at timestamp, tags array<string>")
     export_results(rows.union(rows), tmp_path, file_format)
     assert_same_rows(export_results(rows.repartition(2), tmp_path, file_format, single_file=True), values)
     assert len(list(tmp_path.glob("part-*"))) == 1
@@ -72,7 +73,11 @@ def test_workbook_types_come_from_the_cells_and_mixed_columns_fall_back_to_text(
     assert loaded.dtypes == list(zip(header, types))
     noon = datetime(2025, 1, 2, 12, tzinfo=timezone.utc)
     assert_same_rows(
-        loaded, [("007", 1, 1.5, date(2025, 1, 2), noon, True, "3", None), ("8", 2, 2.0, None, None, False, "pending", None)]
+        loaded,
+        [
+            ("007", 1, 1.5, date(2025, 1, 2), noon, True, "3", None),
+            ("8", 2, 2.0, None, None, False, "pending", None),
+        ],
     )
 
 
@@ -84,6 +89,7 @@ def test_a_damaged_workbook_is_an_error_when_it_is_the_input(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS)
 def test_an_exported_folder_loads_by_the_suffix_of_its_files(spark, tmp_path, file_format):
-    rows = literal_frame(spark, [("a", Decimal("1234567890123456.78"), date(2025, 1, 2))], "t string, m decimal(18,2), d date")
+    values = ("a", Decimal("1234567890123456.78"), date(2025, 1, 2))
+    rows = literal_frame(spark, [values], "text string, money decimal(18,2), day date")
     export_results(rows, tmp_path, file_format)
     assert_same_rows(load_data(spark, tmp_path, schema=rows.schema), rows)

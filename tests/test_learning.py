@@ -44,7 +44,7 @@ def test_match_scores_rank_true_matches_first_and_the_saved_model_scores_alike(s
     model, reviews = MatchScorer.load(tmp_path / "model"), read_table(spark, medium_data, "match_reviews")
     again = model.score(reviews.drop("is_match").join(scored.select("review_id"), "review_id"), "match_score")
     assert_same_rows(*[rows.select("review_id", "match_score") for rows in (again, scored)])
-    blank = reviews.limit(1).selectExpr(*[f"if(false, {line}, NULL) AS {line}" for line in ("bank_line", "ledger_line")])
+    blank = literal_frame(spark, [(None, None)], reviews.select("bank_line", "ledger_line").schema)
     assert 0 <= model.score(blank, "score").first().score <= 1
 
 
@@ -83,7 +83,11 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, small_data, tmp_p
         return {"transaction_id": name, "transaction_date": day.date(), "received_at": day + timedelta(delay), **facts}
 
     usual = [line(week, *habit) for week in range(100) for habit in (("Mill", 20, "ATM"), ("Yard", 5000, "ONLINE"))]
-    planted = [line(1, "Mill", 5000, "ATM", "amount"), line(2, "Yard", 5000, "ATM", "channel"), line(3, "Mill", 20, "ATM", "delay", 20)]
+    planted = [
+        line(1, "Mill", 5000, "ATM", "amount"),
+        line(2, "Yard", 5000, "ATM", "channel"),
+        line(3, "Mill", 20, "ATM", "delay", delay=20),
+    ]
     data = write_tables(tmp_path, small_data, {"bank_statement": usual + planted})
     scored = records(jobs.learned_anomaly_scores(spark, data))
     assert len(scored) == 203
@@ -94,7 +98,8 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, small_data, tmp_p
 
 def test_every_awkward_line_gets_a_score_and_its_rank(spark, awkward_data):
     scored = jobs.learned_anomaly_scores(spark, awkward_data)
-    assert_same_rows(scored.drop("anomaly_score", "main_reason", "anomaly_rank"), table_rows(awkward_data, "bank_statement"))
+    lines = table_rows(awkward_data, "bank_statement")
+    assert_same_rows(scored.drop("anomaly_score", "main_reason", "anomaly_rank"), lines)
     ranked = scored.select("anomaly_score", "anomaly_rank").collect()
     assert all(rank == 1 + sum(other > score for other, _ in ranked) for score, rank in ranked)
 
@@ -104,10 +109,12 @@ def test_planted_splits_are_found(spark, small_data, tmp_path, either_size):
 
     def case(name: str, amount: int, *parts: dict | int) -> None:
         shared = {"description": f"{name} Mills wire", "currency": "USD"}
-        lines.append(shared | {"transaction_id": name, "reference_number": name, "transaction_date": day, "amount": Decimal(-amount)})
+        line = {"transaction_id": name, "reference_number": name, "transaction_date": day, "amount": Decimal(-amount)}
+        lines.append(shared | line)
         for number, part in enumerate(parts):
             own = {"debit_amount": Decimal(part)} if isinstance(part, int) else {"debit_amount": Decimal(10), **part}
-            postings.append(shared | {"gl_transaction_id": f"{name}{number}", "posting_date": day, "credit_amount": Decimal(0)} | own)
+            posting = {"gl_transaction_id": f"{name}{number}", "posting_date": day, "credit_amount": Decimal(0)}
+            postings.append(shared | posting | own)
 
     case("Pair", 30, 20, {"reference_number": "N/A", "description": " PAIR mills wire"})
     case("Many", 820, *range(1, 41))
@@ -120,10 +127,12 @@ def test_planted_splits_are_found(spark, small_data, tmp_path, either_size):
     case("Short", 31, 10, 20)
     case("Single", 30, 30)
     lines.append(lines[0] | {"transaction_id": "Second claim"})
-    data = write_tables(tmp_path, small_data, {"bank_statement": lines + lines[:2], "general_ledger": postings + postings[:5]})
+    with_copies = {"bank_statement": lines + lines[:2], "general_ledger": postings + postings[:5]}
+    data = write_tables(tmp_path, small_data, with_copies)
 
     found = split_payment_search(spark, data).groupBy("transaction_id", "parts", "matched_on").sum("part_amount")
-    by_text = [(name, parts, "description", total) for name, parts, total in (("Pair", 2, 30), ("Many", 40, 820), ("Late", 2, 30), ("Stranger", 2, 30))]
+    sets = [("Pair", 2, 30), ("Many", 40, 820), ("Late", 2, 30), ("Stranger", 2, 30)]
+    by_text = [(name, parts, "description", total) for name, parts, total in sets]
     assert_same_rows(found, [*by_text, ("Cut", 2, "payee", 30)])
 
 

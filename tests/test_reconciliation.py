@@ -126,8 +126,9 @@ def test_counts_of_crowded_keys_equal_those_of_all_pairs(spark, left, right, nul
     paired = {one[0] for one, _ in pairs}
     unpaired = [sum(row[0] not in paired for row in side) for side in (right, left)]
     comparisons = ["x:x:abs:1", "y:y:opposite:5", Comparison("z", null_safe=null_safe)]
+    pairing = Reconciliation(*sides(spark, left, right, "k string, x int, y int, z int"), "k", comparisons)
     with support.settings(spark, {"spark.tieout.hotKeyRows": "12"}):
-        summary = Reconciliation(*sides(spark, left, right, "k string, x int, y int, z int"), "k", comparisons).summary()
+        summary = pairing.summary()
         expected = (len(left), len(right), len(pairs), *unpaired, sum(differ(*pair) for pair in pairs))
         assert summary.first()[:6] == expected
 

@@ -75,7 +75,10 @@ def test_a_third_of_all_rows_as_exact_copies_is_spread_over_tasks(spark):
 
 def test_ordered_groups_equal_plain_windows(spark, either_size):
     rng = random.Random(1)
-    values = [(rng.choice(["hot"] * 8 + [None] * 4 + [f"k{n % 20}"]), n or None, rng.choice([None, *range(9)])) for n in range(300)]
+    values = [
+        (rng.choice(["hot"] * 8 + [None] * 4 + [f"k{n % 20}"]), n or None, rng.choice([None, *range(9)]))
+        for n in range(300)
+    ]
     rng.shuffle(values)
     rows, value = literal_frame(spark, values, "k string, t int, v int"), F.coalesce("v", F.lit(0))
     groups = (

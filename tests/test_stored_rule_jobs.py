@@ -30,7 +30,8 @@ def data(request):
 def judge(data_dir: str, table: str, rule: dict) -> tuple[str | None, list[bool]]:
     """The rule's error code, or for each row of the table whether it violates the rule."""
     connection, target = database(data_dir), rule["target_column"]
-    bounds = [f"{target} {sign} {rule[end]}" for sign, end in (("<", "min_value"), (">", "max_value")) if rule[end] is not None]
+    limits = {"<": rule["min_value"], ">": rule["max_value"]}
+    bounds = [f"{target} {sign} {limit}" for sign, limit in limits.items() if limit is not None]
     tests = {
         "not_null": f"{target} IS NULL",
         "unique": f"row_number() OVER (PARTITION BY {target}) > 1",
@@ -118,14 +119,16 @@ def test_validation_scorecard(spark, data):
     expected = []
     for name, datasets in groups.items():
         rules = [rule for dataset in datasets for rule in results(data, dataset)]
-        rows, passed = sum(len(table_rows(data, dataset)) for dataset in datasets), sum(rule["passed"] for rule in rules)
+        rows = sum(len(table_rows(data, dataset)) for dataset in datasets)
+        passed = sum(rule["passed"] for rule in rules)
         violations = sum(rule["violations"] for rule in rules)
         expected.append((name, rows, len(rules), passed, len(rules) - passed, violations, 100 * passed / len(rules)))
     assert_same_rows(jobs.validation_scorecard(spark, data).drop("band", "gate_passed"), expected)
 
 
 def test_top_failing_rules(spark, data):
-    failed = sorted((rule for rule in all_results(data) if not rule["passed"]), key=lambda r: (-r["violations"], r["rule_id"]))
+    failed = [rule for rule in all_results(data) if not rule["passed"]]
+    failed.sort(key=lambda rule: (-rule["violations"], rule["rule_id"]))
     rows = pick(failed[:10], "rule_id", "dataset", "rule_name", "violations")
     assert_same_rows(jobs.top_failing_rules(spark, data), [[place, *row] for place, row in enumerate(rows, 1)])
 
@@ -222,8 +225,10 @@ def test_recon_mapped_columns(spark, request, tmp_path, caplog, folder, size):
     for row, flagged in mappings:
         by_set[row["mapping_set"]] |= flagged or set()
     expected = [
-        (row["mapping_id"], row["mapping_set"], hits is None, len(hits or ()), len(by_set[row["mapping_set"]]), len(pairs))
+        (row["mapping_id"], name, hits is None, len(hits or ()), len(in_set), len(pairs))
+        for name, in_set in by_set.items()
         for row, hits in mappings
+        if row["mapping_set"] == name
     ]
     assert_same_rows(recon_mapped_columns(spark, data, tmp_path), expected)
 

@@ -14,6 +14,7 @@ from tieout import Books, StoredTable
 from tieout.frames import literal_frame
 from tieout.plans.catalog import equivalent_sql
 from tieout.plans.live import jobs
+from tieout.sources.schemas import FILE_SCHEMAS
 from tieout.streaming.reconciliation import LiveReconciliation
 
 
@@ -39,10 +40,12 @@ def stop_after_next_write(monkeypatch):
         (jobs.stream_ledger_lookup, "awkward_data", "bank_statement", []),
         (jobs.stream_match_rate_alerts, "awkward_data", "bank_statement", []),
         (jobs.stream_run_monitor, "awkward_data", "lineage_log", []),
-        (jobs.stream_upload_intake, "medium_data", "uploads", ["bank_statement", "general_ledger", "rejected", "audit"]),
+        (jobs.stream_upload_intake, "medium_data", "uploads", [*FILE_SCHEMAS, "rejected", "audit"]),
     ],
 )
-def test_three_batches_with_a_stop_equal_one(spark, request, tmp_path, stop_after_next_write, job, source, table, outputs):
+def test_three_batches_with_a_stop_equal_one(
+    spark, request, tmp_path, stop_after_next_write, job, source, table, outputs
+):
     whole, pieces = Path(request.getfixturevalue(source)), tmp_path / "data"
     (pieces / f"{table}.parquet").mkdir(parents=True)
     for other in whole.glob("*.parquet"):

@@ -198,7 +198,7 @@ def test_tables_sent_as_files_reconcile_like_the_tables(spark, small_data, tmp_p
     files = [(1, STATEMENT, "s.csv", text.getvalue().encode()), (1, LEDGER, "l.xlsx", workbook(postings))]
     # An empty cell is null, so the tables are compared in that form too.
     tables = {
-        table: [{name: None if value == "" else value for name, value in row.items()} for row in table_rows(small_data, table)]
+        table: [{name: value for name, value in row.items() if value != ""} for row in table_rows(small_data, table)]
         for table in (STATEMENT, LEDGER)
     }
     write_tables(tmp_path, small_data, tables)

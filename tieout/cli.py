@@ -62,7 +62,9 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = jobs[arguments.job]
     writes_files = "output_dir" in inspect.signature(job).parameters
     result = job(spark, arguments.data, arguments.output) if writes_files else job(spark, arguments.data)
-    return result if arguments.output is None else export_results(result, f"{arguments.output}/result", arguments.format)
+    if arguments.output is None:
+        return result
+    return export_results(result, f"{arguments.output}/result", arguments.format)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -8,6 +8,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def with_row_id(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that tells copies apart. For rows straight from files, whose order a retried task repeats."""
+    return rows.withColumn(name, F.monotonically_increasing_id())
+
+
 def as_schema(schema: StructType | str) -> StructType:
     """A schema given as a StructType or as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

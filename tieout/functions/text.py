@@ -18,7 +18,7 @@ def plain_text(text: Column | str) -> Column:
 
 def payee(description: Column | str) -> Column:
     """The other party to a payment. Descriptions name it before the purpose, and its first word is the telling one."""
-    return F.substring_index(plain_text(description), " ", 1)
+    return F.lower(F.regexp_extract(description, r"[\p{L}\p{M}\p{N}]+", 0))
 
 
 def words(text: Column | str) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import as_rows
 from tieout.functions.dates import utc_day
 from tieout.functions.money import size_class
 from tieout.functions.text import payee
@@ -15,6 +14,9 @@ from tieout.sources.staging import materialize
 # A payee's habits are blended with everybody's, which weigh as much as this many of its own lines.
 PRIOR_LINES = 10
 
+# The values of a trait are hashed into this many slots, which bounds a payee's profile however dirty the data is.
+SLOTS_PER_TRAIT = 4_096
+
 
 def score_anomalies(statement: DataFrame) -> DataFrame:
     """Add to each line its ``anomaly_score``, the ``main_reason`` for it, and its ``anomaly_rank``, 1 for the oddest.
@@ -23,48 +25,52 @@ def score_anomalies(statement: DataFrame) -> DataFrame:
     it asks how often the payee's *other* lines have the same value, leaning on all payees where this one has few.
     The score adds up the surprise at each trait, in bits and rounded to three places. Equal scores share a rank.
     """
-    traits = _traits()
-    mix = ["_payee", *traits]
-    named = {"_payee": payee("description"), **traits}
-    lines = statement.withColumns({name: F.coalesce(value.cast("string"), F.lit("?")) for name, value in named.items()})
-    # Everything is worked out per distinct mix of traits, and only the outcome is joined to the lines.
-    mixes = materialize(lines.groupBy(*mix).agg(F.count("*").alias("lines")))
-    by_trait = mixes.select("*", as_rows({"trait": name[1:], "value": F.col(name)} for name in traits))
-    scored = lookup(by_trait, _surprises(by_trait), ["_payee", "trait", "value"]).groupBy(*mix, "lines").agg(
-        F.round(F.sum("bits"), 3).cast("double").alias("anomaly_score"),
-        F.max(F.struct("bits", "trait"))["trait"].alias("main_reason"),
-    )
-    scored = materialize(scored)
-    ranked = scored.join(F.broadcast(_ranks(scored)), "anomaly_score")
-    return lookup(lines, ranked, mix).select(*statement.columns, "anomaly_score", "main_reason", "anomaly_rank")
+    slots = {
+        f"_{name}": place * SLOTS_PER_TRAIT + F.pmod(F.hash(*values), F.lit(SLOTS_PER_TRAIT))
+        for place, (name, values) in enumerate(_traits().items())
+    }
+    lines = statement.withColumns({"_payee": F.coalesce(payee("description"), F.lit("")), **slots})
+    profiled = lookup(lines, _profiles(lines, list(slots)), ["_payee"])
+    bits = {name[1:]: F.col("_bits")[F.col(name)] for name in slots}
+    reasons = [F.struct(value.alias("bits"), F.lit(name).alias("trait")) for name, value in bits.items()]
+    score, reason = F.round(sum(bits.values()), 3), F.greatest(*reasons)["trait"]
+    scored = materialize(profiled.select(*statement.columns, score.alias("anomaly_score"), reason.alias("main_reason")))
+    return scored.join(F.broadcast(_ranks(scored)), "anomaly_score").select(*scored.columns, "anomaly_rank")
 
 
-def _traits() -> dict[str, Column]:
+def _traits() -> dict[str, list[Column]]:
     delay = F.datediff(utc_day("received_at"), "transaction_date")
     return {
-        "_amount": F.concat_ws(":", F.upper("transaction_type"), size_class(F.col("amount"))),
-        "_channel": F.col("channel"),
-        "_currency": F.col("currency"),
-        "_weekday": F.dayofweek("transaction_date"),
-        "_delay": F.signum(delay) * size_class(delay),
+        "amount": [F.upper("transaction_type"), size_class(F.col("amount"))],
+        "channel": [F.col("channel")],
+        "currency": [F.col("currency")],
+        "weekday": [F.dayofweek("transaction_date")],
+        "delay": [delay < 0, size_class(delay)],
     }
 
 
-def _surprises(by_trait: DataFrame) -> DataFrame:
-    """Per payee, trait and value, the ``bits`` of surprise: minus the binary logarithm of its smoothed share."""
-    counts = materialize(by_trait.groupBy("_payee", "trait", "value").agg(F.sum("lines").alias("own")))
-    all_lines = counts.where(F.col("trait") == "amount").agg(F.sum("own")).first()[0] or 0
-    enriched = counts
-    for name, keys in {"of_payee": ["_payee", "trait"], "of_value": ["trait", "value"]}.items():
-        enriched = lookup(enriched, counts.groupBy(*keys).agg(F.sum("own").alias(name)), keys, keys_like=counts)
-    overall_share = F.col("of_value") / max(all_lines, 1)
-    share = (F.col("own") - 1 + PRIOR_LINES * overall_share) / (F.col("of_payee") - 1 + PRIOR_LINES)
-    # Decimals add up to the same sum in any order.
-    return materialize(enriched.select("_payee", "trait", "value", (-F.log2(share)).cast("decimal(9,6)").alias("bits")))
+def _profiles(lines: DataFrame, slot_columns: list[str]) -> DataFrame:
+    """Per payee, the map ``_bits`` from each slot to its surprise: minus the binary logarithm of its smoothed share."""
+    sightings = lines.select("_payee", F.explode(F.array(*slot_columns)).alias("slot"))
+    counts = materialize(sightings.groupBy("_payee", "slot").count())
+    # Every line fills one slot per trait, so the sum over all slots, divided by the traits, is a number of lines.
+    traits = len(slot_columns)
+    per_slot = counts.groupBy("slot").agg(F.sum("count").alias("lines"))
+    overall = per_slot.selectExpr("slot", f"lines / (sum(lines) OVER () / {traits}) AS overall_share")
+    habits = counts.join(F.broadcast(overall), "slot").groupBy("_payee").agg(
+        (F.sum("count") / traits).alias("lines"),
+        F.collect_list(F.struct("slot", "count", "overall_share")).alias("seen"),
+    )
+
+    def surprise(seen: Column) -> Column:
+        share = (seen["count"] - 1 + PRIOR_LINES * seen["overall_share"]) / (F.col("lines") - 1 + PRIOR_LINES)
+        return F.struct(seen["slot"], -F.log2(share))
+
+    return materialize(habits.select("_payee", F.map_from_entries(F.transform("seen", surprise)).alias("_bits")))
 
 
 def _ranks(scored: DataFrame) -> DataFrame:
     """The rank of each score. Scores have three decimals and stay below some hundreds, which bounds their number."""
-    per_score = scored.groupBy("anomaly_score").agg(F.sum("lines").alias("ties"))
-    higher = F.sum("ties").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("ties")
+    per_score = scored.groupBy("anomaly_score").count()
+    higher = F.sum("count").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("count")
     return per_score.select("anomaly_score", (higher + 1).alias("anomaly_rank"))

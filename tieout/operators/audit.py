@@ -89,7 +89,9 @@ class AuditedRun:
         file_format = detect_format(self.spark, path) if file_format == "auto" else file_format
         dataset = dataset or str(path).rstrip("/").rpartition("/")[2].partition(".")[0]
         rows = load_data(self.spark, path, file_format, schema)
-        return self.source(materialize(rows) if file_format in ("csv", "json") else rows, dataset, str(path), file_format)
+        if file_format in ("csv", "json"):
+            rows = materialize(rows)
+        return self.source(rows, dataset, str(path), file_format)
 
     def source(self, rows: DataFrame, dataset: str, path: str, source_type: str) -> Tracked:
         """Log rows that were read in some other way as a SOURCE."""
@@ -148,7 +150,8 @@ class AuditedRun:
         """Log a RECONCILIATION from its counts of pairs, missing rows and discrepancies, and return its summary."""
         totals = {"total_records_source1": self.count(source1), "total_records_source2": self.count(source2)}
         figures = {name: {**counts, **totals}[name] for name in SUMMARY_COUNTS}
-        summary = with_match_rate(literal_frame(self.spark, [figures.values()], ", ".join(f"{n} bigint" for n in figures)))
+        schema = ", ".join(f"{name} bigint" for name in figures)
+        summary = with_match_rate(literal_frame(self.spark, [figures.values()], schema))
         payload = {"reconciliation_type": FULL_RECONCILIATION, "match_results": summary.first().asDict(), **details}
         self._log(RECONCILIATION, [source1, source2], source1.dataset, payload, figures["matched_records"])
         return summary

@@ -9,14 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.frames import stack
+from tieout.frames import stack, with_row_id
 from tieout.functions.columns import as_rows, total
 from tieout.functions.dates import month_of
 from tieout.functions.money import CENT, MONEY_TOTAL, money_total
 from tieout.operators.books import KEY, STANDARD_COMPARISONS, Books
 from tieout.operators.comparisons import Comparison
-from tieout.operators.preparation import with_net_amount
-from tieout.operators.reconciliation import MATCHED, Reconciliation, mark_unpaired, pairing_status
+from tieout.operators.preparation import ledger_versions, with_net_amount
+from tieout.operators.reconciliation import MATCHED, Reconciliation, mark_unpaired, pairing_status, verdict
 from tieout.operators.skew import lookup
 from tieout.sources.schemas import LEDGER, STATEMENT
 
@@ -74,7 +74,8 @@ def null_breakdown(reconciliation: Reconciliation, comparisons: Sequence[Compari
         checks[f"strict_{place}"] = marked.bind([replace(comparison, null_safe=True)])
 
     def figures(place: int, comparison: Comparison) -> dict:
-        pairs, plain, strict, null = map(F.col, ("matched_records", f"plain_{place}", f"strict_{place}", f"_null_{place}"))
+        pairs = F.col("matched_records")
+        plain, strict, null = (F.col(f"{name}_{place}") for name in ("plain", "strict", "_null"))
         return {
             "comparison_name": comparison.name or comparison.left,
             "agreeing": total(F.when(~null, pairs - strict)),
@@ -102,7 +103,7 @@ def control_totals(books: Books) -> DataFrame:
             "currency",
             F.col("magnitude").alias(f"{side}_total"),
             F.when(F.col("is_open"), F.col("magnitude")).alias(f"{side}_open"),
-            F.when(~F.col("is_open"), F.col("magnitude") if side == "bank" else -F.col("magnitude")).alias("unexplained"),
+            F.when(~F.col("is_open"), F.col("magnitude") * (1 if side == "bank" else -1)).alias("unexplained"),
         )
         for side, items in sides.items()
     )
@@ -119,9 +120,12 @@ def age_open_items(books: Books, closing_date: date) -> DataFrame:
     age = F.datediff(F.lit(closing_date), "day")
     bands = [F.when(age <= oldest, band) for band, oldest in AGE_BANDS.items()]
     band = F.coalesce(F.when(age.isNull(), "undated"), *bands, F.lit(f"over_{max(AGE_BANDS.values())}"))
-    items = stack(side.withColumn("dataset", F.lit(name)) for name, side in zip((STATEMENT, LEDGER), books.open().items()))
+    sides = zip((STATEMENT, LEDGER), books.open().items())
+    items = stack(side.withColumn("dataset", F.lit(name)) for name, side in sides)
     return items.groupBy("dataset", "currency", band.alias("age_band")).agg(
-        F.count("*").alias("open_items"), money_total("magnitude").alias("open_total"), F.min("day").alias("oldest_date")
+        F.count("*").alias("open_items"),
+        money_total("magnitude").alias("open_total"),
+        F.min("day").alias("oldest_date"),
     )
 
 
@@ -164,18 +168,21 @@ def posting_lags(books: Books) -> DataFrame:
     return counts.where(F.isnotnull("lag_days")).withColumn("cumulative_share", share)
 
 
-def status_changes(statement: DataFrame, ledger_before: DataFrame, ledger_after: DataFrame) -> DataFrame:
-    """How many statement lines went from each status to each other one between two versions of the ledger."""
-    compared = [KEY, *(comparison.left for comparison in STANDARD_COMPARISONS)]
-    line = [*compared, "copies"]
-    ledgers = {"before": ledger_before, "after": ledger_after}
-    lines = statement.groupBy(*compared).agg(F.count("*").alias("copies"))
-    both = Reconciliation(
-        lines.withColumn("version", F.explode(F.lit(list(ledgers)))),
-        stack(with_net_amount(ledger).withColumn("version", F.lit(name)) for name, ledger in ledgers.items()),
-        [KEY, "version"],
-        STANDARD_COMPARISONS,
-    )
-    statuses = [F.max(F.when(F.col("version") == name, F.col("status"))).alias(f"status_{name}") for name in ledgers]
-    per_line = both.verdicts([*line, "version"]).groupBy(*line).agg(*statuses)
-    return per_line.groupBy("status_before", "status_after").agg(F.sum("copies").alias("bank_rows"))
+def status_changes(books: Books, entries: DataFrame) -> DataFrame:
+    """How many statement lines the manual entries took from each status to each other one.
+
+    One join serves both versions of the ledger: each version's comparisons see only the postings that belong to it.
+    """
+    postings = with_net_amount(ledger_versions(books.ledger, entries))
+    # A line holds "false" against each posting's marks, so the pairs flagged on a mark are those of that version.
+    lines = with_row_id(books.statement, "line_no").withColumn("unmarked", F.lit(False))
+    pairing, checks = Reconciliation(lines, postings, KEY, STANDARD_COMPARISONS), {}
+    for version in ("before", "after"):
+        belongs = F.col(f"gl_{version}")
+        checks[f"pairs_{version}"] = pairing.bind([Comparison("unmarked", version)])
+        checks[f"flagged_{version}"] = [
+            replace(comparison, right=F.when(belongs, comparison.right)) for comparison in pairing.comparisons
+        ]
+    per_line = pairing.count_flagged(checks, by=["line_no"], how="left")
+    statuses = [verdict(f"pairs_{name}", f"flagged_{name}").alias(f"status_{name}") for name in ("before", "after")]
+    return per_line.groupBy(*statuses).agg(F.count("*").alias("bank_rows"))

@@ -1,4 +1,4 @@
-"""Audit events for uploaded files and their batches. There is one per file, so they are built by Spark, not in lists."""
+"""Audit events for uploaded files and their batches. There is one per file, so Spark builds them as rows."""
 
 from __future__ import annotations
 
@@ -32,8 +32,9 @@ def batch_events(files: DataFrame, summaries: DataFrame, run_id: str, logged_at:
     of the batch are the other SOURCE events of the same run.
     """
     sources = _numbered_sources(files, run_id, logged_at)
-    firsts = [F.min_by("event_id", F.when(F.col("dataset") == dataset, F.col("seq"))) for dataset in (STATEMENT, LEDGER)]
-    inputs = sources.groupBy("batch_id").agg(F.array_compact(F.array(*firsts)).alias("parents"), F.max("seq").alias("files"))
+    firsts = [F.min_by("event_id", F.when(F.col("dataset") == name, F.col("seq"))) for name in (STATEMENT, LEDGER)]
+    parents = F.array_compact(F.array(*firsts))
+    inputs = sources.groupBy("batch_id").agg(parents.alias("parents"), F.max("seq").alias("files"))
     payload = F.struct(
         F.lit(FULL_RECONCILIATION).alias("reconciliation_type"), F.struct(*SUMMARY_COLUMNS).alias("match_results")
     )

@@ -178,7 +178,8 @@ def failure_impact(log: DataFrame) -> DataFrame:
     events = log.select("event_id", "event_type").distinct()
     checked = parsed(log, VALIDATION).where(is_failed_validation()).select(F.explode("parent_ids").alias("event_id"))
     suspects = checked.distinct().join(events, "event_id", "left_semi").toDF("node")
-    reached = shortest_hops(_parent_links(log), suspects, nearest_only=True).toDF("event_id", "suspect_event_id", "hops")
+    nearest = shortest_hops(_parent_links(log), suspects, nearest_only=True)
+    reached = nearest.toDF("event_id", "suspect_event_id", "hops")
     return events.join(reached, "event_id").select("event_id", "event_type", "hops", "suspect_event_id")
 
 
@@ -195,14 +196,16 @@ def _parent_findings(log: DataFrame) -> DataFrame:
     # Only the payloads of reconciliations are parsed.
     stated = log.withColumn("document", F.when(F.col("event_type") == RECONCILIATION, parse_payload()))
     totals = F.array(*[figure(f"match_results.total_records_source{side}", "double") for side in (1, 2)])
-    links = stated.select("event_id", "event_ts", totals.alias("totals"), F.posexplode("parent_ids").alias("place", "parent"))
+    each_parent = F.posexplode("parent_ids").alias("place", "parent")
+    links = stated.select("event_id", "event_ts", totals.alias("totals"), each_parent)
     parents = log.selectExpr("event_id AS parent", "event_ts AS parent_ts", "record_count AS parent_count").distinct()
     findings = {
         "unknown_parent": F.isnull("parent_ts"),
         "before_parent": F.col("event_ts") < F.col("parent_ts"),
         "count_mismatch": F.get("totals", F.col("place")) != F.col("parent_count"),
     }
-    return lookup(links, parents, ["parent"]).select("event_id", F.explode(labels_where(findings.items())).alias("finding"))
+    finding = F.explode(labels_where(findings.items()))
+    return lookup(links, parents, ["parent"]).select("event_id", finding.alias("finding"))
 
 
 def _after_gaps(log: DataFrame) -> DataFrame:

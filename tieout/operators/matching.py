@@ -45,7 +45,8 @@ def match_by_lag(
     group = [*keys, day]
     quotas = _daily_quotas(count_sides(group, left, right).dropna(subset=group), keys, day, lags)
     allotted = lookup(_numbered(left, group, left_order), quotas, group, keys_like=left)
-    quota = F.coalesce(*[F.when(F.col("_position") <= F.col(f"_quota_{n}.through"), F.col(f"_quota_{n}")) for n in range(len(lags))])
+    by_pass = [F.col(f"_quota_{number}") for number in range(len(lags))]
+    quota = F.coalesce(*[F.when(F.col("_position") <= quota["through"], quota) for quota in by_pass])
     addressed = allotted.withColumn("_quota", quota).select(
         *[name for name in left.columns if name != day],
         F.date_add(day, F.col("_quota.lag")).alias(day),
@@ -72,7 +73,8 @@ def match_in_passes(books: Books, max_days_late: int = 3) -> DataFrame:
 
     first = materialize(match_in_order(*keyed_by((lines, postings), KEY), [KEY, "magnitude"], *orders))
     left_over = [
-        first.where(F.isnull(partner)).select(*side.columns) for side, partner in ((lines, "posting"), (postings, "line"))
+        first.where(F.isnull("posting")).select(*lines.columns),
+        first.where(F.isnull("line")).select(*postings.columns),
     ]
     lags = range(max_days_late + 1)
     later = match_by_lag(*keyed_by(left_over, "currency", "day"), ["currency", "magnitude"], "day", lags, *orders)

@@ -37,7 +37,9 @@ def robust_outliers(rows: DataFrame, groups: Sequence[str], amount: str, spreads
     return compared.where(deviation > spreads * F.col("group_spread")).withColumn("outlier_score", score)
 
 
-def learn_ranges(history: DataFrame, groups: Sequence[str], amount: str, tail: Fraction = Fraction(1, 100)) -> DataFrame:
+def learn_ranges(
+    history: DataFrame, groups: Sequence[str], amount: str, tail: Fraction = Fraction(1, 100)
+) -> DataFrame:
     """Per group its ``train_rows`` and the ``min_value`` and ``max_value`` that cut off a ``tail`` at each end."""
     values = history.withColumn("_value", column(amount)).where(F.isnotnull("_value"))
     levels = {"min_value": tail, "max_value": 1 - tail}
@@ -57,7 +59,8 @@ def try_ranges(ranges: DataFrame, rows: DataFrame, groups: Sequence[str], amount
 
 def ranges_as_rules(ranges: DataFrame, groups: Sequence[str], amount: str, dataset: str) -> DataFrame:
     """The learned ranges as rows of a rule table: custom rules, each of which applies only within its group."""
-    literals = [F.concat(F.lit("'"), F.regexp_replace(column(name), r"(['\\])", r"\\$1"), F.lit("'")) for name in groups]
+    escaped = [F.regexp_replace(column(name), r"(['\\])", r"\\$1") for name in groups]
+    literals = [F.concat(F.lit("'"), text, F.lit("'")) for text in escaped]
     in_group = [
         F.concat(F.lit(f"{quoted(name)} <=> "), F.coalesce(literal, F.lit("NULL")))
         for name, literal in zip(groups, literals)

@@ -8,20 +8,23 @@ which an equi-join on the compared values finds among pre-aggregated rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.frames import pin, stack
-from tieout.functions.columns import all_of, any_of, column, holds, quoted
+from tieout.functions.columns import any_of, holds, quoted
 from tieout.operators.comparisons import BoundComparison
-from tieout.operators.skew import attach_bounded, count_sides, find_hot_keys, salted_join
+from tieout.operators.skew import MAX_HOT_KEYS, attach_bounded, balanced_join, count_sides, find_hot_keys, salted_join
 
 Checks = Mapping[str, Sequence[BoundComparison]]
 
 # A hot key is crowded when its smaller side has more rows than this.
 CROWDED_ROWS = 16
 
+_MAX_BROADCAST_PATTERNS = 256_000
+
 
 def tally_pairs(
     left: DataFrame,
@@ -40,23 +43,15 @@ def tally_pairs(
     """
     hot = find_hot_keys(keys, left, right)
     crowded = None if hot is None else crowded_keys(left, right, keys, hot)
-    comparisons = list(dict.fromkeys(comparison for check in checks.values() for comparison in check))
-    slots = {comparison: slot for slot, comparison in enumerate(comparisons)}
-    left = left.select(
-        *map(quoted, dict.fromkeys([*keys, *carry])), *[c.left.alias(f"_a{slot}") for c, slot in slots.items()]
-    )
-    right = right.select(
-        *map(quoted, dict.fromkeys([*keys, *carry_right])), *[c.right.alias(f"_b{slot}") for c, slot in slots.items()]
-    )
+    left, right, checks = _narrowed(left, [*keys, *carry], right, [*keys, *carry_right], checks)
     carried = list(dict.fromkeys([*carry, *carry_right]))
-    numbered = {name: {slots[c]: c for c in check} for name, check in checks.items()}
     if crowded is None:
-        return _tally_by_joining(left, right, keys, numbered, carried, how, hot)
+        return _tally_by_joining(left, right, keys, checks, carried, how, hot)
 
     ordinary = [attach_bounded(side, crowded, keys, "left_anti") for side in (left, right)]
     packed = [attach_bounded(side, crowded, keys, "inner") for side in (left, right)]
-    joined = _tally_by_joining(*ordinary, keys, numbered, carried, how, hot)
-    tally = stack([joined, *_tally_crowded(*packed, keys, numbered, carry)])
+    joined = _tally_by_joining(*ordinary, keys, checks, carried, how, hot)
+    tally = stack([joined, *_tally_crowded(*packed, keys, checks, carry)])
     return tally.fillna(0, ["pairs", "left_only", "right_only", *map(quoted, checks)])
 
 
@@ -68,32 +63,46 @@ def crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Da
     return None if crowded.isEmpty() else crowded
 
 
+def _narrowed(
+    left: DataFrame, left_kept: Sequence[str], right: DataFrame, right_kept: Sequence[str], checks: Checks
+) -> tuple[DataFrame, DataFrame, Checks]:
+    """Both sides cut down to the kept columns and each distinct compared value, and the checks restated on these."""
+    values = {"left": {}, "right": {}}
+
+    def named(side: str, value: Column) -> Column:
+        name, _ = values[side].setdefault(str(value), (f"_{side}_{len(values[side])}", value))
+        return F.col(name)
+
+    restated = {
+        name: [replace(each, left=named("left", each.left), right=named("right", each.right)) for each in check]
+        for name, check in checks.items()
+    }
+    left, right = (
+        rows.select(*map(quoted, dict.fromkeys(kept)), *[value.alias(name) for name, value in values[side].values()])
+        for side, rows, kept in (("left", left, left_kept), ("right", right, right_kept))
+    )
+    return left, right, restated
+
+
 def _tally_by_joining(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    checks: Mapping[str, Mapping[int, BoundComparison]],
+    checks: Checks,
     carry: Sequence[str],
     how: str,
     hot: DataFrame | None,
 ) -> DataFrame:
-    joined = salted_join(left.withColumn("_a", F.lit(True)), right.withColumn("_b", F.lit(True)), keys, how, hot)
-    paired = holds(F.col("_a") & F.col("_b"))
-    counts = {"pairs": paired, "left_only": F.col("_b").isNull(), "right_only": F.col("_a").isNull()}
-    counts |= {name: paired & _any_differs(check) for name, check in checks.items()}
+    left, right = left.withColumn("_in_left", F.lit(True)), right.withColumn("_in_right", F.lit(True))
+    paired = holds(F.col("_in_left") & F.col("_in_right"))
+    counts = {"pairs": paired, "left_only": F.isnull("_in_right"), "right_only": F.isnull("_in_left")}
+    counts |= {name: paired & any_of(comparison.flag for comparison in check) for name, check in checks.items()}
+    joined = salted_join(left, right, keys, how, hot)
     return joined.select(*map(quoted, carry), *[flag.cast("long").alias(name) for name, flag in counts.items()])
 
 
-def _any_differs(check: Mapping[int, BoundComparison]) -> Column:
-    return any_of(comparison.differs(F.col(f"_a{slot}"), F.col(f"_b{slot}")) for slot, comparison in check.items())
-
-
 def _tally_crowded(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    checks: Mapping[str, Mapping[int, BoundComparison]],
-    carry: Sequence[str],
+    left: DataFrame, right: DataFrame, keys: Sequence[str], checks: Checks, carry: Sequence[str]
 ) -> list[DataFrame]:
     """Count every pair as flagged by every check, then take off the pairs that agree."""
     everything = left.select(*map(quoted, carry), *[F.col("_right_rows").alias(name) for name in ("pairs", *checks)])
@@ -105,56 +114,59 @@ def _tally_crowded(
 
 
 def _agreeing(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], check: Mapping[int, BoundComparison], carry: Sequence[str]
+    left: DataFrame, right: DataFrame, keys: Sequence[str], check: Sequence[BoundComparison], carry: Sequence[str]
 ) -> DataFrame:
     """The pairs that no comparison of the check flags, as ``carry`` columns with a count ``_agreeing``.
 
     A null agrees with anything, so which values must match depends on both rows' patterns of nulls. Each row is
     therefore offered once to every pattern of the other side, with the values that play no role blanked out.
-    A tolerance becomes a join on neighbouring bands of that width, followed by the exact test.
+    A tolerance becomes a join on neighbouring bands of about that width, followed by the exact test.
     """
-    left, right = (
-        side.withColumn(f"_{tag}_nulls", F.array(F.lit(False), *[F.isnull(f"_{tag}{slot}") for slot in check]))
-        for side, tag in ((left, "a"), (right, "b"))
-    )
-    a = _offers(left, "a", right, "b", keys, check, carry)
-    b = _offers(right, "b", left, "a", keys, check, ())
+    left = _with_values(left, "_a", [comparison.left for comparison in check])
+    right = _with_values(right, "_b", [comparison.right for comparison in check])
+    a, b = _offers(left, "_a", right, "_b", keys, check, carry), _offers(right, "_b", left, "_a", keys, check, ())
     on = [*keys, "_a_nulls", "_b_nulls", "_exact"]
-    banded = next((slot for slot, comparison in check.items() if (comparison.tolerance or 0) > 0), None)
+    banded = next((place for place, comparison in enumerate(check) if _is_tolerant(comparison)), None)
     if banded is not None:
         width = 2 * check[banded].tolerance
-        own, other = (F.coalesce(F.floor(F.col(f"_{tag}{banded}") / width), F.lit(0)) for tag in "ab")
+        own, other = (F.coalesce(F.floor(F.col(f"{tag}{banded}") / width), F.lit(0)) for tag in ("_a", "_b"))
         neighbours = F.array(*[F.try_add(other, F.lit(step)) for step in (-1, 0, 1)])
         a, b, on = a.withColumn("_band", own), b.withColumn("_band", F.explode(neighbours)), [*on, "_band"]
-    same_nulls = all_of(
-        F.col("_a_nulls")[place] == F.col("_b_nulls")[place]
-        for place, comparison in enumerate(check.values(), 1)
-        if comparison.null_safe
-    )
-    agreeing = a.join(b, on).where(same_nulls & ~_any_differs(check))
+    agreeing = a.join(b, on)
+    for place, comparison in enumerate(check):
+        agreeing = agreeing.where(~comparison.differs(F.col(f"_a{place}"), F.col(f"_b{place}")))
+        if comparison.null_safe:
+            agreeing = agreeing.where(f"_a_nulls[{place}] = _b_nulls[{place}]")
     return agreeing.select(*map(quoted, carry), (F.col("_a_rows") * F.col("_b_rows")).alias("_agreeing"))
 
 
+def _with_values(side: DataFrame, tag: str, values: Sequence[Column]) -> DataFrame:
+    numbered = {f"{tag}{place}": value for place, value in enumerate(values)}
+    return side.withColumns({**numbered, f"{tag}_nulls": F.array(*map(F.isnull, values)).cast("array<boolean>")})
+
+
 def _offers(
     side: DataFrame,
     tag: str,
     other: DataFrame,
     other_tag: str,
     keys: Sequence[str],
-    check: Mapping[int, BoundComparison],
+    check: Sequence[BoundComparison],
     carry: Sequence[str],
 ) -> DataFrame:
     """One side's distinct values for each pattern of nulls of the other side, with their number of rows."""
-    # At most one row per crowded key and combination of null comparisons.
-    patterns = other.select(*map(quoted, keys), f"_{other_tag}_nulls").distinct()
+    patterns = other.select(*map(quoted, keys), f"{other_tag}_nulls").distinct()
+    if 2 ** len(check) * MAX_HOT_KEYS <= _MAX_BROADCAST_PATTERNS:
+        offered = side.join(F.broadcast(patterns), list(keys))
+    else:
+        offered = balanced_join(side, patterns, keys)
     values = [
-        F.when(~F.col(f"_{other_tag}_nulls")[place], F.col(f"_{tag}{slot}")).alias(f"_{tag}{slot}")
-        for place, slot in enumerate(check, 1)
+        F.expr(f"if({other_tag}_nulls[{place}], NULL, {tag}{place}) AS {tag}{place}") for place in range(len(check))
     ]
-    offers = (
-        side.join(F.broadcast(patterns), list(keys))
-        .groupBy(*map(column, dict.fromkeys([*keys, *carry])), "_a_nulls", "_b_nulls", *values)
-        .agg(F.count("*").alias(f"_{tag}_rows"))
-    )
-    exact = [F.col(f"_{tag}{slot}").alias(f"value_{slot}") for slot, c in check.items() if (c.tolerance or 0) <= 0]
-    return offers.withColumn("_exact", F.struct(F.lit(0), *exact))
+    distinct = offered.groupBy(*map(quoted, dict.fromkeys([*keys, *carry])), "_a_nulls", "_b_nulls", *values)
+    exact = [F.col(f"{tag}{place}").alias(str(place)) for place, each in enumerate(check) if not _is_tolerant(each)]
+    return distinct.agg(F.count("*").alias(f"{tag}_rows")).withColumn("_exact", F.struct(F.lit(0), *exact))
+
+
+def _is_tolerant(comparison: BoundComparison) -> bool:
+    return (comparison.tolerance or 0) > 0

@@ -9,7 +9,7 @@ from tieout.frames import stack
 from tieout.functions.columns import quoted
 from tieout.functions.dates import month_of
 from tieout.functions.money import net_amount
-from tieout.operators.skew import lookup
+from tieout.operators.reconciliation import mark_unpaired
 from tieout.sources.stored import StoredTable
 
 STATEMENT_ID_PREFIX = "TXN"
@@ -52,10 +52,25 @@ def drop_redeliveries(rows: DataFrame, arrival: str = "received_at") -> DataFram
     return rows.groupBy(*content).agg(F.min(arrival).alias(arrival)).select(*map(quoted, rows.columns))
 
 
+def ledger_versions(
+    ledger: DataFrame, entries: DataFrame, key: str = "gl_transaction_id", version: str = "entry_no"
+) -> DataFrame:
+    """The ledger's rows and the entries that take effect, each marked as part of the ledger ``before`` and ``after``.
+
+    Of an id's entries, the one with the highest ``version`` takes effect, and replaces all ledger rows of that id.
+    Entries with a new id or none are added.
+    """
+    # An entry without an id competes only with its own copies.
+    rivals = entries.groupBy(key, F.when(F.isnull(key), F.col(version)))
+    winners = rivals.agg(F.max_by(F.struct(*entries.columns), version).alias("entry"))
+    kept = mark_unpaired(ledger, entries, [key], "after").withColumn("before", F.lit(True))
+    return stack([kept, winners.selectExpr("entry.*", "false AS before", "true AS after")])
+
+
 def apply_corrections(
     ledger: DataFrame, entries: DataFrame, key: str = "gl_transaction_id", version: str = "entry_no"
 ) -> DataFrame:
-    """Replace all ledger rows of an id by its entry with the highest ``version``; add entries with a new or no id.
+    """The ledger after the entries, as ``ledger_versions`` defines it.
 
     Corrected rows keep their ``version``, which is null on the others. So the result can be corrected again, and
     it is the same whether entries come at once, in any order or twice.
@@ -63,10 +78,7 @@ def apply_corrections(
     if version in ledger.columns:
         entries = entries.unionByName(ledger.where(F.isnotnull(version)))
         ledger = ledger.where(F.isnull(version))
-    # An entry without an id competes only with its own copies.
-    rivals = entries.groupBy(key, F.when(F.isnull(key), F.col(version)))
-    winners = rivals.agg(F.max_by(F.struct(*entries.columns), version).alias("entry")).select("entry.*")
-    return stack([lookup(ledger, entries.select(key).distinct(), [key], "left_anti"), winners])
+    return ledger_versions(ledger, entries, key, version).where("after").drop("before", "after")
 
 
 def merge_corrections(table: StoredTable, entries: DataFrame) -> None:

@@ -57,7 +57,10 @@ class Reconciliation:
         if not self.keys or not set(self.keys) <= set(source1.columns) & set(source2.columns):
             raise ValueError(f"The keys {self.keys} must be one or more columns that both sources have")
         self.source1, self.source2 = _with_like_keys(source1, source2, self.keys)
-        self._sides = Side(self.source1.schema, prefixes[0], self.keys), Side(self.source2.schema, prefixes[1], self.keys)
+        self._sides = (
+            Side(self.source1.schema, prefixes[0], self.keys),
+            Side(self.source2.schema, prefixes[1], self.keys),
+        )
         self._on_unusable = on_unusable
         self._columns = self.keys + [
             side.joined_name(name) for side in self._sides for name in side.schema.names if name not in self.keys
@@ -137,8 +140,8 @@ class Reconciliation:
         pairs = classified.where(F.col("status") == MATCHED).drop("status")
 
         def own_columns(status: str, side: Side) -> DataFrame:
-            names = side.schema.names
-            return classified.where(F.col("status") == status).select(*map(quoted, map(side.joined_name, names))).toDF(*names)
+            own = [column(side.joined_name(name)).alias(name) for name in side.schema.names]
+            return classified.where(F.col("status") == status).select(*own)
 
         return {
             MATCHED: pairs,
@@ -186,22 +189,23 @@ class Reconciliation:
         missing = F.col(MISSING_IN_SOURCE1) + F.col(MISSING_IN_SOURCE2)
         everything = F.col(MATCHED) + missing
         shares = [
-            {"status": status, "records": F.col(status), "share": ratio(F.col(status), everything)} for status in records
+            {"status": name, "records": F.col(name), "share": ratio(F.col(name), everything)} for name in records
         ]
         return counts.select(as_rows(shares), missing.alias("total_missing"))
 
-    def count_flagged(self, checks: Checks, by: Sequence[str] = (), *, with_unpaired: bool = False) -> DataFrame:
+    def count_flagged(self, checks: Checks, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
         """From one join, ``matched_records`` and, under each check's name, the pairs that any of its comparisons flags.
 
-        There is one row, or with ``by``, columns of source 1, one per group that has pairs. ``with_unpaired`` also
-        counts the rows missing on each side, at the price of an outer join.
+        There is one row, or with ``by``, columns of source 1, one per group. A left join also counts the rows
+        missing in source 2, and a full join those missing on either side.
         """
         carried = [self._sides[0].joined_name(name) for name in by]
-        how = "full" if with_unpaired else "inner"
         tally = tally_pairs(self.prefixed1, self.prefixed2, self.keys, checks, carried, how=how)
         names = {"pairs": "matched_records"}
-        if with_unpaired:
-            names |= {"right_only": MISSING_IN_SOURCE1, "left_only": MISSING_IN_SOURCE2}
+        if how != "inner":
+            names["left_only"] = MISSING_IN_SOURCE2
+        if how == "full":
+            names["right_only"] = MISSING_IN_SOURCE1
         sums = [total(column(count)).alias(names.get(count, count)) for count in (*names, *checks)]
         return tally.groupBy(*[column(joined).alias(name) for joined, name in zip(carried, by)]).agg(*sums)
 
@@ -213,19 +217,6 @@ class Reconciliation:
         counts = self.count_flagged(checks).select("matched_records", flagged)
         return counts.select("place", name, "matched_records", "discrepancies")
 
-    def verdicts(self, identity: Sequence[str]) -> DataFrame:
-        """Per row of source 1 its ``partners``, ``discrepant_pairs`` and ``status``: missing, discrepant or agreed.
-
-        ``identity`` lists the columns to keep. Together they must tell all rows of source 1 apart.
-        """
-        carried = [self._sides[0].joined_name(name) for name in identity]
-        tally = tally_pairs(self.prefixed1, self.prefixed2, self.keys, {"flagged": self.comparisons}, carried, how="left")
-        per_row = tally.groupBy(*[column(joined).alias(name) for joined, name in zip(carried, identity)]).agg(
-            F.sum("pairs").alias("partners"), F.sum("flagged").alias("discrepant_pairs")
-        )
-        status = F.when(F.col("partners") == 0, "missing").when(F.col("discrepant_pairs") > 0, "discrepant")
-        return per_row.withColumn("status", status.otherwise("agreed"))
-
     def _is_discrepant(self) -> Column:
         return any_of(comparison.flag for comparison in self.comparisons)
 
@@ -238,8 +229,13 @@ def pairing_status(in_source1: Column, in_source2: Column) -> Column:
     return F.when(~in_source1, MISSING_IN_SOURCE1).when(~in_source2, MISSING_IN_SOURCE2).otherwise(MATCHED)
 
 
+def verdict(pairs: str, discrepant_pairs: str) -> Column:
+    """A single row's status from its numbers of pairs: missing, discrepant if any pair is, or agreed."""
+    return F.when(F.col(pairs) == 0, "missing").when(F.col(discrepant_pairs) > 0, "discrepant").otherwise("agreed")
+
+
 def with_match_rate(counts: DataFrame) -> DataFrame:
-    """Add ``match_rate``: pairs over source 1's rows plus the rows missing from it. Repeated keys can lift it above 1."""
+    """Add ``match_rate``: pairs over source 1's rows plus those missing from it. Repeated keys can lift it above 1."""
     expected = F.col("total_records_source1") + F.col(MISSING_IN_SOURCE1)
     return counts.withColumn("match_rate", ratio(F.col("matched_records"), expected))
 

@@ -54,7 +54,7 @@ def estimate_overlap(source1: DataFrame, source2: DataFrame, key: str, period: C
     per_period = partial.groupBy("period").agg(*[F.hll_union_agg(side).alias(side) for side in hashes])
     so_far = Window.orderBy("period")
     running = per_period.select("period", *[F.hll_union_agg(side).over(so_far).alias(side) for side in hashes])
-    first, second, either = (_estimate(sketch) for sketch in (F.col("key1"), F.col("key2"), F.hll_union("key1", "key2")))
+    first, second, either = map(_estimate, (F.col("key1"), F.col("key2"), F.hll_union("key1", "key2")))
     return running.select(
         "period",
         first.alias("source1_keys"),
@@ -76,7 +76,8 @@ def estimate_heavy_keys(rows: DataFrame, columns: Sequence[str], share: float =
         F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})").alias("sketch")
     )
     # No more than 1 / share values can each fill that share.
-    frequent = merged.select("column_name", "rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})")))
+    commonest = F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})")
+    frequent = merged.select("column_name", "rows", F.inline(commonest))
     heavy = frequent.where(F.isnotnull("item") & (F.col("count") >= share * F.col("rows")))
     return heavy.select("column_name", F.col("item").alias("key_value"), F.col("count").alias("rows_estimate"))
 
@@ -91,7 +92,8 @@ def screen_absent_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFram
     text = column(key).cast("string")
     word = F.pmod(F.xxhash64(text), F.lit(words)).alias("_word")
     places = [F.shiftright(F.hash(text), 6 * number) for number in range(BLOOM_BITS_PER_KEY)]
-    bits = reduce(lambda mask, place: mask.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), place)), places, F.lit(0))
+    single_bits = [F.call_function("shiftleft", F.expr("1L"), place) for place in places]
+    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), single_bits)
     bloom = materialize(others.where(text.isNotNull()).groupBy(word).agg(F.bit_or(bits).alias("_set_bits")))
     probed = lookup(rows.where(text.isNotNull()).select(column(key), word, bits.alias("_bits")), bloom, ["_word"])
     absent = probed.where("(coalesce(_set_bits, 0) & _bits) != _bits")

@@ -54,7 +54,8 @@ def find_hot_keys(keys: Sequence[str], *sides: DataFrame) -> DataFrame | None:
     spark = sides[0].sparkSession
     threshold = hot_key_rows(spark)
     share = min(1.0, _SIGHTINGS_PER_HOT_KEY / threshold)
-    sighted = count_sides(keys, *[side.select(*map(quoted, keys)).sample(share, seed) for seed, side in enumerate(sides)])
+    glimpses = [side.select(*map(quoted, keys)).sample(share, seed) for seed, side in enumerate(sides)]
+    sighted = count_sides(keys, *glimpses)
     estimates = sighted.withColumns({name: F.col(name) / share for name in ("_left_rows", "_right_rows")})
     hot = estimates.where(_joined_rows() >= threshold).orderBy(_joined_rows().desc()).limit(MAX_HOT_KEYS)
     found = hot.toArrow()
@@ -134,7 +135,7 @@ def add_salt(rows: DataFrame, keys: Sequence[str], layout: DataFrame, side: str)
     if not layout.where(is_copy).isEmpty():
         salt = F.explode(F.when(F.col(is_copy), F.expr("sequence(0, _slices - 1)")).otherwise(F.array(salt)))
     own_layout = layout.select(*map(quoted, keys), "_slices", is_copy)
-    laid_out = attach_bounded(rows.withColumn("_spread", _row_spread(rows)), own_layout, keys)
+    laid_out = attach_bounded(rows.withColumn("_spread", _row_spread(rows, keys)), own_layout, keys)
     return laid_out.select(*map(quoted, rows.columns), holds(F.col(is_copy)).alias(is_copy), salt.alias("_salt"))
 
 
@@ -142,8 +143,11 @@ def _joined_rows() -> Column:
     return F.expr("greatest(_left_rows, 1) * greatest(_right_rows, 1)")
 
 
-def _row_spread(rows: DataFrame) -> Column:
-    """A number that scatters rows, even exact copies, and comes out the same when a lost task is run again."""
+def _row_spread(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that scatters rows, even exact copies, and comes out the same when a lost task is run again.
+
+    It draws on only two columns besides the row's partition, so that the others can still be pruned from the scan.
+    """
     plain_types = (StringType, NumericType, DateType, TimestampType)
-    plain = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, plain_types)]
-    return F.hash(*plain, F.spark_partition_id())
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, plain_types) and field.name not in keys]
+    return F.hash(*map(quoted, plain[:2]), F.spark_partition_id())

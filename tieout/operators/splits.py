@@ -40,7 +40,8 @@ def find_split_payments(books: Books, max_days_late: int = 3) -> DataFrame:
     offers = _bundles(postings, max_days_late).withColumn(
         "day", F.explode(F.sequence(F.date_sub("last_day", max_days_late), "first_day"))
     )
-    bundle = F.struct("matched_on", F.isnotnull("stranger").alias("has_stranger"), "first_day", "last_day", "stranger", "parts")
+    has_stranger = F.isnotnull("stranger").alias("has_stranger")
+    bundle = F.struct("matched_on", has_stranger, "first_day", "last_day", "stranger", "parts")
     wanted = [*_BLOCK, "day", "magnitude"]
     best_offers = materialize(offers.groupBy(*wanted).agg(F.min(bundle).alias("bundle")))
     settled = lookup(lines, best_offers, wanted, "inner")
@@ -78,10 +79,15 @@ def _postings(ledger: DataFrame) -> DataFrame:
 
 def _in_blocks(rows: DataFrame, whole: Column, day: str, magnitude: Column, is_debit: Column) -> DataFrame:
     """Each distinct row twice: under its description and under its payee."""
-    texts = as_rows(
-        {"matched_on": name, "text": text("description")} for name, text in (("description", plain_text), ("payee", payee))
+    texts = {"description": plain_text("description"), "payee": payee("description")}
+    blocked = rows.select(
+        whole,
+        F.col(day).alias("day"),
+        magnitude.alias("magnitude"),
+        "currency",
+        is_debit.alias("is_debit"),
+        as_rows({"matched_on": name, "text": text} for name, text in texts.items()),
     )
-    blocked = rows.select(whole, F.col(day).alias("day"), magnitude.alias("magnitude"), "currency", is_debit.alias("is_debit"), texts)
     return blocked.where("magnitude > 0 AND text != '' AND day IS NOT NULL AND currency IS NOT NULL").distinct()
 
 

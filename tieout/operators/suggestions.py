@@ -5,12 +5,11 @@ Each search turns "almost equal" into an equi-join on pre-aggregated rows, so no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.frames import stack
-from tieout.functions.columns import as_rows
-from tieout.functions.money import CENT
+from tieout.functions.money import CENT, MONEY
 from tieout.functions.text import clean_key
 from tieout.operators.books import KEY, Books
 from tieout.operators.graph import connected_components
@@ -28,9 +27,9 @@ def open_references(books: Books) -> DataFrame:
 
 def respelled_references(books: Books) -> DataFrame:
     """Open references that would match but for case, padding or punctuation, with each side's distinct spellings."""
-    spellings = open_references(books).withColumn("clean_key", clean_key(KEY)).where(F.col("clean_key") != "")
+    spellings = open_references(books).where(F.col(KEY).rlike("[A-Za-z0-9]"))
     sides = ("bank", "ledger")
-    grouped = spellings.groupBy("clean_key").agg(
+    grouped = spellings.groupBy(clean_key(KEY).alias("clean_key")).agg(
         *[F.sum(f"{side}_rows").alias(f"{side}_rows") for side in sides],
         *[
             F.sort_array(F.collect_list(F.when(F.col(f"{side}_rows") > 0, F.col(KEY)))).alias(f"{side}_spellings")
@@ -48,24 +47,10 @@ def mistyped_references(books: Books) -> DataFrame:
     variants, and all that meet are true results, apart from hash collisions, which a last check removes.
     """
     references = materialize(open_references(books))
-
-    def signatures(side: str, whole: str, shortened: str) -> DataFrame:
-        text = F.col(KEY)
-        # Position 0 stands for the whole reference.
-        places = references.where(F.col(f"{side}_rows") > 0).withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
-        place = F.col("place")
-        rest = F.overlay(text, F.lit(""), place, 1)
-        # Cutting any character of a run gives the same text, so only the run's first one counts.
-        starts_run = (place == 1) | (F.substring(text, place, 1) != F.substring(text, place - 1, 1))
-        variants = F.array(
-            F.when(place > 0, F.xxhash64(F.lit("replace"), place, rest)),
-            F.when(place == 0, F.xxhash64(F.lit(whole), text)).when(starts_run, F.xxhash64(F.lit(shortened), rest)),
-        )
-        signed = places.select(text.alias(f"{side}_reference"), f"{side}_rows", F.explode(variants).alias("signature"))
-        return signed.where(F.isnotnull("signature"))
-
+    lines = _signatures(references, "bank", whole="insert", shortened="delete")
+    postings = _signatures(references, "ledger", whole="delete", shortened="insert")
     # Spark's estimates don't see rows multiply, so it is told not to broadcast the signatures.
-    met = signatures("bank", "insert", "delete").hint("merge").join(signatures("ledger", "delete", "insert"), "signature")
+    met = lines.hint("merge").join(postings, "signature")
     growth = F.length("ledger_reference") - F.length("bank_reference")
     kind = F.when(growth > 0, "insert").when(growth < 0, "delete").otherwise("replace")
     return met.where(F.levenshtein("bank_reference", "ledger_reference", 1) == 1).select(
@@ -73,34 +58,59 @@ def mistyped_references(books: Books) -> DataFrame:
     )
 
 
+def _signatures(references: DataFrame, side: str, whole: str, shortened: str) -> DataFrame:
+    """A side's references with their variants' hashes, each labelled with the kind of error that it can reveal."""
+    text, place = F.col(KEY), F.col("place")
+    rest = F.overlay(text, F.lit(""), place, 1)
+    # Cutting any character of a run gives the same text, so only the run's first one counts.
+    starts_run = (place == 1) | (F.substring(text, place, 1) != F.substring(text, place - 1, 1))
+    # Place 0 stands for the whole reference.
+    variants = F.array(
+        F.when(place > 0, F.xxhash64(F.lit("replace"), place, rest)),
+        F.when(place == 0, F.xxhash64(F.lit(whole), text)).when(starts_run, F.xxhash64(F.lit(shortened), rest)),
+    )
+    return (
+        references.where(F.col(f"{side}_rows") > 0)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select(text.alias(f"{side}_reference"), f"{side}_rows", F.explode(variants).alias("signature"))
+        .where(F.isnotnull("signature"))
+    )
+
+
 def nearest_postings(books: Books, max_cents_off: int = 1, max_days_late: int = 3) -> DataFrame:
     """For each open statement line, the open postings of the same currency and nearly the same magnitude and date.
 
-    Lines without any are left out. The others gain the number of ``candidates`` and the best one's id, ``amount_gap``
-    and ``days_late``: the smallest gap, then the earliest, then the smallest id.
+    Lines without any are left out. The others come with the number of ``candidates`` and the best one's id,
+    ``amount_gap`` and ``days_late``: the smallest gap, then the earliest, then the smallest id.
+
+    Postings are counted per spot, which is a currency, magnitude and day, and offered at the neighbouring magnitudes.
+    A window over the days of one magnitude then answers for all lines of a spot at once.
     """
+    shown, spot = ["transaction_id", KEY, "transaction_date", "amount"], ["currency", "magnitude", "day"]
     open_books = books.open()
-    spot = ["currency", "magnitude", "day"]
+    lines = open_books.statement.selectExpr(*shown, "currency", "abs(amount) AS magnitude", "transaction_date AS day")
+    lines = materialize(lines.dropna(subset=spot))
     postings = open_books.items()[1].dropna(subset=spot).groupBy(*spot)
-    postings = postings.agg(F.count("*").alias("postings"), F.min("id").alias("gl_transaction_id"))
-    shifts = as_rows(
-        {"cents_off": cents, "days_late": days}
-        for cents in range(-max_cents_off, max_cents_off + 1)
-        for days in range(max_days_late + 1)
-    )
-    off = (F.col("cents_off") * CENT).cast("decimal(18,2)")
-    rank = F.struct(F.abs(off).alias("amount_gap"), "days_late", F.isnull("gl_transaction_id"), "gl_transaction_id")
+    shifts = F.lit([cents * CENT for cents in range(-max_cents_off, max_cents_off + 1)]).cast(f"array<{MONEY}>")
     offers = (
-        postings.select("*", shifts)
-        .groupBy("currency", (F.col("magnitude") + off).alias("magnitude"), F.date_sub("day", "days_late").alias("day"))
-        .agg(F.sum("postings").alias("candidates"), F.min(rank).alias("best"))
+        postings.agg(F.count("*").alias("postings"), F.min("id").alias("id"))
+        .withColumn("shift", F.explode(shifts))
+        .withColumn("magnitude", F.col("magnitude") + F.col("shift"))
+        .selectExpr(*spot, "postings", "struct(abs(shift) AS gap, day, id IS NULL AS unnamed, id) AS offer")
+    )
+    following = Window.partitionBy("currency", "magnitude").orderBy(F.unix_date("day")).rangeBetween(0, max_days_late)
+    answers = (
+        stack([offers, lines.select(*spot).distinct()])
+        .withColumns({"candidates": F.sum("postings").over(following), "best": F.min("offer").over(following)})
+        .where("offer IS NULL AND candidates > 0")
+    )
+    return lookup(lines, answers, spot, "inner").selectExpr(
+        *shown,
+        "candidates",
+        "best.id AS gl_transaction_id",
+        "CAST(best.gap AS decimal(20,2)) AS amount_gap",
+        "datediff(best.day, day) AS days_late",
     )
-
-    def at_spot(lines: DataFrame) -> DataFrame:
-        return lines.withColumns({"magnitude": F.abs("amount"), "day": F.col("transaction_date")})
-
-    found = lookup(at_spot(open_books.statement), materialize(offers), spot, "inner", keys_like=at_spot(books.statement))
-    return found.select(*books.statement.columns, "candidates", "best.gl_transaction_id", "best.amount_gap", "best.days_late")
 
 
 def linked_references(books: Books) -> DataFrame:

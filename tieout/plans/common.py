@@ -30,7 +30,11 @@ BASIC_RULES = {
         Rule("not_null", "amount"),
         Rule("range", "amount", min_value=-10_000, max_value=50_000),
     ),
-    LEDGER: (Rule("not_null", "gl_transaction_id"), Rule("not_null", "debit_amount"), Rule("not_null", "credit_amount")),
+    LEDGER: (
+        Rule("not_null", "gl_transaction_id"),
+        Rule("not_null", "debit_amount"),
+        Rule("not_null", "credit_amount"),
+    ),
     CASH_STATEMENT: (
         Rule("not_null", "transaction_id"),
         Rule("not_null", "amount"),
@@ -58,7 +62,9 @@ def load_tracked(run: AuditedRun, data_dir: str, *names: str) -> list[Tracked]:
     return [run.load(table_path(data_dir, name), dataset=name) for name in names]
 
 
-def per_dataset(tables: Mapping[str, DataFrame], operator: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+def per_dataset(
+    tables: Mapping[str, DataFrame], operator: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """An operator's results for several tables, stacked, with each table's name in ``dataset``."""
     return stack(operator(rows).select(F.lit(name).alias("dataset"), "*") for name, rows in tables.items())
 

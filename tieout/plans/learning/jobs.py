@@ -69,7 +69,7 @@ def learned_missing_risk(spark: SparkSession, data_dir: str, *, cutoff: datetime
     """Predict on arrival which statement lines will find no posting, so that they can be chased first."""
     books, is_past = read_books(spark, data_dir), F.col("received_at") < cutoff
     past, recent = (
-        mark_unpaired(books.statement.where(period), books.ledger, [KEY], "is_missing") for period in (is_past, ~is_past)
+        mark_unpaired(books.statement.where(part), books.ledger, [KEY], "is_missing") for part in (is_past, ~is_past)
     )
     scored = MissingRisk.train(past, "is_missing").score(recent, "risk_score")
     return scored.select("transaction_id", KEY, "is_missing", "risk_score")

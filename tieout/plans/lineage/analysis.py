@@ -59,7 +59,8 @@ def lineage_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the audit log without loss as JSON lines, in ``lineage``, and return what reads back."""
-    return lineage.export_events(read_table(spark, data_dir, LINEAGE_LOG), f"{output_folder(spark, output_dir)}/lineage")
+    log = read_table(spark, data_dir, LINEAGE_LOG)
+    return lineage.export_events(log, f"{output_folder(spark, output_dir)}/lineage")
 
 
 def audit_log_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,7 +36,8 @@ def lineage_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
     for table in load_tracked(run, data_dir, STATEMENT, LEDGER):
         run.create_rules(BASIC_RULES[table.dataset], table.dataset)
         run.validate(table, BASIC_RULES[table.dataset])
-    figures = [figure(f"validation_results.{name}", "bigint") for name in ("total_rows", "passed_rules", "failed_rules")]
+    names = ("total_rows", "passed_rules", "failed_rules")
+    figures = [figure(f"validation_results.{name}", "bigint") for name in names]
     return _logged(run, VALIDATION, output_dir).select("dataset", *figures)
 
 

@@ -58,9 +58,7 @@ def mistyped_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_date_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest for each open statement line the best open posting within a cent and three days."""
-    found = suggestions.nearest_postings(read_books(spark, data_dir))
-    gap = F.col("amount_gap").cast("decimal(20,2)")
-    return found.select("transaction_id", KEY, "transaction_date", "amount", "candidates", "gl_transaction_id", gap, "days_late")
+    return suggestions.nearest_postings(read_books(spark, data_dir))
 
 
 def linked_reference_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot placeholder ids and overused references: values in about a quarter of a percent of the rows or more."""
     tables = read_tables(spark, data_dir, *ID_COLUMNS)
-    return per_dataset({name: sketches.estimate_heavy_keys(tables[name], [ids, KEY]) for name, ids in ID_COLUMNS.items()})
+    heavy = {name: sketches.estimate_heavy_keys(rows, [ID_COLUMNS[name], KEY]) for name, rows in tables.items()}
+    return per_dataset(heavy)
 
 
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

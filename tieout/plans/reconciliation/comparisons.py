@@ -73,7 +73,7 @@ def recon_mapped_columns(spark: SparkSession, data_dir: str, output_dir: str | N
     for place, mapping in enumerate(mappings):
         checks[f"mapping_{place}"] = pairing.bind([mapping.comparison])
         checks[sets[mapping.mapping_set]] += checks[f"mapping_{place}"]
-    counts = pairing.count_flagged(checks, with_unpaired=True).first().asDict()
+    counts = pairing.count_flagged(checks, how="full").first().asDict()
 
     for name, check in sets.items():
         run.log_reconciliation(statement, ledger, {**counts, "discrepancies": counts[check]}, mapping_set=name)

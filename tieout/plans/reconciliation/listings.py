@@ -61,7 +61,8 @@ def recon_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recon_opposite_sign(spark: SparkSession, data_dir: str) -> DataFrame:
     """For systems with opposite sign conventions: the pairs whose amounts don't cancel or whose text differs."""
-    comparisons = [Comparison("amount", "net_amount", "opposite", CENT), Comparison("currency"), Comparison("description")]
+    cancelling = Comparison("amount", "net_amount", "opposite", CENT)
+    comparisons = [cancelling, Comparison("currency"), Comparison("description")]
     flags = [f"array_contains(failed_comparisons, '{c.left}') AS {c.left}_differs" for c in comparisons]
     pairs = read_books(spark, data_dir).reconcile(comparisons).discrepancies()
     return pairs.selectExpr(*PAIR_IDS, *PAIR_AMOUNTS, "bank_amount + gl_net_amount AS residual", *flags)
@@ -77,7 +78,8 @@ def recon_common_columns(spark: SparkSession, data_dir: str, output_dir: str | N
     pairing = Reconciliation.on_common_columns(statement.rows, book.rows, CASH_KEY)
     classified, counts = pairing.observed()
     exceptions = export_results(pairing.exceptions(classified), f"{folder}/exceptions")
-    run.log_reconciliation(statement, book, counts.get, compared=[comparison.name for comparison in pairing.comparisons])
+    compared = [comparison.name for comparison in pairing.comparisons]
+    run.log_reconciliation(statement, book, counts.get, compared=compared)
     run.save(f"{folder}/audit")
     return exceptions.selectExpr(
         "status",

@@ -10,7 +10,6 @@ from tieout.functions.dates import in_utc_month
 from tieout.operators import breakdowns
 from tieout.operators.books import Books
 from tieout.operators.incremental import ReconciliationState, arrival_months
-from tieout.operators.preparation import apply_corrections
 from tieout.operators.reconciliation import Reconciliation, with_gate
 from tieout.plans.common import CASH_KEY, ENTRIES, output_folder, read_books, read_cash_tables
 from tieout.sources.tables import read_table
@@ -73,9 +72,7 @@ def posting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recon_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile before and after the manual entries, and count the exceptions that they cleared or caused."""
-    books = read_books(spark, data_dir)
-    corrected = apply_corrections(books.ledger, read_table(spark, data_dir, ENTRIES))
-    return breakdowns.status_changes(books.statement, books.ledger, corrected)
+    return breakdowns.status_changes(read_books(spark, data_dir), read_table(spark, data_dir, ENTRIES))
 
 
 def incremental_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -138,7 +138,8 @@ def audited_ledger_preparation(spark: SparkSession, data_dir: str, output_dir: s
 
 def _clean(run: AuditedRun, delivered: Tracked, quarantine: str) -> tuple[Tracked, Tracked]:
     """The rows without redeliveries, and the valid ones among them. The others go to the quarantine."""
-    once = run.transform(delivered, "drop_repeats", materialize(drop_redeliveries(delivered.rows)), ignoring="received_at")
+    distinct = materialize(drop_redeliveries(delivered.rows))
+    once = run.transform(delivered, "drop_repeats", distinct, ignoring="received_at")
     run.validate(once, BASIC_RULES[once.dataset])
     rules = RowRules(once.rows, BASIC_RULES[once.dataset])
     accepted, rejected = rules.split(once.rows)

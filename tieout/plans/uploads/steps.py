@@ -29,7 +29,7 @@ def take_in(uploads: DataFrame, folder: str) -> DataFrame:
 
 
 def load_csv_files(uploads: DataFrame, dataset: str, folder: str) -> DataFrame:
-    """A dataset's CSV files as the typed table ``records``. Malformed records also go to ``quarantine``, as raw cells."""
+    """A dataset's CSV files as the typed table ``records``. The raw cells of malformed ones go to ``quarantine``."""
     files = uploads.where((F.col("dataset") == dataset) & (upload_format() == "csv"))
     decoded, schema = decode_uploads(files).staged(), FILE_SCHEMAS[dataset]
     raw = ["upload_id", "file_name", "record_no", "header", "cells"]
@@ -48,9 +48,11 @@ def load_workbooks(uploads: DataFrame, dataset: str, folder: str) -> DataFrame:
 def fall_back_to_text(uploads: DataFrame, folder: str) -> DataFrame:
     """The cells that don't fit their column's type. All records of their files are written to ``text_records``."""
     decoded = decode_uploads(uploads.where(upload_format().isNotNull())).staged()
-    known_columns = StructType(list({field.name: field for schema in FILE_SCHEMAS.values() for field in schema}.values()))
+    fields = {field.name: field for schema in FILE_SCHEMAS.values() for field in schema}
+    known_columns = StructType(list(fields.values()))
     unfit = export_results(decoded.unfit_cells(known_columns), f"{folder}/unfit_cells")
-    records = lookup(decoded.text_records(known_columns.names), unfit.select("upload_id").distinct(), ["upload_id"], "left_semi")
+    fallback_files = unfit.select("upload_id").distinct()
+    records = lookup(decoded.text_records(known_columns.names), fallback_files, ["upload_id"], "left_semi")
     export_results(records, f"{folder}/text_records")
     return unfit
 
@@ -64,8 +66,9 @@ def reconcile_batches(uploads: DataFrame, folder: str) -> DataFrame:
     files = decoded.files()
     export_results(set_aside(files), f"{folder}/set_aside")
 
+    origin = ["batch_id", "upload_id", "record_no"]
     statement, ledger = (
-        materialize(decoded.where(F.col("dataset") == name).records(FILE_SCHEMAS[name], ["batch_id", "upload_id", "record_no"]))
+        materialize(decoded.where(F.col("dataset") == name).records(FILE_SCHEMAS[name], origin))
         for name in (STATEMENT, LEDGER)
     )
     pairing = Reconciliation(statement, with_net_amount(ledger), ["batch_id", KEY], STANDARD_COMPARISONS)

@@ -24,10 +24,27 @@ TEXT, NUMBER, DATE, BOOLEAN = "t", "n", "d", "b"
 DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
 FILE_FIELDS = [("problem", pa.string()), ("header", pa.list_(pa.string())), ("record_count", pa.int64())]
-ROW_FIELDS = [("record_no", pa.int32()), ("sheet_row", pa.int32()), ("cells", pa.list_(pa.string())), ("kinds", pa.string())]
+ROW_FIELDS = [
+    ("record_no", pa.int32()),
+    ("sheet_row", pa.int32()),
+    ("cells", pa.list_(pa.string())),
+    ("kinds", pa.string()),
+]
 
 _BATCH_ROWS = 10_000
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, csv.Error, LookupError, ValueError, RuntimeError, EOFError)
+
+# All that damaged bytes can make the zip, XML and CSV readers raise. They read from memory, so it is never the machine.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    csv.Error,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 SheetRow = tuple[int | None, list[str | None], str]
 
@@ -118,7 +135,9 @@ def _column_number(cell_name: str) -> int:
 
 def _text(item: ElementTree.Element) -> str:
     """The text of a string item, which is plain or made of formatted runs. Phonetic hints aren't part of it."""
-    return "".join((part.text or "") if part.tag.endswith("}t") else _text(part) for part in item if part.tag[-2:] in ("}t", "}r"))
+    if item.tag.endswith("}t"):
+        return item.text or ""
+    return "".join(_text(part) for part in item if part.tag.endswith(("}t", "}r")))
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.frames import literal_frame, stack
 from tieout.functions.dates import utc_day
 from tieout.operators.books import KEY, Books
-from tieout.operators.reconciliation import MATCHED, MISSING_IN_SOURCE1, MISSING_IN_SOURCE2, pairing_status
+from tieout.operators.reconciliation import MISSING_IN_SOURCE1, MISSING_IN_SOURCE2, pairing_status
 from tieout.operators.skew import add_salt, attach_bounded, find_hot_keys, hot_key_rows, lookup, max_slices, salt_layout
 from tieout.sources.staging import materialize
 from tieout.sources.stored import StoredTable
@@ -76,7 +76,7 @@ class LiveReconciliation:
         self.heartbeat(_END_OF_TIME)
 
     def replay(self, books: Books) -> None:
-        """Run stored tables through the join in order of arrival, as many days at a time as make one batch, and close."""
+        """Run stored tables through the join in order of arrival, a batch's worth of days at a time, and close it."""
         sides = [
             books.statement.select(KEY, "transaction_id", "received_at"),
             books.ledger.select(KEY, "gl_transaction_id", "received_at"),

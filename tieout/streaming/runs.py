@@ -28,7 +28,8 @@ class RunMonitor:
         self._runs = StoredTable(spark, f"{folder}/runs", _STATUS)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        facts = parsed(events).select("event_id", "run_id", "seq", "event_type", "event_ts", is_failed_validation().alias("failed"))
+        failed = is_failed_validation().alias("failed")
+        facts = parsed(events).select("event_id", "run_id", "seq", "event_type", "event_ts", failed)
         last = F.min(F.struct(F.bitwise_not("seq").alias("reversed_seq"), "event_id", "event_type"))
         runs = facts.dropDuplicates(["event_id"]).groupBy("run_id").agg(
             F.count("*").alias("events"),

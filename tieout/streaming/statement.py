@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tieout.frames import with_row_id
 from tieout.functions.dates import utc_day
 from tieout.operators.books import KEY, Books
-from tieout.operators.reconciliation import EXPECTED_MATCH_RATE, mark_unpaired
+from tieout.operators.reconciliation import EXPECTED_MATCH_RATE, mark_unpaired, verdict
 from tieout.operators.validation import RowRules
 from tieout.sources.schemas import STATEMENT_FILE
 from tieout.sources.stored import StoredTable
@@ -91,10 +92,11 @@ class LedgerLookup:
         return start_stream(lines, self.folder, self._write, every=every)
 
     def _write(self, lines: DataFrame, batch_id: int) -> None:
-        # The number only keeps copies apart. It comes straight from the batch's files, so a retry repeats it.
-        numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
-        verdicts = Books(numbered, self.ledger).reconcile().verdicts([*self._SHOWN, "line_no"])
-        self.verdicts.append(batch_id, verdicts.drop("line_no").withColumnRenamed("partners", "ledger_rows"))
+        pairing = Books(with_row_id(lines, "line_no"), self.ledger).reconcile()
+        counts = pairing.count_flagged({"discrepant_pairs": pairing.comparisons}, ["line_no", *self._SHOWN], "left")
+        status = verdict("matched_records", "discrepant_pairs").alias("status")
+        ledger_rows = F.col("matched_records").alias("ledger_rows")
+        self.verdicts.append(batch_id, counts.select(*self._SHOWN, ledger_rows, "discrepant_pairs", status))
 
 
 class MatchRateWatch:
@@ -123,5 +125,6 @@ class MatchRateWatch:
         days = days.agg(F.count("*").alias("bank_rows"), F.count_if(~F.col("is_open")).alias("matched_rows"))
         # Days are spread over their windows only after counting, so no line is repeated.
         starts = F.explode(F.sequence(F.date_sub("day", self.window_days - 1), "day"))
-        counts = days.withColumn("window_start", starts).groupBy(*self._KEYS)
-        self._counts.add_up(batch_id, counts.agg(*[F.sum(n).alias(n) for n in ("bank_rows", "matched_rows")]), self._KEYS)
+        windows = days.withColumn("window_start", starts).groupBy(*self._KEYS)
+        counts = windows.agg(*[F.sum(name).alias(name) for name in ("bank_rows", "matched_rows")])
+        self._counts.add_up(batch_id, counts, self._KEYS)

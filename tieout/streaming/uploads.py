@@ -38,7 +38,8 @@ class LiveIntake:
         self.audit = audit_table(spark, f"{folder}/audit")
 
     def start(self, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
-        content = F.struct("batch_id", "dataset", upload_format().alias("format"), F.sha2("file_bytes", 256).alias("bytes"))
+        digest = F.sha2("file_bytes", 256).alias("digest")
+        content = F.struct("batch_id", "dataset", upload_format().alias("format"), digest)
         identified = uploads.withColumn("content_id", F.sha2(F.to_json(content), 256))
         return start_stream(identified, self.folder, self._write, every=every)
 
@@ -58,7 +59,8 @@ class LiveIntake:
         # The register is written first and decides for the other outputs, also when the batch is delivered again.
         self.register.append(batch_id, self._classify(decoded.files()))
         files = self.register.read_load(batch_id)
-        fresh = lookup(decoded.rows, files.where(F.col("status") == LOADED).select("upload_id"), ["upload_id"], "left_semi")
+        loaded = files.where(F.col("status") == LOADED).select("upload_id")
+        fresh = lookup(decoded.rows, loaded, ["upload_id"], "left_semi")
         for dataset, table in self.records.items():
             of_dataset = DecodedUploads(fresh).where(F.col("dataset") == dataset)
             table.append(batch_id, of_dataset.records(FILE_SCHEMAS[dataset], ["upload_id", "batch_id", "record_no"]))
@@ -69,6 +71,7 @@ class LiveIntake:
         register = self.register.read()
         is_readable = F.col("status") == LOADED
         firsts = files.where(is_readable).groupBy("content_id").agg(F.min("upload_id").alias("upload_id"))
-        new = firsts.join(register.where(is_readable), "content_id", "left_anti").select("upload_id", F.lit(True).alias("is_new"))
+        unseen = firsts.join(register.where(is_readable), "content_id", "left_anti")
+        new = unseen.select("upload_id", F.lit(True).alias("is_new"))
         status = F.when(is_readable & F.isnull("is_new"), RESENT).otherwise(F.col("status"))
         return files.join(new, "upload_id", "left").withColumn("status", status).select(*register.columns)
