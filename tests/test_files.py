@@ -50,6 +50,20 @@ def test_unknown_formats_are_refused(spark, tmp_path):
         load_data(spark, tmp_path, "xml")
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "statement.csv").write_text("kept")
+    for path in (tmp_path, tmp_path / "statement.csv"):
+        with pytest.raises(FileExistsError):
+            export_results(spark.range(1), path)
+    assert (tmp_path / "statement.csv").read_text() == "kept"
+
+
+def test_a_partitioned_export_reads_back_in_column_order(spark, tmp_path):
+    rows = literal_frame(spark, [("007", 1), ("010", 2)], "code string, n int")
+    for _ in range(2):
+        assert_same_rows(export_results(rows, tmp_path, "csv", partition_by=["code"]), rows)
+
+
 def test_an_empty_log_exports_nothing(spark, empty_data, tmp_path):
     assert export_events(read_table(spark, empty_data, "lineage_log"), f"{tmp_path}/log").isEmpty()
     assert not (tmp_path / "log").exists()

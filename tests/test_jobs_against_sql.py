@@ -18,7 +18,7 @@ DELICATE = """
     multi_pass_matching open_item_aging posting_lag preview_rows profile_sample_values recon_after_corrections
     recon_by_account recon_classify recon_common_columns recon_composite_key recon_daily_summary recon_discrepancies
     recon_float_amounts recon_normalized_keys recon_null_safe recon_one_to_one recon_summary stream_ledger_lookup
-    stream_match_rate_alerts
+    stream_match_rate_alerts stream_run_monitor statement_id_gaps discrepancy_causes
 """.split()
 
 # Jobs that must give rows, or at least finish, without any input.

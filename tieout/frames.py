@@ -40,6 +40,10 @@ def pin(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 
+def unless_empty(rows: DataFrame) -> DataFrame | None:
+    return None if rows.isEmpty() else rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, the figure by which Spark itself decides on a broadcast. It runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

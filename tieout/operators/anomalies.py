@@ -24,28 +24,31 @@ def score_anomalies(statement: DataFrame) -> DataFrame:
     The model is a table of counts. For each trait of a line (amount, channel, currency, weekday and delay of arrival)
     it asks how often the payee's *other* lines have the same value, leaning on all payees where this one has few.
     The score adds up the surprise at each trait, in bits and rounded to three places. Equal scores share a rank.
+    A missing value adds nothing: finding those is the work of the validation rules.
     """
+    traits = _traits()
     slots = {
-        f"_{name}": place * SLOTS_PER_TRAIT + F.pmod(F.hash(*values), F.lit(SLOTS_PER_TRAIT))
-        for place, (name, values) in enumerate(_traits().items())
+        f"_{name}": place * SLOTS_PER_TRAIT + F.pmod(F.hash(value), F.lit(SLOTS_PER_TRAIT))
+        for place, (name, value) in enumerate(traits.items())
     }
     lines = statement.withColumns({"_payee": F.coalesce(payee("description"), F.lit("")), **slots})
     profiled = lookup(lines, _profiles(lines, list(slots)), ["_payee"])
-    bits = {name[1:]: F.col("_bits")[F.col(name)] for name in slots}
+    bits = {name: F.when(value.isNull(), 0.0).otherwise(F.expr(f"_bits[_{name}]")) for name, value in traits.items()}
     reasons = [F.struct(value.alias("bits"), F.lit(name).alias("trait")) for name, value in bits.items()]
     score, reason = F.round(sum(bits.values()), 3), F.greatest(*reasons)["trait"]
     scored = materialize(profiled.select(*statement.columns, score.alias("anomaly_score"), reason.alias("main_reason")))
     return scored.join(F.broadcast(_ranks(scored)), "anomaly_score").select(*scored.columns, "anomaly_rank")
 
 
-def _traits() -> dict[str, list[Column]]:
+def _traits() -> dict[str, Column]:
     delay = F.datediff(utc_day("received_at"), "transaction_date")
+    direction = F.when(F.upper("transaction_type") == "DEBIT", -1).otherwise(1)
     return {
-        "amount": [F.upper("transaction_type"), size_class(F.col("amount"))],
-        "channel": [F.col("channel")],
-        "currency": [F.col("currency")],
-        "weekday": [F.dayofweek("transaction_date")],
-        "delay": [delay < 0, size_class(delay)],
+        "amount": direction * size_class(F.col("amount")),
+        "channel": F.col("channel"),
+        "currency": F.col("currency"),
+        "weekday": F.dayofweek("transaction_date"),
+        "delay": F.signum(delay) * size_class(delay),
     }
 
 

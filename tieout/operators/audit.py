@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from tieout.frames import literal_frame, pin, stack
 from tieout.operators.incremental import audit_table
 from tieout.operators.reconciliation import SUMMARY_COUNTS, Comparisons, Reconciliation, with_match_rate
 from tieout.operators.rules import Rule
-from tieout.operators.validation import Rules, validate
+from tieout.operators.validation import Rules, validate_all
 from tieout.sources.files import detect_format, load_data
 from tieout.sources.schemas import AUDIT_EVENT
 from tieout.sources.staging import materialize
@@ -115,23 +115,15 @@ class AuditedRun:
 
     def validate(self, data: Tracked, rules: Rules) -> DataFrame:
         """Run ``validate`` now, log it as a VALIDATION and return its results."""
-        rules = [Rule.of(rule) for rule in rules]
-        results = pin(validate(data.rows, rules, data.dataset))
-        rows = sorted(results.collect(), key=lambda row: row.rule_id)
-        if rows:
-            self.set_count(data, rows[0].total_rows)
-        outcome = {
-            "total_rows": self.count(data),
-            "passed_rules": sum(row.passed for row in rows),
-            "failed_rules": sum(not row.passed for row in rows),
-            "rule_results": [
-                {"column": row.target_column}
-                | {name: row[name] for name in ("rule_name", "rule_type", "passed", "violations", "error")}
-                for row in rows
-            ],
-        }
-        payload = {"validation_rules": [rule.as_dict() for rule in rules], "validation_results": outcome}
-        self._log(VALIDATION, [data], data.dataset, payload, outcome["total_rows"])
+        return self.validate_all([data], {data.dataset: rules})
+
+    def validate_all(self, tables: Sequence[Tracked], rules: Mapping[str, Rules]) -> DataFrame:
+        """Validate several tables at once, each by the rules listed under its dataset, and log a VALIDATION of each."""
+        rules = {data.dataset: [Rule.of(rule) for rule in rules.get(data.dataset, ())] for data in tables}
+        results = pin(validate_all({data.dataset: data.rows for data in tables}, rules))
+        outcomes = sorted(results.collect(), key=lambda row: row.rule_id)
+        for data in tables:
+            self._log_validation(data, rules[data.dataset], [row for row in outcomes if row.dataset == data.dataset])
         return results
 
     def reconcile(
@@ -183,6 +175,19 @@ class AuditedRun:
         table.append(self.run_id, self.events().coalesce(1))
         return table.read_load(self.run_id)
 
+    def _log_validation(self, data: Tracked, rules: Sequence[Rule], outcomes: Sequence[Row]) -> None:
+        if outcomes:
+            self.set_count(data, outcomes[0].total_rows)
+        logged = ("rule_name", "rule_type", "passed", "violations", "error")
+        results = {
+            "total_rows": self.count(data),
+            "passed_rules": sum(row.passed for row in outcomes),
+            "failed_rules": sum(not row.passed for row in outcomes),
+            "rule_results": [{name: row[name] for name in logged} | {"column": row.target_column} for row in outcomes],
+        }
+        payload = {"validation_rules": [rule.as_dict() for rule in rules], "validation_results": results}
+        self._log(VALIDATION, [data], data.dataset, payload, results["total_rows"])
+
     def _log(
         self,
         event_type: str,

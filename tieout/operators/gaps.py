@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tieout.functions.columns import as_rows
 from tieout.operators.books import KEY, Books
 from tieout.operators.ordering import OrderedGroups, exact_quantiles
-from tieout.operators.pair_counts import crowded_keys
+from tieout.operators.pair_counts import hot_and_crowded_keys
 from tieout.operators.reconciliation import Reconciliation
-from tieout.operators.skew import attach_bounded, find_hot_keys, lookup, salted_join
+from tieout.operators.skew import attach_bounded, lookup, salted_join
 from tieout.sources.staging import materialize
 
 # The quantile sketch places an estimate within 1 / SKETCH_ACCURACY of the gaps from its true position.
@@ -34,8 +34,7 @@ def gap_quantiles(books: Books, percent_levels: Sequence[int]) -> DataFrame:
     lines, postings = (side.dropna(subset=[KEY, "magnitude"]) for side in books.items())
     lines = lines.select(KEY, "currency", F.col("magnitude").alias("charged"))
     postings = postings.select(KEY, F.col("magnitude").alias("booked"))
-    hot = find_hot_keys([KEY], lines, postings)
-    crowded = None if hot is None else crowded_keys(lines, postings, [KEY], hot)
+    hot, crowded = hot_and_crowded_keys(lines, postings, [KEY])
     groups = _sketched_quantiles(_gaps(lines, postings, hot), percent_levels) if crowded is None else None
     if groups is None:
         groups = _weighted_quantiles(lines, postings, hot, crowded, percent_levels)

@@ -139,7 +139,8 @@ class MatchScorer(_YesNoModel):
 class AccountCoder(_Model):
     """Which ledger account a posting belongs to, judged by its description, amounts and currency.
 
-    Naive Bayes trains in a single aggregation however many accounts there are.
+    Naive Bayes trains in a single aggregation however many accounts there are. Its confidence runs high, so use it
+    to rank postings rather than as a probability.
     """
 
     @staticmethod

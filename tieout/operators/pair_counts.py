@@ -13,10 +13,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.frames import pin, stack
-from tieout.functions.columns import any_of, holds, quoted
+from tieout.frames import stack, unless_empty
+from tieout.functions.columns import all_present, any_of, holds, quoted
 from tieout.operators.comparisons import BoundComparison
-from tieout.operators.skew import MAX_HOT_KEYS, attach_bounded, balanced_join, count_sides, find_hot_keys, salted_join
+from tieout.operators.skew import (
+    MAX_HOT_KEYS,
+    attach_bounded,
+    balanced_join,
+    find_hot_keys,
+    recount_hot_keys,
+    salted_join,
+)
 
 Checks = Mapping[str, Sequence[BoundComparison]]
 
@@ -41,8 +48,7 @@ def tally_pairs(
     comparisons flags. ``carry`` lists the keys or columns of ``left`` by which the caller wants to group, and
     ``carry_right`` the columns of ``right`` by which it wants to group the rows that are only there.
     """
-    hot = find_hot_keys(keys, left, right)
-    crowded = None if hot is None else crowded_keys(left, right, keys, hot)
+    hot, crowded = hot_and_crowded_keys(left, right, keys)
     left, right, checks = _narrowed(left, [*keys, *carry], right, [*keys, *carry_right], checks)
     carried = list(dict.fromkeys([*carry, *carry_right]))
     if crowded is None:
@@ -55,12 +61,14 @@ def tally_pairs(
     return tally.fillna(0, ["pairs", "left_only", "right_only", *map(quoted, checks)])
 
 
-def crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame | None:
-    """The hot keys that are frequent on both sides, with exact ``_left_rows`` and ``_right_rows``; None if none are."""
-    suspects = F.broadcast(hot.select(*map(quoted, keys)))
-    counts = count_sides(keys, *[side.join(suspects, list(keys), "left_semi") for side in (left, right)])
-    crowded = pin(counts.where(F.least("_left_rows", "_right_rows") > CROWDED_ROWS))
-    return None if crowded.isEmpty() else crowded
+def hot_and_crowded_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The join's hot keys and the crowded ones among them, with exact counts; None for a kind that doesn't occur."""
+    suspects = find_hot_keys(keys, left, right)
+    hot = None if suspects is None else recount_hot_keys(suspects, keys, left, right)
+    is_crowded = all_present(keys) & (F.least("_left_rows", "_right_rows") > CROWDED_ROWS)
+    return hot, None if hot is None else unless_empty(hot.where(is_crowded))
 
 
 def _narrowed(

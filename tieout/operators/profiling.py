@@ -11,8 +11,9 @@ from pyspark.sql.types import StructField, TimestampType
 from tieout.frames import stack
 from tieout.functions.columns import all_present, as_rows, ascending, column, quoted, ratio, total
 from tieout.functions.dates import utc_text
-from tieout.operators.ordering import first_rows
+from tieout.operators.ordering import OrderedGroups, first_rows
 from tieout.operators.skew import count_sides
+from tieout.sources.staging import materialize
 
 
 def table_shape(rows: DataFrame) -> DataFrame:
@@ -60,6 +61,21 @@ def repeated_ids(rows: DataFrame, id_column: str, arrival: str = "received_at")
     return per_id.where(F.col("occurrences") > 1)
 
 
+def numbering_gaps(rows: DataFrame, id_column: str, prefix: str) -> DataFrame:
+    """The runs of numbers that are skipped between ids made of a prefix and digits. Other ids are ignored."""
+    digits = F.substr(column(id_column), F.lit(len(prefix) + 1))
+    numbered = rows.where(column(id_column).startswith(prefix) & digits.rlike(r"\A[0-9]{1,18}\z"))
+    numbers = numbered.select(digits.cast("long").alias("number"))
+    # Only numbers that lack a neighbour can border a gap, so only these few are sorted.
+    sides = numbers.distinct().selectExpr("number", "explode(array(number - 1, number)) AS boundary")
+    ends = sides.groupBy("boundary").agg(F.min("number").alias("number"), F.count("*").alias("numbers"))
+    ends = materialize(ends.where("numbers = 1").selectExpr("boundary", "boundary < number AS starts_run"))
+    ordered = OrderedGroups(ends, [], ["boundary"]).previous("previous", ["boundary"]).rows
+    return ordered.where("starts_run AND previous IS NOT NULL").selectExpr(
+        "previous.boundary + 1 AS first_missing", "boundary AS last_missing", "boundary - previous.boundary AS missing"
+    )
+
+
 def multiplying_keys(source1: DataFrame, source2: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are on both sides and repeat on at least one, with the pairs that they add to the match rate."""
     counts = count_sides(keys, source1, source2).where(all_present(keys))

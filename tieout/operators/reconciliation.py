@@ -113,7 +113,8 @@ class Reconciliation:
     def observed(self) -> tuple[DataFrame, Observation]:
         """``classified()``, and an observation that holds its counts once an action on it has finished.
 
-        A job that writes rows and also reports the summary gets both from one join this way.
+        A job that writes rows and also reports the summary gets both from one join this way. The action must not
+        shuffle the rows again, since Spark would count a stage that it has to repeat twice.
         """
         observation, status = Observation(), F.col("status")
         counts = {

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
-from tieout.frames import is_small, stack
+from tieout.frames import is_small, pin, stack, unless_empty
 from tieout.functions.columns import all_of, all_present, column, holds, quoted
 
 HOT_KEY_SETTING = "spark.tieout.hotKeyRows"
@@ -58,8 +58,13 @@ def find_hot_keys(keys: Sequence[str], *sides: DataFrame) -> DataFrame | None:
     sighted = count_sides(keys, *glimpses)
     estimates = sighted.withColumns({name: F.col(name) / share for name in ("_left_rows", "_right_rows")})
     hot = estimates.where(_joined_rows() >= threshold).orderBy(_joined_rows().desc()).limit(MAX_HOT_KEYS)
-    found = hot.toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
+    return unless_empty(pin(hot))
+
+
+def recount_hot_keys(hot: DataFrame, keys: Sequence[str], *sides: DataFrame) -> DataFrame | None:
+    """The hot keys with exact counts, less those that prove harmless. It takes another scan of the key columns."""
+    counts = count_sides(keys, *[attach_bounded(side, hot, keys, "left_semi") for side in sides])
+    return unless_empty(pin(counts.where(_joined_rows() >= hot_key_rows(hot.sparkSession))))
 
 
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -101,6 +106,12 @@ def lookup(
     return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
+def only_keys_of(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Before an outer join, drop the rows whose keys ``few`` lacks, if it is so small that this needs no shuffle."""
+    wanted = few.select(*map(quoted, keys))
+    return rows.join(F.broadcast(wanted.distinct()), list(keys), "left_semi") if is_small(wanted) else rows
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None) -> DataFrame:
     """Join with each of the given hot keys split on its larger side and repeated on its smaller side."""
     if hot is None:

@@ -41,20 +41,22 @@ def validate(rows: DataFrame, rules: Rules, dataset: str = "dataset") -> DataFra
     The result is lazy, unless some condition could raise an error on the data. Then the counts are taken at once,
     so that such a rule can be singled out and reported as broken.
     """
-    bound = bind_rules(rows, rules)
-    if not any(rule.may_raise for rule in bound):
-        return _rule_results(rows, bound, dataset)
+    return validate_all({dataset: rows}, {dataset: rules})
+
+
+def validate_all(datasets: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> DataFrame:
+    """``validate`` for several named tables in one plan, each with the rules listed under its name."""
+    bound = {name: bind_rules(rows, rules.get(name, ())) for name, rows in datasets.items()}
+    results = stack(_rule_results(rows, bound[name], name) for name, rows in datasets.items())
+    if not any(rule.may_raise for rule_set in bound.values() for rule in rule_set):
+        return results
     try:
-        return pin(_rule_results(rows, bound, dataset))
+        return pin(results)
     except (PySparkException, Py4JJavaError) as error:
         if not _is_data_error(error):
             raise
-    return pin(_rule_results(rows, _single_out_raising(rows, bound), dataset))
-
-
-def validate_all(datasets: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> DataFrame:
-    """The results of ``validate`` for several named tables, each with the rules listed under its name."""
-    return stack(validate(rows, rules.get(name, ()), name) for name, rows in datasets.items())
+    bound = {name: _single_out_raising(rows, bound[name]) for name, rows in datasets.items()}
+    return pin(stack(_rule_results(rows, bound[name], name) for name, rows in datasets.items()))
 
 
 def scorecard(results: DataFrame, datasets: Mapping[str, DataFrame], overall: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from tieout.functions.dates import month_of, utc_day
 from tieout.operators import profiling, sketches
 from tieout.operators.books import KEY
 from tieout.operators.gaps import gap_quantiles
+from tieout.operators.preparation import STATEMENT_ID_PREFIX
 from tieout.operators.sampling import Damage, exact_sample, perturb
 from tieout.plans.common import CASH_BOOK, CASH_STATEMENT, ENTRIES, named_by_side, per_dataset, read_books, read_tables
 from tieout.sources.schemas import LEDGER, STATEMENT
@@ -50,6 +51,11 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_dataset({name: profiling.repeated_ids(rows, ID_COLUMNS[name]) for name, rows in tables.items()})
 
 
+def statement_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of numbers that the statement's ids skip, which point to lines that were lost or lost their id."""
+    return profiling.numbering_gaps(read_table(spark, data_dir, STATEMENT), "transaction_id", STATEMENT_ID_PREFIX)
+
+
 def key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated references that multiply pairs and inflate the match rate."""
     books = read_books(spark, data_dir)

@@ -10,6 +10,7 @@ from tieout.functions.columns import ascending
 from tieout.functions.money import CENT
 from tieout.operators.audit import AuditedRun
 from tieout.operators.books import KEY
+from tieout.operators.causes import explain_discrepancies
 from tieout.operators.comparisons import Comparison
 from tieout.operators.ordering import first_rows
 from tieout.operators.reconciliation import MISSING_IN_SOURCE1, MISSING_IN_SOURCE2, Reconciliation
@@ -59,6 +60,11 @@ def recon_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def discrepancy_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the likely cause of every failed comparison, such as a shifted decimal point or a cut-off text."""
+    return explain_discrepancies(read_books(spark, data_dir)).selectExpr(*PAIR_IDS, "comparison", "cause")
+
+
 def recon_opposite_sign(spark: SparkSession, data_dir: str) -> DataFrame:
     """For systems with opposite sign conventions: the pairs whose amounts don't cancel or whose text differs."""
     cancelling = Comparison("amount", "net_amount", "opposite", CENT)

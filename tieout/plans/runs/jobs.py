@@ -45,8 +45,9 @@ def reconcile_files(
         file_format = detect_format(spark, path)
         schemas = TABLE_SCHEMAS if file_format == "parquet" else FILE_SCHEMAS
         inputs.append(run.load(path, file_format, schemas[dataset], dataset))
-    for side, data in zip(("bank", "ledger"), inputs):
-        passed = [rule.passed for rule in run.validate(data, BASIC_RULES[data.dataset]).collect()]
+    outcomes = run.validate_all(inputs, BASIC_RULES).collect()
+    for side, dataset in (("bank", STATEMENT), ("ledger", LEDGER)):
+        passed = [rule.passed for rule in outcomes if rule.dataset == dataset]
         verdicts += [F.lit(passed.count(True)).alias(f"{side}_passed_rules")]
         verdicts += [F.lit(passed.count(False)).alias(f"{side}_failed_rules")]
 
@@ -77,8 +78,7 @@ def cash_audit_run(
     run = AuditedRun(spark)
     statement, book = load_tracked(run, data_dir, CASH_STATEMENT, CASH_BOOK)
     if not load_only:
-        for data in (statement, book):
-            run.validate(data, BASIC_RULES[data.dataset])
+        run.validate_all([statement, book], BASIC_RULES)
         run.reconcile(statement, book, CASH_KEY, ["amount", "entry_date"])
     return _saved_trail(run, output_folder(spark, output_dir)).select(
         "seq",

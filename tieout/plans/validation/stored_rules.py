@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.frames import pin, stack
+from tieout.frames import pin
 from tieout.functions.dates import utc_day
 from tieout.operators.audit import AuditedRun, utc_now
 from tieout.operators.rules import Rule, stored_rules
@@ -31,7 +31,7 @@ def validation_report_run(spark: SparkSession, data_dir: str, output_dir: str |
     tables = load_tracked(run, data_dir, *VALIDATED)
     for dataset in VALIDATED:
         run.create_rules(rules[dataset], dataset)
-    results = stack(run.validate(table, rules[table.dataset]) for table in tables).drop("error_code")
+    results = run.validate_all(tables, rules).drop("error_code")
     export_reports(results, {table.dataset: table.rows for table in tables}, folder)
     run.save(f"{folder}/audit")
     return results
@@ -52,7 +52,7 @@ def export_reports(results: DataFrame, tables: dict[str, DataFrame], folder: str
 def shared_rules_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply one shared rule list to statement and ledger, and report every rule on each with the table's totals."""
     run, rules = AuditedRun(spark), _rules(spark, data_dir, SHARED)[SHARED]
-    results = stack(run.validate(table, rules) for table in load_tracked(run, data_dir, STATEMENT, LEDGER))
+    results = run.validate_all(load_tracked(run, data_dir, STATEMENT, LEDGER), {STATEMENT: rules, LEDGER: rules})
     run.save(f"{output_folder(spark, output_dir)}/audit")
     return results.selectExpr(
         "dataset",

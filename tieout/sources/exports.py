@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from tieout.frames import as_schema
-from tieout.functions.columns import column
+from tieout.functions.columns import column, quoted
+from tieout.sources.filesystem import find, is_file
+from tieout.sources.staging import materialize
 
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -35,6 +38,9 @@ _OPTIONS = {
 
 EXPORT_FORMATS = tuple(_OPTIONS)
 
+# What Spark leaves in an output folder: parts, their checksums, markers and partition folders.
+_EXPORT_FILE = re.compile(r"\.?(part-|_)|[^=]+=")
+
 
 def export_results(
     rows: DataFrame,
@@ -50,8 +56,9 @@ def export_results(
     task writes them all, so it suits small results.
     """
     options = _options(file_format)
+    _refuse_foreign_files(rows.sparkSession, str(path))
     flat = rows.withColumns({field.name: F.to_json(column(field.name)) for field in _as_json(rows.schema, file_format)})
-    writer = (flat.repartition(1) if single_file else flat).write.format(file_format).options(**options)
+    writer = (materialize(flat).coalesce(1) if single_file else flat).write.format(file_format).options(**options)
     writer.mode("overwrite").partitionBy(*partition_by).save(str(path))
     return read_export(rows.sparkSession, path, file_format, rows.schema)
 
@@ -65,10 +72,17 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: Struct
     if file_format == "csv":
         # An empty field is null whatever the marker. With the default marker, "" would turn into null as well.
         reader = reader.option("nullValue", uuid.uuid4().hex)
-    rows = reader.load(str(path))
+    rows = reader.load(str(path)).selectExpr(*map(quoted, schema.names))
     return rows.withColumns({field.name: F.from_json(column(field.name), field.dataType) for field in nested})
 
 
+def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    """Replacing empties the folder, so a mistyped path must not name anything but an earlier export."""
+    foreign = [found for found in find(spark, path, "*") if not _EXPORT_FILE.match(found.rpartition("/")[2])]
+    if foreign or is_file(spark, path):
+        raise FileExistsError(f"Not exporting to {path}: {(foreign or [path])[0]} isn't part of an earlier export")
+
+
 def _as_json(schema: StructType, file_format: str) -> list[StructField]:
     """The lists, maps and structs that the format can hold only as JSON text."""
     nested_types = (ArrayType, MapType, StructType)

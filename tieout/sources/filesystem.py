@@ -10,6 +10,16 @@ from pyspark.sql import SparkSession
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, sorted; none if the folder doesn't exist."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or [])
+    file_system, path = _locate(spark, f"{literal_folder}/{pattern}")
+    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or [])
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and isn't a folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located) and file_system.getFileStatus(located).isFile()
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 
 MAX_SETTINGS_ROWS = 10_000
+BATCH_BYTES_PER_CORE = 1 << 30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,11 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """The table's files as a stream. ``options`` go to the file source, such as ``maxBytesPerTrigger``."""
-    schema = read_table(spark, data_dir, name).schema
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table's files as a stream. A backlog is worked off in batches whose size grows with the cluster."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches just that path.
-    return spark.readStream.schema(schema).options(**options).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def settings_rows(settings: DataFrame) -> list[Row]:

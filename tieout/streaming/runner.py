@@ -1,10 +1,11 @@
-"""Starting a stream whose batches are written by a function."""
+"""What the streaming jobs share: starting, resuming and telling new rows from repeated ones."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.sources.stored import StoredTable
@@ -30,6 +31,17 @@ def start_stream(
     return writer.foreachBatch(write_batch).start()
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """For update mode: each batch's distinct rows, with ``is_new`` true on those that no earlier batch had.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of one row overloads no task.
+    There is no watermark, as a copy may come at any time; the state holds every row for good and belongs in RocksDB.
+    """
+    # In a stream, current_timestamp is the time of the batch, also when that is run again after a stop.
+    stamped = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return stamped.agg((F.min("_batch_time") == F.max("_batch_time")).alias("is_new"))
+
+
 def keeping_state(table: StoredTable, write_batch: BatchWriter) -> BatchWriter:
     """The writer for a stateful stream. Spark saves a batch's state as its rows are read, so none may be skipped."""
 

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.operators.audit import RECONCILIATION
 from tieout.operators.lineage import is_failed_validation, parsed
+from tieout.sources.staging import materialize
 from tieout.sources.stored import StoredTable
-from tieout.streaming.runner import keeping_state, start_stream
+from tieout.streaming.runner import first_sightings, keeping_state, start_stream
 
 _STATUS = (
-    "run_id string, events bigint, started_at timestamp, ended_at timestamp, last_event_type string, "
+    "run_id string, events bigint, started_at timestamp, ended_at timestamp, "
+    "last_event struct<reversed_seq: bigint, event_id: string, event_type: string>, "
     "failed_validations bigint, reconciled boolean"
 )
 
@@ -20,7 +22,7 @@ _STATUS = (
 class RunMonitor:
     """Keeps one row per run, which shows the runs that stopped before reconciling.
 
-    Events may come late, out of order or twice, without any bound, so the state keeps the id of each.
+    Events may come late, out of order or twice. Each is merged into its run's stored row when it is first seen.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,21 +32,34 @@ class RunMonitor:
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         failed = is_failed_validation().alias("failed")
         facts = parsed(events).select("event_id", "run_id", "seq", "event_type", "event_ts", failed)
-        last = F.min(F.struct(F.bitwise_not("seq").alias("reversed_seq"), "event_id", "event_type"))
-        runs = facts.dropDuplicates(["event_id"]).groupBy("run_id").agg(
-            F.count("*").alias("events"),
-            F.min("event_ts").alias("started_at"),
-            F.max("event_ts").alias("ended_at"),
-            last["event_type"].alias("last_event_type"),
-            F.count_if("failed").alias("failed_validations"),
-            F.bool_or(F.col("event_type") == RECONCILIATION).alias("reconciled"),
-        )
         write = keeping_state(self._runs, self._write)
-        return start_stream(runs, self.folder, write, every=every, output_mode="update")
+        return start_stream(first_sightings(facts), self.folder, write, every=every, output_mode="update")
 
     def statuses(self) -> DataFrame:
-        """The current row of every run."""
-        return self._runs.current(["run_id"])
+        """The current row of every run. Its last event is the one with the greatest ``seq``."""
+        runs = self._runs.current(["run_id"]).withColumn("last_event", F.col("last_event.event_type"))
+        return runs.withColumnRenamed("last_event", "last_event_type")
+
+    def _write(self, sightings: DataFrame, batch_id: int) -> None:
+        single_events = sightings.where("is_new").selectExpr(
+            "run_id",
+            "1L AS events",
+            "event_ts AS started_at",
+            "event_ts AS ended_at",
+            "struct(~seq AS reversed_seq, event_id, event_type) AS last_event",
+            "bigint(failed) AS failed_validations",
+            f"event_type = '{RECONCILIATION}' AS reconciled",
+        )
+        # An upsert reads its changes twice, and a stateful batch must be computed only once.
+        self._runs.upsert(batch_id, materialize(_combine(single_events)), ["run_id"], _combine)
+
 
-    def _write(self, changed_runs: DataFrame, batch_id: int) -> None:
-        self._runs.upsert(batch_id, changed_runs, ["run_id"])
+def _combine(statuses: DataFrame) -> DataFrame:
+    return statuses.groupBy("run_id").agg(
+        F.sum("events").alias("events"),
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.min("last_event").alias("last_event"),
+        F.sum("failed_validations").alias("failed_validations"),
+        F.bool_or("reconciled").alias("reconciled"),
+    )

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.frames import with_row_id
 from tieout.functions.dates import utc_day
-from tieout.operators.books import KEY, Books
+from tieout.operators.books import KEY, STANDARD_COMPARISONS, Books
 from tieout.operators.reconciliation import EXPECTED_MATCH_RATE, mark_unpaired, verdict
+from tieout.operators.skew import only_keys_of
 from tieout.operators.validation import RowRules
 from tieout.sources.schemas import STATEMENT_FILE
 from tieout.sources.stored import StoredTable
-from tieout.streaming.runner import keeping_state, start_stream
+from tieout.streaming.runner import first_sightings, keeping_state, start_stream
 
 
 class LiveValidation:
@@ -54,20 +55,14 @@ class LiveValidation:
 
 
 class FirstDeliveries:
-    """Appends each line to ``lines`` when it is first seen, however much later it is delivered again.
-
-    A copy may come at any time, so the state holds every line for good and belongs in RocksDB.
-    """
+    """Appends each line to ``lines`` when it is first seen, however much later it is delivered again."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.lines = StoredTable(spark, f"{folder}/lines", STATEMENT_FILE)
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-        # Unlike dropDuplicates, an aggregate merges copies before the shuffle, so a flood of one line overloads no
-        # task. In a stream, current_timestamp is the batch's time: a line is new if only this batch has had it.
-        stamped = deliveries.withColumn("batch_time", F.current_timestamp()).groupBy(*STATEMENT_FILE.names)
-        sightings = stamped.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        sightings = first_sightings(deliveries.select(*STATEMENT_FILE.names))
         write = keeping_state(self.lines, self._write)
         return start_stream(sightings, self.folder, write, every=every, output_mode="update")
 
@@ -89,10 +84,11 @@ class LedgerLookup:
         self.verdicts = StoredTable(spark, f"{folder}/verdicts", self._VERDICT)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_stream(lines, self.folder, self._write, every=every)
+        needed = lines.select(*self._SHOWN, *[comparison.left for comparison in STANDARD_COMPARISONS])
+        return start_stream(needed, self.folder, self._write, every=every)
 
     def _write(self, lines: DataFrame, batch_id: int) -> None:
-        pairing = Books(with_row_id(lines, "line_no"), self.ledger).reconcile()
+        pairing = Books(with_row_id(lines, "line_no"), only_keys_of(self.ledger, lines, [KEY])).reconcile()
         counts = pairing.count_flagged({"discrepant_pairs": pairing.comparisons}, ["line_no", *self._SHOWN], "left")
         status = verdict("matched_records", "discrepant_pairs").alias("status")
         ledger_rows = F.col("matched_records").alias("ledger_rows")
@@ -121,7 +117,8 @@ class MatchRateWatch:
         return self._counts.current(self._KEYS).withColumns({"matched_share": share, "alert": share < expected})
 
     def _write(self, lines: DataFrame, batch_id: int) -> None:
-        days = mark_unpaired(lines, self.ledger, [KEY]).groupBy(utc_day("received_at").alias("day"), "channel")
+        marked = mark_unpaired(lines, only_keys_of(self.ledger, lines, [KEY]), [KEY])
+        days = marked.groupBy(utc_day("received_at").alias("day"), "channel")
         days = days.agg(F.count("*").alias("bank_rows"), F.count_if(~F.col("is_open")).alias("matched_rows"))
         # Days are spread over their windows only after counting, so no line is repeated.
         starts = F.explode(F.sequence(F.date_sub("day", self.window_days - 1), "day"))
