@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, database, records, table_rows
 from tests.workbooks import workbook
-from tieout import AuditedRun, Rule, export_results
+from tieout import AuditedRun, Rule, export_results, load_data
 from tieout.cli import main
 from tieout.operators.incremental import audit_table
 from tieout.operators.lineage import integrity_findings, latest_event, type_summary
@@ -140,3 +142,13 @@ def test_command_line_runs_jobs_by_name(spark, small_data, tmp_path, capsys):
     assert main(["list"]) == 0 and "recon_summary" in capsys.readouterr().out
     assert main(["run", "quarantine_split", small_data, "--output", str(tmp_path), "--format", "csv"]) == 0
     assert {path.name for path in tmp_path.iterdir()} == {"accepted", "quarantine", "rules_left_out", "result"}
+
+
+def test_the_example_in_the_readme_runs(spark, tmp_path):
+    (tmp_path / "statement.csv").write_text("reference_number,amount,currency\nR1,-10.5,USD\n")
+    ledger = [["reference_number", "debit_amount", "credit_amount", "currency"], ["R1", 10.5, 0, "EUR"]]
+    (tmp_path / "ledger.xlsx").write_bytes(workbook(ledger))
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
+    exec(re.sub(r'"(statement\.|ledger\.|out/)', rf'"{tmp_path}/\1', example), {})
+    assert load_data(spark, tmp_path / "out" / "discrepancies").first().failed_comparisons == '["currency"]'

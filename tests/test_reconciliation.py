@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -114,23 +115,27 @@ def test_odd_column_names_and_a_key_that_is_text_on_one_side(spark, either_size)
 ROW = st.tuples(st.sampled_from(["hot"] * 6 + ["a", "b", None]), *[st.none() | st.integers(-4, 4)] * 3)
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@pytest.mark.parametrize(("data_type", "second_tolerance"), [("int", None), ("int", 5), ("double", None)])
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
 @given(st.lists(ROW, min_size=35, max_size=60), st.lists(ROW, min_size=35, max_size=60), st.booleans())
-def test_counts_of_crowded_keys_equal_those_of_all_pairs(spark, left, right, null_safe):
+def test_counts_of_crowded_keys_equal_those_of_all_pairs(spark, data_type, second_tolerance, left, right, null_safe):
     def differ(one, other):
-        gaps = [lambda a, b: abs(abs(a) - abs(b)) > 1, lambda a, b: abs(a + b) > 5, lambda a, b: a != b]
+        gaps = [lambda a, b: abs(abs(a) - abs(b)) > 1, lambda a, b: abs(a + b) > (second_tolerance or 0), operator.ne]
         flags = [None not in (a, b) and gap(a, b) for gap, a, b in zip(gaps, one[1:], other[1:])]
         return any(flags) or (null_safe and (one[3] is None) != (other[3] is None))
 
     pairs = [(one, other) for one, other in product(left, right) if one[0] is not None and one[0] == other[0]]
     paired = {one[0] for one, _ in pairs}
     unpaired = [sum(row[0] not in paired for row in side) for side in (right, left)]
-    comparisons = ["x:x:abs:1", "y:y:opposite:5", Comparison("z", null_safe=null_safe)]
-    pairing = Reconciliation(*sides(spark, left, right, "k string, x int, y int, z int"), "k", comparisons)
+    typed = [
+        rows.selectExpr("k", *[f"{data_type}({name}) AS {name}" for name in "xyz"])
+        for rows in sides(spark, left, right, "k string, x int, y int, z int")
+    ]
+    cancelling = Comparison("y", "y", "opposite", second_tolerance)
+    comparisons = ["x:x:abs:1", cancelling, Comparison("z", null_safe=null_safe)]
     with support.settings(spark, {"spark.tieout.hotKeyRows": "12"}):
-        summary = pairing.summary()
-        expected = (len(left), len(right), len(pairs), *unpaired, sum(differ(*pair) for pair in pairs))
-        assert summary.first()[:6] == expected
+        summary = Reconciliation(*typed, "k", comparisons).summary().first()
+    assert summary[:6] == (len(left), len(right), len(pairs), *unpaired, sum(differ(*pair) for pair in pairs))
 
 
 def test_ten_billion_pairs_are_counted_without_forming_them(spark):

@@ -19,7 +19,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_row_id(rows: DataFrame, name: str) -> DataFrame:
-    """Add a number that tells copies apart. For rows straight from files, whose order a retried task repeats."""
+    """Add a number that tells copies apart. Only for rows that come straight from files or go straight into them."""
     return rows.withColumn(name, F.monotonically_increasing_id())
 
 
@@ -50,7 +50,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the frame is within the session's broadcast threshold, so that one task can take all of it."""
+    """Whether the frame is within the session's broadcast threshold."""
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return estimated_bytes(rows) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)

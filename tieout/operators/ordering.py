@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.frames import is_small
+from tieout.frames import with_row_id
 from tieout.functions.columns import ascending, column, quoted
 from tieout.operators.skew import attach_bounded, find_hot_keys, hot_key_rows, max_slices
 from tieout.sources.staging import materialize
@@ -34,7 +34,7 @@ class OrderedGroups:
         if not keys:
             rows, keys_like = (frame.withColumn("_everything", F.lit(True)) for frame in (rows, keys_like))
             keys = ["_everything"]
-        hot = None if is_small(keys_like) else find_hot_keys(keys, keys_like)
+        hot = find_hot_keys(keys, keys_like)
         self._sliced = hot is not None
         self._rows = _cut_into_slices(rows, keys, order, hot) if self._sliced else rows
         self._slice_keys = [*keys, "_slice"] if self._sliced else list(keys)
@@ -114,15 +114,12 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     spark = rows.sparkSession
     hot_total = sum(key["_left_rows"] for key in hot.select("_left_rows").collect())
     slices = min(math.ceil(hot_total / hot_key_rows(spark)) + 1, max_slices(spark))
-    ranged = (
-        attach_bounded(rows, hot, keys, "left_semi")
-        .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(slices, *ascending([*keys, *order, "_origin"]))
-        .withColumn("_slice", F.spark_partition_id())
-        .drop("_origin")
-    )
+    # The id lets a run of exact copies be cut too. Once it is written, a retried task can't assign it differently.
+    hot_rows = materialize(with_row_id(attach_bounded(rows, hot, keys, "left_semi"), "_copy"))
+    ranged = hot_rows.repartitionByRange(slices, *ascending([*keys, *order, "_copy"])).drop("_copy")
     # Spark draws the range bounds anew for every evaluation, so the slices are written before anything reads them.
-    return attach_bounded(rows, hot, keys, "left_anti").withColumn("_slice", F.lit(-1)).unionByName(materialize(ranged))
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    return attach_bounded(rows, hot, keys, "left_anti").withColumn("_slice", F.lit(-1)).unionByName(sliced)
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], limit: int, name: str = "place") -> DataFrame:

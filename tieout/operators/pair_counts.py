@@ -2,7 +2,7 @@
 
 Most keys have few rows on at least one side; these are simply joined. A key that is frequent on both sides, such as
 a placeholder reference, is crowded. Its pairs number m x n, and the flagged ones are those minus the agreeing ones,
-which an equi-join on the compared values finds among pre-aggregated rows.
+which can be counted on aggregated rows.
 """
 
 from __future__ import annotations
@@ -15,23 +15,16 @@ from pyspark.sql import functions as F
 
 from tieout.frames import stack, unless_empty
 from tieout.functions.columns import all_present, any_of, holds, quoted
+from tieout.operators.agreement import count_agreeing
 from tieout.operators.comparisons import BoundComparison
-from tieout.operators.skew import (
-    MAX_HOT_KEYS,
-    attach_bounded,
-    balanced_join,
-    find_hot_keys,
-    recount_hot_keys,
-    salted_join,
-)
+from tieout.operators.skew import attach_bounded, find_hot_keys, recount_hot_keys, salted_join
+from tieout.sources.staging import materialize
 
 Checks = Mapping[str, Sequence[BoundComparison]]
 
 # A hot key is crowded when its smaller side has more rows than this.
 CROWDED_ROWS = 16
 
-_MAX_BROADCAST_PATTERNS = 256_000
-
 
 def tally_pairs(
     left: DataFrame,
@@ -55,7 +48,8 @@ def tally_pairs(
         return _tally_by_joining(left, right, keys, checks, carried, how, hot)
 
     ordinary = [attach_bounded(side, crowded, keys, "left_anti") for side in (left, right)]
-    packed = [attach_bounded(side, crowded, keys, "inner") for side in (left, right)]
+    # Every check reads the crowded rows anew.
+    packed = [materialize(attach_bounded(side, crowded, keys, "inner")) for side in (left, right)]
     joined = _tally_by_joining(*ordinary, keys, checks, carried, how, hot)
     tally = stack([joined, *_tally_crowded(*packed, keys, checks, carry)])
     return tally.fillna(0, ["pairs", "left_only", "right_only", *map(quoted, checks)])
@@ -115,66 +109,7 @@ def _tally_crowded(
     """Count every pair as flagged by every check, then take off the pairs that agree."""
     everything = left.select(*map(quoted, carry), *[F.col("_right_rows").alias(name) for name in ("pairs", *checks)])
     corrections = [
-        _agreeing(left, right, keys, check, carry).select(*map(quoted, carry), (-F.col("_agreeing")).alias(name))
+        count_agreeing(left, right, keys, check, carry).select(*map(quoted, carry), (-F.col("_agreeing")).alias(name))
         for name, check in checks.items()
     ]
     return [everything, *corrections]
-
-
-def _agreeing(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], check: Sequence[BoundComparison], carry: Sequence[str]
-) -> DataFrame:
-    """The pairs that no comparison of the check flags, as ``carry`` columns with a count ``_agreeing``.
-
-    A null agrees with anything, so which values must match depends on both rows' patterns of nulls. Each row is
-    therefore offered once to every pattern of the other side, with the values that play no role blanked out.
-    A tolerance becomes a join on neighbouring bands of about that width, followed by the exact test.
-    """
-    left = _with_values(left, "_a", [comparison.left for comparison in check])
-    right = _with_values(right, "_b", [comparison.right for comparison in check])
-    a, b = _offers(left, "_a", right, "_b", keys, check, carry), _offers(right, "_b", left, "_a", keys, check, ())
-    on = [*keys, "_a_nulls", "_b_nulls", "_exact"]
-    banded = next((place for place, comparison in enumerate(check) if _is_tolerant(comparison)), None)
-    if banded is not None:
-        width = 2 * check[banded].tolerance
-        own, other = (F.coalesce(F.floor(F.col(f"{tag}{banded}") / width), F.lit(0)) for tag in ("_a", "_b"))
-        neighbours = F.array(*[F.try_add(other, F.lit(step)) for step in (-1, 0, 1)])
-        a, b, on = a.withColumn("_band", own), b.withColumn("_band", F.explode(neighbours)), [*on, "_band"]
-    agreeing = a.join(b, on)
-    for place, comparison in enumerate(check):
-        agreeing = agreeing.where(~comparison.differs(F.col(f"_a{place}"), F.col(f"_b{place}")))
-        if comparison.null_safe:
-            agreeing = agreeing.where(f"_a_nulls[{place}] = _b_nulls[{place}]")
-    return agreeing.select(*map(quoted, carry), (F.col("_a_rows") * F.col("_b_rows")).alias("_agreeing"))
-
-
-def _with_values(side: DataFrame, tag: str, values: Sequence[Column]) -> DataFrame:
-    numbered = {f"{tag}{place}": value for place, value in enumerate(values)}
-    return side.withColumns({**numbered, f"{tag}_nulls": F.array(*map(F.isnull, values)).cast("array<boolean>")})
-
-
-def _offers(
-    side: DataFrame,
-    tag: str,
-    other: DataFrame,
-    other_tag: str,
-    keys: Sequence[str],
-    check: Sequence[BoundComparison],
-    carry: Sequence[str],
-) -> DataFrame:
-    """One side's distinct values for each pattern of nulls of the other side, with their number of rows."""
-    patterns = other.select(*map(quoted, keys), f"{other_tag}_nulls").distinct()
-    if 2 ** len(check) * MAX_HOT_KEYS <= _MAX_BROADCAST_PATTERNS:
-        offered = side.join(F.broadcast(patterns), list(keys))
-    else:
-        offered = balanced_join(side, patterns, keys)
-    values = [
-        F.expr(f"if({other_tag}_nulls[{place}], NULL, {tag}{place}) AS {tag}{place}") for place in range(len(check))
-    ]
-    distinct = offered.groupBy(*map(quoted, dict.fromkeys([*keys, *carry])), "_a_nulls", "_b_nulls", *values)
-    exact = [F.col(f"{tag}{place}").alias(str(place)) for place, each in enumerate(check) if not _is_tolerant(each)]
-    return distinct.agg(F.count("*").alias(f"{tag}_rows")).withColumn("_exact", F.struct(F.lit(0), *exact))
-
-
-def _is_tolerant(comparison: BoundComparison) -> bool:
-    return (comparison.tolerance or 0) > 0

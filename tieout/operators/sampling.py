@@ -19,7 +19,10 @@ from tieout.functions.columns import column, quoted
 from tieout.functions.money import CENT
 from tieout.operators.ordering import OrderedGroups
 
-_BUCKETS = 1 << 16
+# A sample is numbered in buckets. Their offsets are broadcast, so their number is bounded.
+_ROWS_PER_BUCKET = 1_000
+_MAX_BUCKETS = 1 << 20
+
 _DRAWS = 1_000_000
 
 
@@ -32,7 +35,8 @@ def exact_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction must lie between 0 and 1, not {fraction}")
     share = Fraction(str(fraction))
-    hashed = _with_hash(rows, seed).withColumn("_bucket", F.pmod("_hash", F.lit(_BUCKETS)))
+    buckets = min(rows.count() // _ROWS_PER_BUCKET + 1, _MAX_BUCKETS)
+    hashed = _with_hash(rows, seed).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
     earlier = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
     offsets = hashed.groupBy("_bucket").count().select("_bucket", earlier.alias("_offset"))
     numbered = OrderedGroups(hashed, ["_bucket"], ["_hash", *rows.columns]).position("_place").rows

@@ -19,11 +19,14 @@ from tieout.functions.columns import all_of, all_present, column, holds, quoted
 HOT_KEY_SETTING = "spark.tieout.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Bounds the list of hot keys, which is broadcast. A key beyond it holds under a thousandth of the work.
-MAX_HOT_KEYS = 1_000
+# Bounds the list of hot keys, which is broadcast. A key beyond it holds under a ten-thousandth of the work.
+MAX_HOT_KEYS = 10_000
 
+# The search looks at so large a share of the rows that a hot key shows up about this often.
 _SIGHTINGS_PER_HOT_KEY = 1_000
-_SLICES_PER_PARTITION = 4
+
+# Slices reach their tasks by hash, so they are cut smaller than a task's load to let chance even out.
+_SLICES_PER_TASK = 4
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -33,7 +36,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def max_slices(spark: SparkSession) -> int:
     """The number of slices beyond which splitting a key no longer evens out the tasks."""
-    return _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def count_sides(keys: Sequence[str], *sides: DataFrame) -> DataFrame:
@@ -76,8 +79,9 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``left.join(right, keys, how)`` for an inner, left or full join, with hot keys of either side spread out."""
-    hot = None if is_small(left) and is_small(right) else find_hot_keys(keys, left, right)
-    return salted_join(left, right, keys, how, hot)
+    # Spark broadcasts a small side instead of shuffling, except in a full join.
+    is_broadcast = how != "full" and is_small(left) and is_small(right)
+    return salted_join(left, right, keys, how, None if is_broadcast else find_hot_keys(keys, left, right))
 
 
 def lookup(
@@ -102,7 +106,7 @@ def lookup(
     if is_small(table):
         joined = rows.join(F.broadcast(table), list(keys), how)
     else:
-        joined = salted_join(rows, table, keys, how, None if is_small(keys_like) else find_hot_keys(keys, keys_like))
+        joined = salted_join(rows, table, keys, how, find_hot_keys(keys, keys_like))
     return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
@@ -128,7 +132,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def salt_layout(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each hot key, its number of ``_slices`` and which side is repeated in all of them rather than split."""
     spark = hot.sparkSession
-    slices = F.least(F.floor(_joined_rows() / hot_key_rows(spark)) + 1, F.lit(max_slices(spark)))
+    slices = F.least(F.ceil(_SLICES_PER_TASK * _joined_rows() / hot_key_rows(spark)), F.lit(max_slices(spark)))
     left_is_smaller = F.col("_left_rows") < F.col("_right_rows")
     # A null key never pairs, so it is split on both sides.
     return hot.select(
