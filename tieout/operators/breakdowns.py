@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.frames import stack, with_row_id
@@ -156,7 +156,7 @@ def posting_lags(books: Books) -> DataFrame:
     postings = books.ledger.select(KEY, F.col("posting_date").alias("day"), F.lit(False).alias("is_line"))
     days = stack([lines, postings]).dropna(subset=[KEY, "day"]).groupBy(KEY, "day", "channel", "is_line").count()
 
-    def lag_to_nearest(order):
+    def lag_to_nearest(order: Column) -> Column:
         posted = F.last(F.when(~F.col("is_line"), F.col("day")), ignorenulls=True)
         return F.datediff(posted.over(Window.partitionBy(KEY).orderBy(order)), "day")
 

@@ -18,6 +18,7 @@ from tieout.operators.ordering import OrderedGroups
 from tieout.operators.reconciliation import EXPECTED_MATCH_RATE
 from tieout.operators.skew import lookup
 from tieout.sources.exports import export_results
+from tieout.sources.staging import materialize
 
 # Events with the same time are in the order in which they were logged.
 LOG_ORDER = ["event_ts", "run_id", "seq", "event_id"]
@@ -106,9 +107,10 @@ def rule_history(log: DataFrame) -> DataFrame:
 def match_rate_trend(log: DataFrame, expected: float = EXPECTED_MATCH_RATE) -> DataFrame:
     """Each feed's logged match rates in order, with the one before and the length of the current run of poor ones."""
     rated = parsed(log, RECONCILIATION).select("dataset", *LOG_ORDER, figure("match_results.match_rate", "double"))
-    rated = rated.where("dataset IS NOT NULL AND match_rate IS NOT NULL").distinct()
+    # Staging keeps the filter from being pushed below the parser, which would then run several times per row.
+    rated = materialize(rated).where("dataset IS NOT NULL AND match_rate IS NOT NULL")
     feeds = (
-        OrderedGroups(rated, ["dataset"], LOG_ORDER, keys_like=log.where(F.col("event_type") == RECONCILIATION))
+        OrderedGroups(rated.distinct(), ["dataset"], LOG_ORDER, keys_like=rated)
         .position("place")
         .previous("previous", ["match_rate"])
         .group_sum("events", F.lit(1))

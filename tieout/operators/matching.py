@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.frames import stack
@@ -22,7 +22,8 @@ def match_in_order(
     """Within each key, match the kth row of one side with the kth of the other. Null keys never match.
 
     Every row appears exactly once, with its ``status``. The sides must share no column but the keys. The join is on
-    key and position, so a hot key spreads over all tasks.
+    key and position, so a hot key spreads over all tasks. Each order should leave only exact copies tied, so that a
+    retried task numbers the rows as before.
     """
     return _join_positions(_numbered(left, keys, left_order), _numbered(right, keys, right_order), keys)
 
@@ -63,7 +64,7 @@ def match_in_passes(books: Books, max_days_late: int = 3) -> DataFrame:
     """
     lines = _sortable(books.statement, "line", F.abs("amount"), "transaction_date", "transaction_id")
     postings = _sortable(books.ledger, "posting", F.abs(net_amount()), "posting_date", "gl_transaction_id")
-    orders = [[f"{side}_{name}" for name in ("day", "id", KEY, "currency")] for side in ("line", "posting")]
+    orders = [[*(f"{side}_{name}" for name in ("day", "id", KEY, "currency")), side] for side in ("line", "posting")]
 
     def keyed_by(sides: Sequence[DataFrame], *names: str) -> list[DataFrame]:
         return [
@@ -85,7 +86,7 @@ def match_in_passes(books: Books, max_days_late: int = 3) -> DataFrame:
     return stack(rows.select("pass_no", "magnitude", "line", "posting") for rows in passes)
 
 
-def _sortable(rows: DataFrame, side: str, magnitude, day: str, row_id: str) -> DataFrame:
+def _sortable(rows: DataFrame, side: str, magnitude: Column, day: str, row_id: str) -> DataFrame:
     order = {"day": day, "id": row_id, KEY: KEY, "currency": "currency"}
     return rows.select(
         F.struct("*").alias(side),

@@ -7,7 +7,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.frames import with_row_id
@@ -73,7 +73,7 @@ class OrderedGroups:
         result = marked._add(name, F.lag(values).over(self._in_slice), F.max("_closing"), F.last, F.coalesce)
         return self._with_rows(result._rows.drop("_closing"))
 
-    def _so_far(self):
+    def _so_far(self) -> WindowSpec:
         return self._in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def _add(

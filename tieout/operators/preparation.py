@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.frames import stack
@@ -24,7 +24,7 @@ def with_net_amount(ledger: DataFrame) -> DataFrame:
 def to_postings(statement: DataFrame) -> DataFrame:
     """One posting per statement line. The line's type, not its sign, decides between debit and credit."""
 
-    def booked(side: str):
+    def booked(side: str) -> Column:
         amount = F.when(F.col("transaction_type") == side, F.abs("amount")).otherwise(0)
         return amount.cast(statement.schema["amount"].dataType)
 

@@ -24,6 +24,7 @@ PLACEHOLDER_REFERENCES = ("", "NA", "NONE", "NULL", "UNKNOWN")
 
 _BLOCK = ["currency", "is_debit", "matched_on", "text"]
 _STRETCH = [*_BLOCK, "first_day", "last_day"]
+_WANTED = [*_BLOCK, "day", "magnitude"]
 
 
 def find_split_payments(books: Books, max_days_late: int = 3) -> DataFrame:
@@ -32,20 +33,34 @@ def find_split_payments(books: Books, max_days_late: int = 3) -> DataFrame:
     All parts are posted 0 to ``max_days_late`` days after the line. Redelivered rows count once. No line or posting
     is used twice: a bundle is reported only if it is the best for its line and for each of its postings. Better means
     matched on the whole description rather than the payee, then without a stranger, then earlier and shorter.
+    The parts of one line share a ``split_id``.
     """
     open_books = books.open()
-    lines = materialize(_lines(open_books.statement))
-    postings = materialize(_postings(open_books.ledger))
-
-    offers = _bundles(postings, max_days_late).withColumn(
-        "day", F.explode(F.sequence(F.date_sub("last_day", max_days_late), "first_day"))
+    postings = materialize(_postings(open_books.ledger).distinct())
+    offers = _best_offers(_bundles(postings, max_days_late), max_days_late)
+    settled = lookup(_lines(open_books.statement), offers, _WANTED, "inner", keys_like=_lines(books.statement))
+    return _undisputed_parts(settled, postings).select(
+        F.md5(F.to_json("claim.line")).alias("split_id"),
+        "claim.line.*",
+        "claim.bundle.parts",
+        "claim.bundle.matched_on",
+        "posting.gl_transaction_id",
+        "posting.posting_date",
+        F.col("posting.description").alias("posting_description"),
+        F.abs(net_amount("posting.debit_amount", "posting.credit_amount")).alias("part_amount"),
     )
+
+
+def _best_offers(bundles: DataFrame, max_days_late: int) -> DataFrame:
+    """The best ``bundle`` for each block, day and magnitude that a statement line could have."""
+    line_days = F.explode(F.sequence(F.date_sub("last_day", max_days_late), "first_day"))
     has_stranger = F.isnotnull("stranger").alias("has_stranger")
     bundle = F.struct("matched_on", has_stranger, "first_day", "last_day", "stranger", "parts")
-    wanted = [*_BLOCK, "day", "magnitude"]
-    best_offers = materialize(offers.groupBy(*wanted).agg(F.min(bundle).alias("bundle")))
-    settled = lookup(lines, best_offers, wanted, "inner")
+    return materialize(bundles.withColumn("day", line_days).groupBy(*_WANTED).agg(F.min(bundle).alias("bundle")))
 
+
+def _undisputed_parts(settled: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each ``posting`` with the ``claim`` of a line on its bundle, for the claims that lose no posting to a better."""
     per_line = settled.groupBy("line").agg(F.min(F.struct("bundle", *_BLOCK)).alias("best")).select("line", "best.*")
     # Bundles of one stretch overlap, so only one of them can stand.
     stretch = per_line.groupBy(*_BLOCK, "bundle.first_day", "bundle.last_day")
@@ -53,15 +68,7 @@ def find_split_payments(books: Books, max_days_late: int = 3) -> DataFrame:
     claimed = _members(claims, postings).where("NOT (posting <=> claim.bundle.stranger)")
     won = materialize(claimed.groupBy("posting").agg(F.min("claim").alias("claim")))
     intact = won.groupBy("claim").count().where(F.col("count") == F.col("claim.bundle.parts")).select("claim")
-    return lookup(won, intact, ["claim"], "left_semi").select(
-        "claim.line.*",
-        "claim.bundle.parts",
-        "claim.bundle.matched_on",
-        "posting.gl_transaction_id",
-        "posting.posting_date",
-        F.col("posting.description").alias("posting_description"),
-        F.abs(net_amount("posting.debit_amount", "posting.credit_amount")).alias("part_amount"),
-    )
+    return lookup(won, intact, ["claim"], "left_semi")
 
 
 def _lines(statement: DataFrame) -> DataFrame:
@@ -88,7 +95,7 @@ def _in_blocks(rows: DataFrame, whole: Column, day: str, magnitude: Column, is_d
         is_debit.alias("is_debit"),
         as_rows({"matched_on": name, "text": text} for name, text in texts.items()),
     )
-    return blocked.where("magnitude > 0 AND text != '' AND day IS NOT NULL AND currency IS NOT NULL").distinct()
+    return blocked.where("magnitude > 0 AND text != '' AND day IS NOT NULL AND currency IS NOT NULL")
 
 
 def _bundles(postings: DataFrame, max_days: int) -> DataFrame:

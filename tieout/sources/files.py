@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -12,6 +14,8 @@ from tieout.functions.columns import column, quoted
 from tieout.sources import decoding
 from tieout.sources.uploads import LOADED, UPLOAD_SUFFIXES, DecodedUploads, decode_uploads, read_upload_folder
 
+logger = logging.getLogger(__name__)
+
 SUFFIXES = {**UPLOAD_SUFFIXES, ".parquet": "parquet", ".json": "json", ".jsonl": "json"}
 
 MAX_SHEET_COLUMNS = 16_384
@@ -76,8 +80,9 @@ def all_text(schema: StructType) -> StructType:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types. Absent columns and values that don't convert are null."""
 
-    def value(field: StructField):
+    def value(field: StructField) -> Column:
         if field.name not in rows.columns:
+            logger.warning("The input has no column %r, only %s; it will be null", field.name, rows.columns)
             return F.lit(None).cast(field.dataType)
         if isinstance(rows.schema[field.name].dataType, StringType):
             return convert_cell(column(field.name), F.lit(False), field.dataType)
