@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 
 KEPT_AS_GIVEN = ("validation_rules", "column_mappings", "uploads", "match_reviews")
 
-TEXTS = ["Rent", "rent", " Rent ", "", None, 'say "hi", then\nleave', "back\\slash\\", "a\r\nb\rc", "#é😀", "é"]
+TEXTS = ["Rent", "rent", " Rent ", "", None, 'say "hi", then\nleave', "back\\slash\\", "a\r\nb\rc", "#é😀", "e\u0301"]
 AMOUNTS = [None, *map(Decimal, "0 10 10.01 10.02 9.99 15 20 500 60000 9999999999999999.99".split())]
 FLOATS = [None, 0.0, -0.0, 100.0, -100.0, 100.01, 1000.0, 1000.01, 1e300, float("nan"), float("inf")]
 DAYS = [None, date(1970, 1, 1), date(2099, 12, 31), *[date(2025, 5, 29) + timedelta(days=n) for n in range(5)] * 3]

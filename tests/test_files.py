@@ -17,7 +17,7 @@ from tieout.operators.lineage import export_events
 from tieout.sources.exports import EXPORT_FORMATS
 from tieout.sources.tables import read_table
 
-TRICKY = [None, "", " ", '""', '"', "\\", '\\"', "a\rb", "a\r\nb", "\n", "\r", "#x", "null", "\\N", "\0", "﻿x😀"]
+TRICKY = [None, "", " ", '""', '"', "\\", '\\"', "a\rb", "a\r\nb", "\n", "\r", "#x", "null", "\\N", "\0", "\ufeff😀"]
 
 
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS)
@@ -50,6 +50,11 @@ def test_unknown_formats_are_refused(spark, tmp_path):
         load_data(spark, tmp_path, "xml")
 
 
+def test_an_export_that_would_lose_rows_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="blank line"):
+        export_results(literal_frame(spark, [("a",), (None,)], "only string"), tmp_path, "csv")
+
+
 def test_an_export_never_replaces_other_files(spark, tmp_path):
     (tmp_path / "statement.csv").write_text("kept")
     for path in (tmp_path, tmp_path / "statement.csv"):

@@ -35,14 +35,14 @@ def test_account_coding_is_accurate_and_the_saved_model_codes_alike(spark, mediu
     assert sum(row["predicted_code"] == row["account_code"] for row in known) >= 0.8 * len(known)
     assert all(0 <= row["confidence"] <= 1 for row in known)
     recent = read_table(spark, medium_data, "general_ledger").where("received_at >= '2025-06-01'")
-    again = AccountCoder.load(tmp_path / "model").predict(recent.drop("account_code", "account_name"))
+    again = AccountCoder.load(spark, tmp_path / "model").predict(recent.drop("account_code", "account_name"))
     assert_same_rows(*[rows.select("gl_transaction_id", "predicted_code", "confidence") for rows in (again, coded)])
 
 
 def test_match_scores_rank_true_matches_first_and_the_saved_model_scores_alike(spark, medium_data, tmp_path):
     scored = jobs.learned_match_scoring(spark, medium_data, tmp_path)
     assert ranking_quality(records(scored), "is_match", "match_score") >= 0.85
-    model, reviews = MatchScorer.load(tmp_path / "model"), read_table(spark, medium_data, "match_reviews")
+    model, reviews = MatchScorer.load(spark, tmp_path / "model"), read_table(spark, medium_data, "match_reviews")
     again = model.score(reviews.drop("is_match").join(scored.select("review_id"), "review_id"), "match_score")
     assert_same_rows(*[rows.select("review_id", "match_score") for rows in (again, scored)])
     blank = literal_frame(spark, [(None, None)], reviews.select("bank_line", "ledger_line").schema)
@@ -62,9 +62,11 @@ def test_without_training_rows_scores_are_neutral_and_codes_are_null(spark, awkw
     assert distinct(jobs.learned_missing_risk, "risk_score") == {0.5}
 
 
-def test_a_single_known_account_is_always_predicted(spark, awkward_data):
+def test_the_newest_saved_model_is_loaded_even_if_it_knows_one_account(spark, awkward_data, tmp_path):
     ledger = read_table(spark, awkward_data, "general_ledger")
-    coded = AccountCoder.train(ledger.where("account_code = '0010'"), "account_code").predict(ledger)
+    for account in ("5210", "0010"):
+        AccountCoder.train(ledger.where(ledger.account_code == account), "account_code", tmp_path)
+    coded = AccountCoder.load(spark, tmp_path).predict(ledger)
     assert_same_rows(coded.select("predicted_code", "confidence").distinct(), [("0010", 1.0)])
 
 

@@ -37,7 +37,7 @@ def utc_now() -> datetime:
 
 def new_run_id() -> str:
     """A unique run id that sorts by starting time."""
-    return f"run-{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"run-{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)

@@ -14,12 +14,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.columns import total
 from tieout.functions.money import CENT, net_amount, size_class
 from tieout.functions.text import clean_key, words
+from tieout.operators.audit import new_run_id
 from tieout.sources.staging import materialize, new_folder
+from tieout.sources.stored import StoredTable
 
 HASHED_FEATURES = 1 << 15
 
@@ -39,19 +42,24 @@ class _Model(ABC):
         """All that the model gets to see of a row."""
 
     @classmethod
-    def load(cls, path: str) -> Self:
-        """The model that an earlier training saved."""
-        return cls(PipelineModel.load(str(path)))
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The newest model that a training has saved in the folder."""
+        finished = _trainings(spark, folder).loads()
+        if not finished:
+            raise FileNotFoundError(f"{folder} holds no model")
+        return cls(PipelineModel.load(f"{folder}/{finished[-1]}"))
 
     @classmethod
-    def train(cls, rows: DataFrame, label: str, path: str | None = None) -> Self:
-        """Learn from the rows whose ``label`` isn't null, and save the model at ``path`` or in the shared folder."""
-        path = str(path or new_folder(rows.sparkSession, "model"))
+    def train(cls, rows: DataFrame, label: str, folder: str | None = None) -> Self:
+        """Learn from the rows whose ``label`` isn't null, and save the model beside the folder's earlier ones."""
+        spark, version = rows.sparkSession, new_run_id()
+        folder = folder or new_folder(spark, "model")
         labelled = rows.select(cls.traits().alias("traits"), F.col(label).alias("answer")).where(F.isnotnull("answer"))
         examples = materialize(labelled.groupBy("traits", "answer").agg(F.count("*").alias("weight")))
-        cls._fit(examples).write().overwrite().save(path)
+        cls._fit(examples).save(f"{folder}/{version}")
+        _trainings(spark, folder).append(version, examples.agg(total("weight").alias("training_rows")))
         # A freshly fitted model holds on to its session, which can't always be sent to tasks. A loaded one doesn't.
-        return cls.load(path)
+        return cls(PipelineModel.load(f"{folder}/{version}"))
 
     @classmethod
     @abstractmethod
@@ -170,6 +178,11 @@ class AccountCoder(_Model):
         return self._apply(postings).select(*postings.columns, "predicted_code", confidence)
 
 
+def _trainings(spark: SparkSession, folder: str) -> StoredTable:
+    """The list of a folder's models. One is entered only once it is saved completely."""
+    return StoredTable(spark, f"{folder}/trainings")
+
+
 def _hashing() -> HashingTF:
     return HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
 

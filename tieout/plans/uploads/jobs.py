@@ -46,4 +46,4 @@ def load_csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find uploaded files whose columns depart from their dataset's, before rules and mappings break on them."""
     files = read_table(spark, data_dir, UPLOADS).where(F.col("dataset").isin(*FILE_SCHEMAS))
-    return decode_uploads(files).schema_drift(FILE_SCHEMAS)
+    return decode_uploads(files, with_records=False).schema_drift(FILE_SCHEMAS)

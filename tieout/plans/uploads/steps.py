@@ -21,7 +21,7 @@ from tieout.sources.uploads import decode_uploads, upload_format
 
 def take_in(uploads: DataFrame, folder: str) -> DataFrame:
     """Each file's format, status and shape. Writes ``set_aside`` and logs the loaded files to ``audit``."""
-    files = materialize(decode_uploads(uploads).files())
+    files = materialize(decode_uploads(uploads, with_records=False).files())
     export_results(set_aside(files), f"{folder}/set_aside")
     run_id = new_run_id()
     audit_table(uploads.sparkSession, f"{folder}/audit").append(run_id, source_events(files, run_id, utc_now()))

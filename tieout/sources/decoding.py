@@ -49,16 +49,17 @@ _DAMAGE = (
 SheetRow = tuple[int | None, list[str | None], str]
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_batches(batches: Iterator[pa.RecordBatch], with_records: bool) -> Iterator[pa.RecordBatch]:
     """Replace each file's ``file_bytes`` by one row for the file, with ``record_no`` 0, and one for each record."""
     for batch in batches:
         files = batch.drop_columns("file_bytes")
         first, facts, owners, rows = 0, [], [], []
         for place, (file_format, content) in enumerate(zip(batch["file_format"], batch["file_bytes"]), 1):
             problem, header, records = decode_file(file_format.as_py(), content.as_py() or b"")
-            owners += [len(facts)] * (1 + len(records))
+            numbered = [(number, *record) for number, record in enumerate(records, 1)] if with_records else []
+            rows += [(0, None, None, None), *numbered]
+            owners += [len(facts)] * (1 + len(numbered))
             facts.append((problem, header, None if problem else len(records)))
-            rows += [(0, None, None, None), *((number, *record) for number, record in enumerate(records, 1))]
             if len(rows) >= _BATCH_ROWS or place == len(batch):
                 per_file = [*files.slice(first).columns, *pa.array(facts, pa.struct(FILE_FIELDS)).flatten()]
                 per_row = pa.array(rows, pa.struct(ROW_FIELDS)).flatten()

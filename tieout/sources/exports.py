@@ -57,6 +57,8 @@ def export_results(
     """
     options = _options(file_format)
     _refuse_foreign_files(rows.sparkSession, str(path))
+    if file_format == "csv" and len(rows.columns) == 1 and not rows.where(column(*rows.columns).isNull()).isEmpty():
+        raise ValueError("In a CSV file of one column a null is a blank line, which readers skip; use another format")
     flat = rows.withColumns({field.name: F.to_json(column(field.name)) for field in _as_json(rows.schema, file_format)})
     writer = (materialize(flat).coalesce(1) if single_file else flat).write.format(file_format).options(**options)
     writer.mode("overwrite").partitionBy(*partition_by).save(str(path))

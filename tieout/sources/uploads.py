@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,15 +64,19 @@ def upload_format() -> Column:
     return F.coalesce(*[F.when(F.col("file_name").endswith(suffix), name) for suffix, name in UPLOAD_SUFFIXES.items()])
 
 
-def decode_uploads(uploads: DataFrame, file_format: str | None = None) -> DecodedUploads:
-    """Split ``file_bytes`` into cells, by each file's suffix or all in the given format. Other columns are kept."""
+def decode_uploads(uploads: DataFrame, file_format: str | None = None, *, with_records: bool = True) -> DecodedUploads:
+    """Split ``file_bytes`` into cells, by each file's suffix or all in the given format. Other columns are kept.
+
+    Without ``with_records`` the records are only counted, which is all that ``files()`` needs.
+    """
     cores = uploads.sparkSession.sparkContext.defaultParallelism
     tasks = estimated_bytes(uploads) // _BYTES_PER_TASK
     if 1 < tasks <= 256 * cores:
         uploads = uploads.repartition(min(tasks, cores), "upload_id")
     files = uploads.withColumn("file_format", upload_format() if file_format is None else F.lit(file_format))
     kept = [StructField(field.name, field.dataType) for field in files.schema if field.name != "file_bytes"]
-    return DecodedUploads(files.mapInArrow(decoding.decode_batches, StructType([*kept, *as_schema(_DECODED)])))
+    decode = partial(decoding.decode_batches, with_records=with_records)
+    return DecodedUploads(files.mapInArrow(decode, StructType([*kept, *as_schema(_DECODED)])))
 
 
 @dataclass(frozen=True)
