@@ -30,5 +30,6 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB query that states the job's result over views named like the tables, if plain SQL can state it."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    package = job.__module__.rpartition(".")[0]
+    statement = resources.files(package) / f"{job.__name__}.sql" if package else None
+    return statement.read_text(encoding="utf-8") if statement and statement.is_file() else None
