@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Result = TypeVar("Result")
+
+_JOBS_AT_ONCE = 8
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, aligned by column name. A column that a frame lacks is null there."""
@@ -40,6 +47,13 @@ def pin(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that no cores stay idle, and return their results."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [job.result() for job in started]
+
+
 def unless_empty(rows: DataFrame) -> DataFrame | None:
     return None if rows.isEmpty() else rows
 
@@ -51,6 +65,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the frame is within the session's broadcast threshold."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return estimated_bytes(rows) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return estimated_bytes(rows) <= bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A size setting of the session, such as ``10m``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

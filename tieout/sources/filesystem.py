@@ -1,16 +1,27 @@
-"""Listing of paths on whichever file system Spark reads from."""
+"""Paths on whichever file system Spark reads from."""
 
 from __future__ import annotations
 
 import re
+import sys
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+# Tasks that open files take this code with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, sorted; none if the folder doesn't exist."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, path = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, path = _locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or [])
 
 
@@ -20,6 +31,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located) and file_system.getFileStatus(located).isFile()
 
 
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that a frame reads, from the listing that Spark holds anyway."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
+def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system and path by which a task reaches a location of Spark's. Local files are mapped."""
+    if urlsplit(location).scheme in ("", "file"):
+        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:(//)?", "", location)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
