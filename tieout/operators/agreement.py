@@ -8,14 +8,14 @@ the groups, in narrow bands of value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.frames import stack
-from tieout.functions.columns import all_of, as_rows, quoted
+from tieout.functions.columns import all_of, any_of, column, quoted
 from tieout.operators.comparisons import BoundComparison
 from tieout.operators.skew import MAX_HOT_KEYS, balanced_join
 
@@ -23,25 +23,48 @@ _MAX_BROADCAST_PATTERNS = 1_000_000
 _TOLERANCES_PER_BAND = 32
 
 
+def family_of(check: Sequence[BoundComparison]) -> Hashable:
+    """What checks must have in common to be counted together: everything but a single decimal tolerance."""
+    swept = _swept_place(check)
+    return tuple(
+        (str(each.left), str(each.right), each.null_safe, "swept" if place == swept else each.tolerance)
+        for place, each in enumerate(check)
+    )
+
+
 def count_agreeing(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], check: Sequence[BoundComparison], carry: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    family: Mapping[str, Sequence[BoundComparison]],
+    carry: Sequence[str],
 ) -> DataFrame:
-    """Partial counts, ``_agreeing``, of the pairs that no comparison flags, beside the ``carry`` columns of ``left``.
+    """Under each check's name, partial counts of the pairs that it doesn't flag, beside ``carry`` columns of ``left``.
 
     The frames must hold no more than ``MAX_HOT_KEYS`` keys.
     """
+    check = next(iter(family.values()))
     left = _with_values(left, "_a", [comparison.left for comparison in check])
     right = _with_values(right, "_b", [comparison.right for comparison in check])
     a, b = _offers(left, "_a", right, "_b", keys, check, carry), _offers(right, "_b", left, "_a", keys, check, ())
     group = [*keys, "_a_nulls", "_b_nulls", "_exact"]
-    tolerances = {place: each.tolerance for place, each in enumerate(check) if each.tolerance is not None}
-    narrowest = min(tolerances, key=tolerances.get, default=None)
-    if len(tolerances) == 1 and isinstance(tolerances[narrowest], Decimal) and tolerances[narrowest] > 0:
-        agreeing = _sweep(a, b, group, narrowest, tolerances[narrowest])
+    if (swept := _swept_place(check)) is not None:
+        rows, partners = _sweep(a, b, group, swept, [each[swept].tolerance for each in family.values()])
     else:
+        tolerances = {place: each.tolerance for place, each in enumerate(check) if each.tolerance is not None}
+        narrowest = min(tolerances, key=tolerances.get, default=None)
         within = all_of(~check[place].differs(F.col(f"_a{place}"), F.col(f"_b{place}")) for place in tolerances)
-        agreeing = _band_join(a, b, group, narrowest, tolerances.get(narrowest, 0)).where(within)
-    return agreeing.select(*map(quoted, carry), (F.col("_a_rows") * F.col("_b_rows")).alias("_agreeing"))
+        rows = _band_join(a, b, group, narrowest, tolerances.get(narrowest, 0)).where(within)
+        partners = [F.col("_b_rows")] * len(family)
+    counts = [(F.coalesce("_a_rows", F.lit(0)) * found).alias(name) for name, found in zip(family, partners)]
+    return rows.select(*map(quoted, carry), *counts).where(any_of(column(name) > 0 for name in family))
+
+
+def _swept_place(check: Sequence[BoundComparison]) -> int | None:
+    """The comparison with the check's only tolerance, if that is a decimal which equal values meet."""
+    tolerances = {place: each.tolerance for place, each in enumerate(check) if each.tolerance is not None}
+    usable = [place for place, tolerance in tolerances.items() if isinstance(tolerance, Decimal) and tolerance >= 0]
+    return usable[0] if len(tolerances) == len(usable) == 1 else None
 
 
 def _with_values(side: DataFrame, tag: str, values: Sequence[Column]) -> DataFrame:
@@ -72,25 +95,36 @@ def _offers(
         if comparison.null_safe:
             offered = offered.where(F.isnull(f"{tag}{place}") == other_is_null)
     distinct = offered.groupBy(*map(quoted, dict.fromkeys([*keys, *carry])), "_a_nulls", "_b_nulls", *values)
-    exact = [F.col(f"{tag}{place}").alias(str(place)) for place, each in enumerate(check) if (each.tolerance or 0) <= 0]
+    places = [place for place, each in enumerate(check) if (each.tolerance or 0) <= 0 and place != _swept_place(check)]
+    exact = [F.col(f"{tag}{place}").alias(str(place)) for place in places]
     return distinct.agg(F.count("*").alias(f"{tag}_rows")).withColumn("_exact", F.struct(F.lit(0), *exact))
 
 
-def _sweep(a: DataFrame, b: DataFrame, group: Sequence[str], place: int, tolerance: Decimal) -> DataFrame:
-    """For one decimal tolerance: each left offer with the ``_b_rows`` in reach, from a running sum instead of a join.
+def _sweep(
+    a: DataFrame, b: DataFrame, group: Sequence[str], place: int, tolerances: Sequence[Decimal]
+) -> tuple[DataFrame, list[Column]]:
+    """The offers of both sides, and for each tolerance the right rows in reach of a left one, from running sums.
 
-    A right value counts from the tolerance below it through the tolerance above it, in the one or two bands that this
-    touches. A band holds a fixed number of distinct decimals, which keeps the windows small.
+    A right value goes into the one or two bands that the widest tolerance lets it touch. A band holds a fixed number
+    of distinct decimals, which keeps the windows small.
     """
-    own, other = (F.coalesce(f"{tag}{place}", F.lit(0)) for tag in ("_a", "_b"))
-    start, end, rows = other - tolerance, other + tolerance, F.col("_b_rows")
-    own_band, *bands = (F.floor(value / (_TOLERANCES_PER_BAND * tolerance)) for value in (own, start, end))
-    changes = as_rows([{"_at": start, "_turn": 0, "_change": rows}, {"_at": end, "_turn": 2, "_change": -rows}])
-    reaches = b.withColumn("_band", F.explode(F.array_distinct(F.array(*bands))))
-    reaches = reaches.select(*map(quoted, group), "_band", changes)
-    points = a.withColumns({"_band": own_band, "_at": own, "_turn": F.lit(1)})
-    so_far = Window.partitionBy(*map(quoted, group), "_band").orderBy("_at", "_turn")
-    return stack([points, reaches]).withColumn("_b_rows", F.sum("_change").over(so_far)).where("_a_rows * _b_rows > 0")
+    # Naming the tolerances widens the type to hold them too, which the bounds of a window frame need.
+    own, other = (F.coalesce(f"{tag}{place}", F.lit(0), *map(F.lit, tolerances)) for tag in ("_a", "_b"))
+    widest = max(tolerances)
+    width = _TOLERANCES_PER_BAND * widest or 1
+    own_band, *bands = (F.floor(value / width) for value in (own, other - widest, other + widest))
+    points = a.withColumns({"_band": own_band, "_at": own})
+    reaches = b.withColumn("_at", other).withColumn("_band", F.explode(F.array_distinct(F.array(*bands))))
+
+    def rows_between(start: str, end: str) -> Column:
+        band = f"PARTITION BY {', '.join(map(quoted, group))}, _band ORDER BY _at"
+        return F.expr(f"coalesce(sum(_b_rows) OVER ({band} RANGE BETWEEN {start} AND {end}), 0)")
+
+    def in_reach(tolerance: Decimal) -> Column:
+        lowest, highest, first = f"{tolerance:f}BD PRECEDING", f"{tolerance:f}BD FOLLOWING", "UNBOUNDED PRECEDING"
+        return rows_between(first, highest) - rows_between(first, lowest) + rows_between(lowest, lowest)
+
+    return stack([points, reaches]), [in_reach(tolerance) for tolerance in tolerances]
 
 
 def _band_join(

@@ -7,6 +7,7 @@ which can be counted on aggregated rows.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -14,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.frames import stack, unless_empty
-from tieout.functions.columns import all_present, any_of, holds, quoted
-from tieout.operators.agreement import count_agreeing
+from tieout.functions.columns import all_present, any_of, column, holds, quoted
+from tieout.operators.agreement import count_agreeing, family_of
 from tieout.operators.comparisons import BoundComparison
-from tieout.operators.skew import attach_bounded, find_hot_keys, recount_hot_keys, salted_join
+from tieout.operators.skew import attach_bounded, find_hot_keys, salted_join
 from tieout.sources.staging import materialize
 
 Checks = Mapping[str, Sequence[BoundComparison]]
@@ -48,7 +49,7 @@ def tally_pairs(
         return _tally_by_joining(left, right, keys, checks, carried, how, hot)
 
     ordinary = [attach_bounded(side, crowded, keys, "left_anti") for side in (left, right)]
-    # Every check reads the crowded rows anew.
+    # Every family of checks reads the crowded rows anew.
     packed = [materialize(attach_bounded(side, crowded, keys, "inner")) for side in (left, right)]
     joined = _tally_by_joining(*ordinary, keys, checks, carried, how, hot)
     tally = stack([joined, *_tally_crowded(*packed, keys, checks, carry)])
@@ -59,8 +60,7 @@ def hot_and_crowded_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """The join's hot keys and the crowded ones among them, with exact counts; None for a kind that doesn't occur."""
-    suspects = find_hot_keys(keys, left, right)
-    hot = None if suspects is None else recount_hot_keys(suspects, keys, left, right)
+    hot = find_hot_keys(keys, left, right)
     is_crowded = all_present(keys) & (F.least("_left_rows", "_right_rows") > CROWDED_ROWS)
     return hot, None if hot is None else unless_empty(hot.where(is_crowded))
 
@@ -106,10 +106,18 @@ def _tally_by_joining(
 def _tally_crowded(
     left: DataFrame, right: DataFrame, keys: Sequence[str], checks: Checks, carry: Sequence[str]
 ) -> list[DataFrame]:
-    """Count every pair as flagged by every check, then take off the pairs that agree."""
-    everything = left.select(*map(quoted, carry), *[F.col("_right_rows").alias(name) for name in ("pairs", *checks)])
+    """Count every pair as flagged by every check, then take off the pairs that agree.
+
+    Checks that differ only in one decimal tolerance form a family, and share one aggregation and one sweep.
+    """
+    families = defaultdict(dict)
+    for name, check in checks.items():
+        if check:
+            families[family_of(check)][name] = check
+    counted = [name for family in families.values() for name in family]
+    everything = left.select(*map(quoted, carry), *[F.col("_right_rows").alias(name) for name in ("pairs", *counted)])
     corrections = [
-        count_agreeing(left, right, keys, check, carry).select(*map(quoted, carry), (-F.col("_agreeing")).alias(name))
-        for name, check in checks.items()
+        count_agreeing(left, right, keys, family, carry).withColumns({name: -column(name) for name in family})
+        for family in families.values()
     ]
     return [everything, *corrections]

@@ -25,6 +25,11 @@ MAX_HOT_KEYS = 10_000
 # The search looks at so large a share of the rows that a hot key shows up about this often.
 _SIGHTINGS_PER_HOT_KEY = 1_000
 
+# A side of a key that the search hasn't seen at all may yet be worth this many sightings.
+_UNSEEN_SIGHTINGS = 8
+
+_SIDE_ROWS = ("_left_rows", "_right_rows")
+
 # Slices reach their tasks by hash, so they are cut smaller than a task's load to let chance even out.
 _SLICES_PER_TASK = 4
 
@@ -51,23 +56,24 @@ def count_sides(keys: Sequence[str], *sides: DataFrame) -> DataFrame:
 def find_hot_keys(keys: Sequence[str], *sides: DataFrame) -> DataFrame | None:
     """The keys of one frame, or of a join of two, that would overload a task; None if there are none.
 
-    The result has the key columns and estimates of ``_left_rows`` and ``_right_rows``. The search scans the key
-    columns and shuffles only a small share of them.
+    The result has the key columns, ``_left_rows`` and ``_right_rows``: estimates for one frame, exact for a join. The
+    search scans the key columns and shuffles only a small share of them. That share may hold nothing of a key's
+    smaller side, so in a join all keys that are frequent on either side are then counted in full.
     """
-    spark = sides[0].sparkSession
-    threshold = hot_key_rows(spark)
-    share = min(1.0, _SIGHTINGS_PER_HOT_KEY / threshold)
+    threshold = hot_key_rows(sides[0].sparkSession)
+    if threshold <= _SIGHTINGS_PER_HOT_KEY or (len(sides) == 2 and all(map(is_small, sides))):
+        return _heaviest(count_sides(keys, *sides), _joined_rows())
+    share = _SIGHTINGS_PER_HOT_KEY / threshold
     glimpses = [side.select(*map(quoted, keys)).sample(share, seed) for seed, side in enumerate(sides)]
-    sighted = count_sides(keys, *glimpses)
-    estimates = sighted.withColumns({name: F.col(name) / share for name in ("_left_rows", "_right_rows")})
-    hot = estimates.where(_joined_rows() >= threshold).orderBy(_joined_rows().desc()).limit(MAX_HOT_KEYS)
-    return unless_empty(pin(hot))
-
-
-def recount_hot_keys(hot: DataFrame, keys: Sequence[str], *sides: DataFrame) -> DataFrame | None:
-    """The hot keys with exact counts, less those that prove harmless. It takes another scan of the key columns."""
-    counts = count_sides(keys, *[attach_bounded(side, hot, keys, "left_semi") for side in sides])
-    return unless_empty(pin(counts.where(_joined_rows() >= hot_key_rows(hot.sparkSession))))
+    estimates = count_sides(keys, *glimpses).withColumns({name: F.col(name) / share for name in _SIDE_ROWS})
+    if len(sides) == 1:
+        return _heaviest(estimates, _joined_rows())
+    frequent = estimates.where(F.greatest(*_SIDE_ROWS) > 1 / share)
+    suspects = _heaviest(frequent, F.greatest(*_SIDE_ROWS) * (F.least(*_SIDE_ROWS) + _UNSEEN_SIGHTINGS / share))
+    if suspects is None:
+        return None
+    recounted = count_sides(keys, *[attach_bounded(side, suspects, keys, "left_semi") for side in sides])
+    return _heaviest(recounted, _joined_rows())
 
 
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -110,12 +116,6 @@ def lookup(
     return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
-def only_keys_of(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Before an outer join, drop the rows whose keys ``few`` lacks, if it is so small that this needs no shuffle."""
-    wanted = few.select(*map(quoted, keys))
-    return rows.join(F.broadcast(wanted.distinct()), list(keys), "left_semi") if is_small(wanted) else rows
-
-
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None) -> DataFrame:
     """Join with each of the given hot keys split on its larger side and repeated on its smaller side."""
     if hot is None:
@@ -154,8 +154,13 @@ def add_salt(rows: DataFrame, keys: Sequence[str], layout: DataFrame, side: str)
     return laid_out.select(*map(quoted, rows.columns), holds(F.col(is_copy)).alias(is_copy), salt.alias("_salt"))
 
 
+def _heaviest(counts: DataFrame, load: Column) -> DataFrame | None:
+    heavy = counts.where(load >= hot_key_rows(counts.sparkSession))
+    return unless_empty(pin(heavy.orderBy(load.desc()).limit(MAX_HOT_KEYS)))
+
+
 def _joined_rows() -> Column:
-    return F.expr("greatest(_left_rows, 1) * greatest(_right_rows, 1)")
+    return F.expr("greatest(_left_rows, 1D) * greatest(_right_rows, 1D)")
 
 
 def _row_spread(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.frames import with_row_id
 from tieout.functions.dates import utc_day
 from tieout.operators.books import KEY, STANDARD_COMPARISONS, Books
+from tieout.operators.key_index import KeyIndex
 from tieout.operators.reconciliation import EXPECTED_MATCH_RATE, mark_unpaired, verdict
-from tieout.operators.skew import only_keys_of
 from tieout.operators.validation import RowRules
 from tieout.sources.schemas import STATEMENT_FILE
+from tieout.sources.staging import materialize
 from tieout.sources.stored import StoredTable
 from tieout.streaming.runner import first_sightings, keeping_state, start_stream
 
@@ -74,13 +75,14 @@ class LedgerLookup:
     """Appends to ``verdicts``, for each arriving line, whether the stored ledger agrees, differs or lacks it."""
 
     _SHOWN = ["transaction_id", KEY, "received_at"]
+    _COMPARED = ["debit_amount", "credit_amount", "currency", "description", "posting_date"]
     _VERDICT = (
         "transaction_id string, reference_number string, received_at timestamp, ledger_rows bigint, "
         "discrepant_pairs bigint, status string"
     )
 
     def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame):
-        self.folder, self.ledger = folder, ledger
+        self.folder, self.ledger = folder, KeyIndex(ledger.select(KEY, *self._COMPARED), KEY)
         self.verdicts = StoredTable(spark, f"{folder}/verdicts", self._VERDICT)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -88,7 +90,7 @@ class LedgerLookup:
         return start_stream(needed, self.folder, self._write, every=every)
 
     def _write(self, lines: DataFrame, batch_id: int) -> None:
-        pairing = Books(with_row_id(lines, "line_no"), only_keys_of(self.ledger, lines, [KEY])).reconcile()
+        pairing = Books(with_row_id(lines, "line_no"), materialize(self.ledger.rows_for(lines))).reconcile()
         counts = pairing.count_flagged({"discrepant_pairs": pairing.comparisons}, ["line_no", *self._SHOWN], "left")
         status = verdict("matched_records", "discrepant_pairs").alias("status")
         ledger_rows = F.col("matched_records").alias("ledger_rows")
@@ -105,7 +107,7 @@ class MatchRateWatch:
     _COUNTS = "window_start date, channel string, bank_rows bigint, matched_rows bigint"
 
     def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame, window_days: int = 7):
-        self.folder, self.ledger, self.window_days = folder, ledger, window_days
+        self.folder, self.ledger, self.window_days = folder, KeyIndex(ledger.select(KEY), KEY), window_days
         self._counts = StoredTable(spark, f"{folder}/windows", self._COUNTS)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -117,7 +119,7 @@ class MatchRateWatch:
         return self._counts.current(self._KEYS).withColumns({"matched_share": share, "alert": share < expected})
 
     def _write(self, lines: DataFrame, batch_id: int) -> None:
-        marked = mark_unpaired(lines, only_keys_of(self.ledger, lines, [KEY]), [KEY])
+        marked = mark_unpaired(lines, self.ledger.rows_for(lines), [KEY])
         days = marked.groupBy(utc_day("received_at").alias("day"), "channel")
         days = days.agg(F.count("*").alias("bank_rows"), F.count_if(~F.col("is_open")).alias("matched_rows"))
         # Days are spread over their windows only after counting, so no line is repeated.
