@@ -1,6 +1,6 @@
 """Each job reads its tables as streams, stops once it has caught up, and returns the state of its output.
 
-Given the ``output_dir`` of an earlier or stopped run, a job resumes there and takes only the files that are new.
+Given the ``output_dir`` of an earlier or stopped run, a job resumes there and takes only what is new.
 """
 
 from __future__ import annotations
@@ -46,10 +46,16 @@ def stream_match_rate_alerts(spark: SparkSession, data_dir: str, output_dir: str
     return job.windows()
 
 
-def stream_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay statement and ledger to their end as live feeds; a row is missing if no partner comes within a week."""
+def stream_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, close: bool = True
+) -> DataFrame:
+    """Replay statement and ledger to their end as live feeds; a row is missing if no partner comes within a week.
+
+    Closing reports the rows that are still waiting, so a later run refuses new rows. To go on as the tables grow,
+    leave the feeds open with ``close=False``.
+    """
     job = LiveReconciliation(spark, output_folder(spark, output_dir))
-    job.replay(read_books(spark, data_dir))
+    job.replay(read_books(spark, data_dir), close=close)
     return job.results.read()
 
 

@@ -69,28 +69,47 @@ class LiveReconciliation:
         """Declare both feeds complete up to an instant, so that rows expire even while a feed is quiet."""
         # Negative salts pair with nothing.
         beat = literal_frame(self.spark, [("", instant, -1, -2)], _HEARTBEAT)
-        self._heartbeats.append(f"{instant:%Y%m%dT%H%M%S%f}", beat)
+        self._heartbeats.append(_beat_name(instant), beat)
 
     def close(self) -> None:
         """Declare both feeds ended. The next batches report every row that is still waiting."""
         self.heartbeat(_END_OF_TIME)
 
-    def replay(self, books: Books) -> None:
-        """Run stored tables through the join in order of arrival, a batch's worth of days at a time, and close it."""
-        sides = [
-            books.statement.select(KEY, "transaction_id", "received_at"),
-            books.ledger.select(KEY, "gl_transaction_id", "received_at"),
-        ]
-        feeds = [StoredTable(self.spark, f"{self.folder}/replayed_{n}", side.schema) for n, side in enumerate(sides, 1)]
-        periods = _periods(sides, hot_key_rows(self.spark) * max_slices(self.spark))
-        # A period is over once the next one has been delivered, so a rerun takes up the last one that was.
-        for number in range(max(len(feeds[-1].loads()) - 1, 0), len(periods)):
-            start, end = periods[number]
-            for feed, side in zip(feeds, sides):
-                feed.append(number, side.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
-            if number == len(periods) - 1:
-                self.close()
-            self.start(Books(*[feed.stream() for feed in feeds]), books).awaitTermination()
+    def replay(self, books: Books, *, close: bool = True) -> None:
+        """Deliver stored tables as two feeds in order of arrival, a batch's worth of days at a time, and join them.
+
+        A later call continues at the instant where delivery stopped, whatever the settings are by then. Without
+        ``close`` the feeds stay open for rows that the tables gain. ``ValueError`` is raised if they have gained rows
+        that can no longer be taken: from before that instant, or any once the feeds are closed.
+        """
+        lines = books.statement.select(KEY, "transaction_id", "received_at", F.lit(True).alias("is_line"))
+        postings = books.ledger.select(KEY, "gl_transaction_id", "received_at", F.lit(False).alias("is_line"))
+        arrivals, micros = stack([lines, postings]), F.unix_micros("received_at")
+        # Both sides of a period are one load, so a stop can't leave one side ahead of the other.
+        feed = StoredTable(self.spark, f"{self.folder}/replayed", arrivals.schema)
+        delivered, until = feed.read().agg(F.count("*"), F.max(micros)).first()
+        pending = arrivals.where(micros > until) if delivered else arrivals
+        periods = _periods(pending, hot_key_rows(self.spark) * max_slices(self.spark))
+        if delivered and arrivals.where(micros <= until).count() != delivered:
+            raise ValueError("The tables have changed in a period that was already replayed; use a new folder")
+        if periods and self._heartbeats.has(_beat_name(_END_OF_TIME)):
+            raise ValueError("The tables have new rows, but the feeds are closed; use a new folder")
+
+        def catch_up() -> None:
+            feeds = Books(feed.stream().where("is_line"), feed.stream().where("NOT is_line"))
+            self.start(feeds, books).awaitTermination()
+
+        if len(periods) > 1:
+            # Files in order of arrival let each period skip those of the others.
+            pending = materialize(pending.withColumn("micros", micros).repartitionByRange("micros"))
+            micros = F.col("micros")
+        for first, last in periods:
+            feed.append(len(feed.loads()), pending.where(micros.between(first, last)).drop("micros"))
+            catch_up()
+        if close:
+            self.close()
+        if feed.loads() and (close or not periods):
+            catch_up()
 
     def _join(self, lines: DataFrame, postings: DataFrame) -> DataFrame:
         left = self._clocked(lines, "left", "bank_received_at").alias("line")
@@ -132,15 +151,19 @@ def _without_spare_copies(rows: DataFrame) -> DataFrame:
     return stack([rows.where(~is_lone_copy), confirmed])
 
 
-def _periods(sides: list[DataFrame], rows_per_period: int) -> list[tuple[datetime, datetime]]:
-    """Consecutive ranges of whole UTC days that cover all arrivals, each with about the given number of rows."""
-    days = stack(side.select(utc_day("received_at").alias("day")) for side in sides).groupBy("day").count()
+def _beat_name(instant: datetime) -> str:
+    return f"{instant:%Y%m%dT%H%M%S%f}"
+
+
+def _periods(arrivals: DataFrame, rows_per_period: int) -> list[tuple[int, int]]:
+    """The first and last arrival, in microseconds, of runs of whole UTC days with about the given number of rows."""
+    micros = F.unix_micros("received_at")
+    days = arrivals.groupBy(utc_day("received_at")).agg(F.min(micros), F.max(micros), F.count("*"))
     periods, filled = [], rows_per_period
-    for day, rows in sorted(days.collect()):
-        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+    for _, first, last, rows in sorted(days.collect()):
         if filled >= rows_per_period:
-            periods.append((start, start))
+            periods.append((first, last))
             filled = 0
-        periods[-1] = (periods[-1][0], start + timedelta(days=1))
+        periods[-1] = (periods[-1][0], last)
         filled += rows
     return periods
