@@ -17,8 +17,12 @@ def plain_text(text: Column | str) -> Column:
 
 
 def payee(description: Column | str) -> Column:
-    """The other party to a payment. Descriptions name it before the purpose, and its first word is the telling one."""
-    return F.lower(F.regexp_extract(description, r"[\p{L}\p{M}\p{N}]+", 0))
+    """The whole name of the other party to a payment, as plain text.
+
+    A description gives the name in capitalised words and then the purpose in lower case. If it doesn't start like
+    that, all of it is taken for the name.
+    """
+    return plain_text(F.regexp_replace(description, r"(?s)^(\P{L}*+\P{Ll}.*?)\s\p{Ll}\P{Lu}*$", "$1"))
 
 
 def words(text: Column | str) -> Column:

@@ -1,123 +1,103 @@
 """Statement lines that were booked in several parts, none of which carries the reference.
 
-Among many postings some subset adds up to almost any amount, so a bare subset sum would be both intractable and
-meaningless. The parts of one payment, however, are booked together. A *bundle* is therefore all unreferenced postings
-with one currency, direction and description, or payee, over a stretch of days, with at most one stranger left out.
-Bundles can have any size, yet each posting gives rise to a fixed number of them, so the search is linear.
+The parts of one payment share its currency, direction and payee, and are booked within days of it. Spark groups the
+open rows into blocks by these, and each block is searched exactly for sets of any size that add up to its lines.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import product
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.frames import stack
-from tieout.functions.columns import as_rows
-from tieout.functions.money import net_amount
+from tieout.functions.money import CENT, net_amount
 from tieout.functions.text import clean_key, payee, plain_text
+from tieout.operators import subset_sums
 from tieout.operators.books import KEY, Books
-from tieout.operators.skew import balanced_join, lookup
 from tieout.sources.staging import materialize
 
+# The search travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(subset_sums)
+
 # What is typed when there is no reference, after dropping case and punctuation.
 PLACEHOLDER_REFERENCES = ("", "NA", "NONE", "NULL", "UNKNOWN")
 
-_BLOCK = ["currency", "is_debit", "matched_on", "text"]
-_STRETCH = [*_BLOCK, "first_day", "last_day"]
-_WANTED = [*_BLOCK, "day", "magnitude"]
+_BLOCK = ["currency", "is_debit", "block_text", "period"]
 
 
 def find_split_payments(books: Books, max_days_late: int = 3) -> DataFrame:
-    """One row per part of each open statement line that a bundle of two or more open postings settles to the cent.
+    """One row per part of each open statement line that two or more open postings settle to the cent.
 
-    All parts are posted 0 to ``max_days_late`` days after the line. Redelivered rows count once. No line or posting
-    is used twice: a bundle is reported only if it is the best for its line and for each of its postings. Better means
-    matched on the whole description rather than the payee, then without a stranger, then earlier and shorter.
-    The parts of one line share a ``split_id``.
+    All parts are posted 0 to ``max_days_late`` days after the line. Sets are ``matched_on`` the whole description
+    first. The remaining lines then try the postings that name their payee, or whose description is theirs cut off
+    after the first word. Redelivered rows count once, and no line or posting is used twice: a line that finds a set
+    taken gets another if there is one. The parts of one line share a ``split_id``.
     """
     open_books = books.open()
-    postings = materialize(_postings(open_books.ledger).distinct())
-    offers = _best_offers(_bundles(postings, max_days_late), max_days_late)
-    settled = lookup(_lines(open_books.statement), offers, _WANTED, "inner", keys_like=_lines(books.statement))
-    return _undisputed_parts(settled, postings).select(
-        F.md5(F.to_json("claim.line")).alias("split_id"),
-        "claim.line.*",
-        "claim.bundle.parts",
-        "claim.bundle.matched_on",
-        "posting.gl_transaction_id",
-        "posting.posting_date",
-        F.col("posting.description").alias("posting_description"),
-        F.abs(net_amount("posting.debit_amount", "posting.credit_amount")).alias("part_amount"),
+    items = materialize(stack([_lines(open_books.statement), _postings(open_books.ledger)]).distinct())
+    # Texts that fit by payee agree in their first word, so grouping by it loses none of them.
+    block_texts = {"description": F.col("text"), "payee": F.substring_index("text", " ", 1)}
+    found = []
+    for matched_on, turn in product(block_texts, (0, 1)):
+        used = stack(found).select(F.explode(F.array("line", "posting")).alias("row")) if found else None
+        free = items if used is None else items.join(used, "row", "left_anti")
+        settled = _search(free.withColumn("block_text", block_texts[matched_on]), max_days_late, turn)
+        found.append(materialize(settled.withColumn("matched_on", F.lit(matched_on))))
+    lines, postings = (items.selectExpr(f"row AS {side}", f"{side}_fields") for side in ("line", "posting"))
+    return stack(found).join(lines, "line").join(postings, "posting").select(
+        F.col("line").alias("split_id"),
+        "line_fields.*",
+        "parts",
+        "matched_on",
+        "posting_fields.gl_transaction_id",
+        "posting_fields.posting_date",
+        F.col("posting_fields.description").alias("posting_description"),
+        F.abs(net_amount("posting_fields.debit_amount", "posting_fields.credit_amount")).alias("part_amount"),
     )
 
 
-def _best_offers(bundles: DataFrame, max_days_late: int) -> DataFrame:
-    """The best ``bundle`` for each block, day and magnitude that a statement line could have."""
-    line_days = F.explode(F.sequence(F.date_sub("last_day", max_days_late), "first_day"))
-    has_stranger = F.isnotnull("stranger").alias("has_stranger")
-    bundle = F.struct("matched_on", has_stranger, "first_day", "last_day", "stranger", "parts")
-    return materialize(bundles.withColumn("day", line_days).groupBy(*_WANTED).agg(F.min(bundle).alias("bundle")))
-
-
-def _undisputed_parts(settled: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each ``posting`` with the ``claim`` of a line on its bundle, for the claims that lose no posting to a better."""
-    per_line = settled.groupBy("line").agg(F.min(F.struct("bundle", *_BLOCK)).alias("best")).select("line", "best.*")
-    # Bundles of one stretch overlap, so only one of them can stand.
-    stretch = per_line.groupBy(*_BLOCK, "bundle.first_day", "bundle.last_day")
-    claims = materialize(stretch.agg(F.min(F.struct("bundle", "line")).alias("claim")))
-    claimed = _members(claims, postings).where("NOT (posting <=> claim.bundle.stranger)")
-    won = materialize(claimed.groupBy("posting").agg(F.min("claim").alias("claim")))
-    intact = won.groupBy("claim").count().where(F.col("count") == F.col("claim.bundle.parts")).select("claim")
-    return lookup(won, intact, ["claim"], "left_semi")
+def _search(items: DataFrame, max_days_late: int, turn: int) -> DataFrame:
+    """Settle the lines of every other period of days. They reach into the next period, so no two blocks overlap."""
+    period = F.floor(F.col("day") / (max_days_late + 1)) + turn
+    taking_part = items.where(~F.col("is_line") | (period % 2 == 0)).withColumn("period", F.floor(period / 2))
+    block = Window.partitionBy(*_BLOCK)
+    has_chance = (F.count_if("is_line").over(block) > 0) & (F.count_if(~F.col("is_line")).over(block) >= 2)
+    blocks = taking_part.drop("line_fields", "posting_fields").withColumn("has_chance", has_chance).where("has_chance")
+    settle = partial(subset_sums.settle_block, max_days_late)
+    return blocks.groupBy(*_BLOCK).applyInPandas(lambda rows: settle(rows), "line string, posting string, parts long")
 
 
 def _lines(statement: DataFrame) -> DataFrame:
     kind = F.upper("transaction_type")
     is_debit = F.when(kind.isin("DEBIT", "CREDIT"), kind == "DEBIT").otherwise(F.col("amount") < 0)
-    line = F.struct("transaction_id", KEY, "transaction_date", "description", "currency", "amount").alias("line")
-    return _in_blocks(statement, line, "transaction_date", F.abs("amount"), is_debit)
+    fields = F.struct("transaction_id", KEY, "transaction_date", "description", "currency", "amount")
+    return _items(statement, "line", fields, "transaction_id", "transaction_date", F.abs("amount"), is_debit)
 
 
 def _postings(ledger: DataFrame) -> DataFrame:
     unreferenced = ledger.where(F.coalesce(clean_key(KEY), F.lit("")).isin(*PLACEHOLDER_REFERENCES))
-    posting = F.struct(*[name for name in ledger.columns if name != "received_at"]).alias("posting")
-    return _in_blocks(unreferenced, posting, "posting_date", F.abs(net_amount()), net_amount() > 0)
-
-
-def _in_blocks(rows: DataFrame, whole: Column, day: str, magnitude: Column, is_debit: Column) -> DataFrame:
-    """Each distinct row twice: under its description and under its payee."""
-    texts = {"description": plain_text("description"), "payee": payee("description")}
-    blocked = rows.select(
-        whole,
-        F.col(day).alias("day"),
-        magnitude.alias("magnitude"),
+    fields, net = F.struct(*[name for name in ledger.columns if name != "received_at"]), net_amount()
+    return _items(unreferenced, "posting", fields, "gl_transaction_id", "posting_date", F.abs(net), net > 0)
+
+
+def _items(
+    rows: DataFrame, side: str, fields: Column, id_column: str, day: str, magnitude: Column, is_debit: Column
+) -> DataFrame:
+    """Lines or postings in one shape, each known as a ``row`` by a hash of its fields."""
+    shaped = rows.select(
+        F.md5(F.to_json(fields)).alias("row"),
+        fields.alias(f"{side}_fields"),
+        F.lit(side == "line").alias("is_line"),
+        F.col(id_column).alias("id"),
+        F.unix_date(day).alias("day"),
+        (magnitude / CENT).cast("long").alias("cents"),
         "currency",
         is_debit.alias("is_debit"),
-        as_rows({"matched_on": name, "text": text} for name, text in texts.items()),
-    )
-    return blocked.where("magnitude > 0 AND text != '' AND day IS NOT NULL AND currency IS NOT NULL")
-
-
-def _bundles(postings: DataFrame, max_days: int) -> DataFrame:
-    """Every bundle's stretch, ``stranger``, number of ``parts`` and total ``magnitude``."""
-    days = postings.groupBy(*_BLOCK, "day").agg(F.sum("magnitude").alias("booked"), F.count("*").alias("postings"))
-    calendar = Window.partitionBy(*_BLOCK).orderBy(F.unix_date("day"))
-    figures = {"last_day": F.max("day"), "magnitude": F.sum("booked"), "parts": F.sum("postings")}
-    lengths = [
-        F.struct(*[figure.over(calendar.rangeBetween(0, length)).alias(name) for name, figure in figures.items()])
-        for length in range(max_days + 1)
-    ]
-    starts = days.select(*_BLOCK, F.col("day").alias("first_day"), F.array_distinct(F.array(*lengths)).alias("lengths"))
-    whole = materialize(starts.select(*_BLOCK, "first_day", F.inline("lengths")).where("parts >= 2"))
-    all_but_one = _members(whole.withColumnRenamed("magnitude", "total").where("parts >= 3"), postings).select(
-        *_STRETCH,
-        (F.col("total") - F.col("magnitude")).alias("magnitude"),
-        (F.col("parts") - 1).alias("parts"),
-        F.col("posting").alias("stranger"),
+        plain_text("description").alias("text"),
+        payee("description").alias("wanted"),
     )
-    return stack([whole, all_but_one])
-
-
-def _members(stretches: DataFrame, postings: DataFrame) -> DataFrame:
-    days = stretches.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
-    return balanced_join(postings, days, [*_BLOCK, "day"])
+    return shaped.where("cents > 0 AND text != '' AND day IS NOT NULL AND currency IS NOT NULL")
