@@ -1,29 +1,31 @@
-"""The distribution of the amount gaps within pairs, as a guide to choosing a tolerance."""
+"""The distribution of the amount gaps within pairs, as a guide to choosing a tolerance.
+
+Each quantile is closed in on by counting, exactly and over all pairs, those whose gap is at most a few trial limits.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import as_rows
+from tieout.frames import stack, unless_empty
+from tieout.functions.money import CENT
 from tieout.operators.books import KEY, Books
-from tieout.operators.ordering import OrderedGroups, exact_quantiles
+from tieout.operators.ordering import OrderedGroups
 from tieout.operators.pair_counts import hot_and_crowded_keys
-from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.skew import attach_bounded, lookup, salted_join
 from tieout.sources.staging import materialize
 
-# The quantile sketch places an estimate within 1 / SKETCH_ACCURACY of the gaps from its true position.
-SKETCH_ACCURACY = 2_000
+# The search ends when an estimate lies within this share of the pairs from its position.
+POSITION_ERROR = 0.005
 
-# Below this amount a double still tells all cents apart.
-EXACT_AS_DOUBLE = 10**13
+# Into how many parts each step cuts the range in which a quantile lies, on a logarithmic scale.
+_PARTS = 8
 
-# The number of weighted amounts that stand in for one side of a crowded reference.
-POINTS_PER_SIDE = 2_000
+# In cents, more than any gap between two amounts of money.
+_ANY_GAP = 4 * 10**18
 
 
 def gap_quantiles(books: Books, percent_levels: Sequence[int]) -> DataFrame:
@@ -32,66 +34,85 @@ def gap_quantiles(books: Books, percent_levels: Sequence[int]) -> DataFrame:
     Each estimate is a gap that occurs, within 0.5% of the pairs from the level's position.
     """
     lines, postings = (side.dropna(subset=[KEY, "magnitude"]) for side in books.items())
-    lines = lines.select(KEY, "currency", F.col("magnitude").alias("charged"))
-    postings = postings.select(KEY, F.col("magnitude").alias("booked"))
-    hot, crowded = hot_and_crowded_keys(lines, postings, [KEY])
-    groups = _sketched_quantiles(_gaps(lines, postings, hot), percent_levels) if crowded is None else None
-    if groups is None:
-        groups = _weighted_quantiles(lines, postings, hot, crowded, percent_levels)
-    levels = [
-        {"percent_level": level, "gap_count": F.col("gap_count"), "gap_estimate": F.col(f"at_{level}")}
-        for level in percent_levels
-    ]
-    return groups.select("currency", as_rows(levels))
-
-
-def _gaps(lines: DataFrame, postings: DataFrame, hot: DataFrame | None) -> DataFrame:
-    pairs = salted_join(lines, postings, [KEY], "inner", hot)
-    return pairs.withColumn("gap", F.expr("abs(charged - booked)")).where("gap > 0")
-
-
-def _sketched_quantiles(gaps: DataFrame, percent_levels: Sequence[int]) -> DataFrame | None:
-    """Quantiles from Spark's sketch; None if it has blurred the cents of one, as it keeps values as doubles."""
-    sketch = F.percentile_approx("gap", [level / 100 for level in percent_levels], SKETCH_ACCURACY)
-    estimates = [sketch[place].alias(f"at_{level}") for place, level in enumerate(percent_levels)]
-    groups = materialize(gaps.groupBy("currency").agg(F.count("*").alias("gap_count"), *estimates))
-    return groups if groups.where(F.col(f"at_{max(percent_levels)}") >= EXACT_AS_DOUBLE).isEmpty() else None
-
-
-def _weighted_quantiles(
-    lines: DataFrame,
-    postings: DataFrame,
-    hot: DataFrame | None,
-    crowded: DataFrame | None,
-    percent_levels: Sequence[int],
-) -> DataFrame:
-    """Quantiles from a histogram of gaps. Crowded references pair weighted stand-ins instead of all m x n rows."""
-    left = _stand_ins(lines, [KEY, "currency"], "charged", crowded).withColumnRenamed("weight", "lines")
-    right = _stand_ins(postings, [KEY], "booked", crowded).withColumnRenamed("weight", "postings")
-    histogram = _gaps(left, right, hot).groupBy("currency", "gap").agg(F.expr("sum(lines * postings) AS pairs"))
-    levels = {f"at_{level}": Fraction(level, 100) for level in percent_levels}
-    estimates = exact_quantiles(materialize(histogram), ["currency"], "gap", "pairs", levels).drop("pairs")
-
-    pairing = Reconciliation(lines, postings, KEY, ["charged:booked"])
-    counts = pairing.count_flagged({"gap_count": pairing.comparisons}, by=["currency"])
-    return lookup(materialize(estimates), counts, ["currency"], null_is_value=True)
-
-
-def _stand_ins(side: DataFrame, group: Sequence[str], amount: str, crowded: DataFrame | None) -> DataFrame:
-    """Ordinary rows with ``weight`` 1, and for crowded references a bounded number of amounts with more weight.
-
-    Neighbouring amounts are merged into bins, each a small share of the rows that don't hold the group's commonest
-    amount. Those rows alone account for that many differing pairs, so the error stays small even if most pairs agree.
+    cents = (F.col("magnitude") / CENT).cast("long")
+    lines = lines.select(KEY, F.struct("currency").alias("group"), cents.alias("charged"))
+    counter = _PairCounter(lines, postings.select(KEY, cents.alias("booked")))
+
+    # A quantile lies above `low` and at most at `high`, which is a gap that `through` pairs don't exceed.
+    ends = counter.count(lines.select("group").distinct().withColumn("limits", F.lit([0, _ANY_GAP])))
+    ranges = ends.selectExpr("group", "counts[0].pairs AS equal", "counts[1].pairs AS through", "counts[1].gap AS high")
+    ranges = ranges.withColumns({"gap_count": F.expr("through - equal"), "low": F.lit(0).cast("long")})
+    ranges = ranges.where("gap_count > 0").withColumn("percent_level", F.explode(F.lit(list(percent_levels))))
+    target = F.expr("equal + (CAST(gap_count AS decimal(22,0)) * percent_level + 99) DIV 100")
+    ranges = materialize(ranges.withColumn("target", target))
+    is_wide = f"through - target > {POSITION_ERROR} * gap_count AND high - low > 1"
+    while (wide := unless_empty(ranges.where(is_wide))) is not None:
+        ranges = materialize(stack([ranges.where(f"NOT ({is_wide})"), _narrowed(wide, counter)]))
+    # Where levels are closer than the error, taking the least of the later estimates keeps them in order.
+    in_order = "min(high) OVER (PARTITION BY group ORDER BY percent_level DESC)"
+    estimate = f"CAST({in_order} * {CENT} AS decimal(20,2)) AS gap_estimate"
+    return ranges.selectExpr("group.currency", "percent_level", "gap_count", estimate)
+
+
+def _narrowed(ranges: DataFrame, counter: _PairCounter) -> DataFrame:
+    cuts = [F.expr(f"bigint((low + 1) * pow(high / (low + 1), {part / _PARTS}))") for part in range(1, _PARTS)]
+    # The cent below the upper end settles at once a quantile that falls into a run of equal gaps.
+    inside = [F.greatest(F.col("low") + 1, F.least(cut, F.col("high") - 1)) for cut in (*cuts, F.col("high"))]
+    trials = ranges.groupBy("group").agg(F.array_distinct(F.flatten(F.collect_list(F.array(*inside)))).alias("limits"))
+    counted = ranges.join(counter.count(trials), "group")
+    short = F.array_max(F.filter("counts", lambda count: count["pairs"] < F.col("target")))
+    enough = F.array_min(F.filter("counts", lambda count: count["pairs"] >= F.col("target")))
+    ends = {
+        "low": F.greatest("low", short["limit"]),
+        "high": F.least("high", enough["gap"]),
+        "through": F.least("through", enough["pairs"]),
+    }
+    return counted.withColumns(ends).drop("counts")
+
+
+class _PairCounter:
+    """Exact counts of the pairs with at most a given gap. How a reference is counted never changes a count.
+
+    The pairs of most references are listed once, as a histogram. Those of a reference with many rows on both sides are
+    never formed: each line reads off a running count of the postings in order of amount.
+    """
+
+    def __init__(self, lines: DataFrame, postings: DataFrame):
+        hot, crowded = hot_and_crowded_keys(lines, postings, [KEY])
+        self._swept = None
+        if crowded is not None:
+            packed = [attach_bounded(side, crowded, [KEY], "left_semi") for side in (lines, postings)]
+            self._swept = [materialize(side.groupBy(*side.columns).count()) for side in packed]
+            lines, postings = (attach_bounded(side, crowded, [KEY], "left_anti") for side in (lines, postings))
+        pairs = salted_join(lines, postings, [KEY], "inner", hot).withColumn("gap", F.expr("abs(charged - booked)"))
+        self._histogram = materialize(pairs.groupBy("group", "gap").agg(F.count("*").alias("pairs")))
+
+    def count(self, trials: DataFrame) -> DataFrame:
+        """For each ``group`` and its ``limits``, the ``counts``: the ``limit``, its ``pairs`` and largest ``gap``."""
+        trials = materialize(trials)
+
+        def tried(rows: DataFrame) -> DataFrame:
+            return lookup(rows, trials, ["group"], "inner").withColumn("limit", F.explode("limits")).drop("limits")
+
+        parts = [tried(self._histogram).where("gap <= limit")]
+        parts += [trials.selectExpr("group", "explode(limits) AS limit", "0L AS pairs")]
+        if self._swept:
+            parts.append(_sweep(tried(self._swept[0]), self._swept[1]))
+        counts = stack(parts).groupBy("group", "limit").agg(F.sum("pairs").alias("pairs"), F.max("gap").alias("gap"))
+        return counts.groupBy("group").agg(F.expr("array_sort(collect_list(struct(limit, pairs, gap))) AS counts"))
+
+
+def _sweep(lines: DataFrame, postings: DataFrame) -> DataFrame:
+    """The postings within a limit of a line are those up to the limit above it, less those beyond it below.
+
+    The lower end is found in the same way on negated amounts, which also gives the nearest posting on that side.
     """
-    if crowded is None:
-        return side.withColumn("weight", F.lit(1))
-    ordinary = attach_bounded(side, crowded, [KEY], "left_anti").withColumn("weight", F.lit(1))
-    counted = materialize(attach_bounded(side, crowded, [KEY], "left_semi").groupBy(*group, amount).count())
-    bin_rows = F.greatest(F.floor((F.sum("count") - F.max("count")) / POINTS_PER_SIDE), F.lit(1))
-    sizes = materialize(counted.groupBy(*group).agg(bin_rows.alias("bin_rows")))
-    ranked = OrderedGroups(counted, group, [amount]).running_sum("through", F.col("count")).rows
-    # An amount whose rows reach into another bin keeps a bin of its own.
-    bins = [F.expr("(through - count) DIV bin_rows"), F.expr("(through - 1) DIV bin_rows")]
-    binned = lookup(ranked, sizes, group, null_is_value=True, keys_like=counted).groupBy(*group, *bins)
-    points = binned.agg(F.max(F.struct("count", amount))[amount].alias(amount), F.sum("count").alias("weight"))
-    return ordinary.unionByName(points.select(*group, amount, "weight"))
+    sign = F.explode(F.lit([1, -1]))
+    ends = lines.withColumn("sign", sign).selectExpr("*", "sign * charged + limit AS at", "0L AS postings")
+    amounts = postings.withColumn("sign", sign).selectExpr(KEY, "sign", "sign * booked AS at", "count AS postings")
+    points = stack([ends, amounts]).withColumn("is_end", F.isnotnull("limit"))
+    swept = OrderedGroups(points, [KEY, "sign"], ["at", "is_end"])
+    swept = swept.running_sum("reached", F.col("postings")).group_sum("every", F.col("postings"))
+    swept = swept.running_max("nearest", F.when(~F.col("is_end"), F.col("at"))).rows.where("is_end")
+    pairs = "count * if(sign = 1, reached, reached - every) AS pairs"
+    return swept.selectExpr("group", "limit", pairs, "nearest - sign * charged AS gap")
