@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.functions.columns import as_rows
 from tieout.functions.dates import utc_day
 from tieout.functions.money import size_class
 from tieout.functions.text import payee
@@ -14,9 +15,6 @@ from tieout.sources.staging import materialize
 # A payee's habits are blended with everybody's, which weigh as much as this many of its own lines.
 PRIOR_LINES = 10
 
-# The values of a trait are hashed into this many slots, which bounds a payee's profile however dirty the data is.
-SLOTS_PER_TRAIT = 4_096
-
 
 def score_anomalies(statement: DataFrame) -> DataFrame:
     """Add to each line its ``anomaly_score``, the ``main_reason`` for it, and its ``anomaly_rank``, 1 for the oddest.
@@ -26,17 +24,10 @@ def score_anomalies(statement: DataFrame) -> DataFrame:
     The score adds up the surprise at each trait, in bits and rounded to three places. Equal scores share a rank.
     A missing value adds nothing: finding those is the work of the validation rules.
     """
-    traits = _traits()
-    slots = {
-        f"_{name}": place * SLOTS_PER_TRAIT + F.pmod(F.hash(value), F.lit(SLOTS_PER_TRAIT))
-        for place, (name, value) in enumerate(traits.items())
-    }
-    lines = statement.withColumns({"_payee": F.coalesce(payee("description"), F.lit("")), **slots})
-    profiled = lookup(lines, _profiles(lines, list(slots)), ["_payee"])
-    bits = {name: F.when(value.isNull(), 0.0).otherwise(F.expr(f"_bits[_{name}]")) for name, value in traits.items()}
-    reasons = [F.struct(value.alias("bits"), F.lit(name).alias("trait")) for name, value in bits.items()]
-    score, reason = F.round(sum(bits.values()), 3), F.greatest(*reasons)["trait"]
-    scored = materialize(profiled.select(*statement.columns, score.alias("anomaly_score"), reason.alias("main_reason")))
+    traits = {name: value.cast("string") for name, value in _traits().items()}
+    party = F.coalesce(payee("description"), F.lit("")).alias("payee")
+    lines = statement.withColumn("_mix", F.struct(party, *[value.alias(name) for name, value in traits.items()]))
+    scored = materialize(lookup(lines, _score_mixes(lines, list(traits)), ["_mix"]).drop("_mix"))
     return scored.join(F.broadcast(_ranks(scored)), "anomaly_score").select(*scored.columns, "anomaly_rank")
 
 
@@ -52,24 +43,25 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _profiles(lines: DataFrame, slot_columns: list[str]) -> DataFrame:
-    """Per payee, the map ``_bits`` from each slot to its surprise: minus the binary logarithm of its smoothed share."""
-    sightings = lines.select("_payee", F.explode(F.array(*slot_columns)).alias("slot"))
-    counts = materialize(sightings.groupBy("_payee", "slot").count())
-    # Every line fills one slot per trait, so the sum over all slots, divided by the traits, is a number of lines.
-    traits = len(slot_columns)
-    per_slot = counts.groupBy("slot").agg(F.sum("count").alias("lines"))
-    overall = per_slot.selectExpr("slot", f"lines / (sum(lines) OVER () / {traits}) AS overall_share")
-    habits = counts.join(F.broadcast(overall), "slot").groupBy("_payee").agg(
-        (F.sum("count") / traits).alias("lines"),
-        F.collect_list(F.struct("slot", "count", "overall_share")).alias("seen"),
-    )
-
-    def surprise(seen: Column) -> Column:
-        share = (seen["count"] - 1 + PRIOR_LINES * seen["overall_share"]) / (F.col("lines") - 1 + PRIOR_LINES)
-        return F.struct(seen["slot"], -F.log2(share))
-
-    return materialize(habits.select("_payee", F.map_from_entries(F.transform("seen", surprise)).alias("_bits")))
+def _score_mixes(lines: DataFrame, traits: list[str]) -> DataFrame:
+    """The score and reason of each distinct ``_mix`` of a payee and trait values."""
+    # In an array, a missing value joins like any other.
+    each_trait = as_rows({"trait": name, "value": F.array(f"_mix.{name}")} for name in traits)
+    sightings = materialize(lines.groupBy("_mix").count()).select("_mix", "_mix.payee", "count", each_trait)
+
+    def with_lines(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return lookup(rows, materialize(counts.groupBy(*keys).agg(F.sum("own").alias(name))), keys, keys_like=counts)
+
+    habit = ["payee", "trait", "value"]
+    counts = materialize(sightings.groupBy(*habit).agg(F.sum("count").alias("own")))
+    compared = with_lines(with_lines(counts, ["trait", "value"], "everybody"), ["payee", "trait"], "of_payee")
+    overall_share = F.col("everybody") / max(lines.count(), 1)
+    share = (F.col("own") - 1 + PRIOR_LINES * overall_share) / (F.col("of_payee") - 1 + PRIOR_LINES)
+    # Decimals add up to the same score in any order.
+    bits = F.when(F.col("value")[0].isNull(), 0.0).otherwise(-F.log2(share)).cast("decimal(15,9)")
+    surprises = lookup(sightings, materialize(compared.select(*habit, bits.alias("bits"))), habit)
+    score, reason = F.round(F.sum("bits"), 3).cast("double"), F.max(F.struct("bits", "trait"))["trait"]
+    return surprises.groupBy("_mix").agg(score.alias("anomaly_score"), reason.alias("main_reason"))
 
 
 def _ranks(scored: DataFrame) -> DataFrame:

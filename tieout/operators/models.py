@@ -1,4 +1,4 @@
-"""Models that help to clear exceptions, trained with Spark ML.
+"""Models that help to clear exceptions.
 
 Features are plain column expressions, so training and scoring stay in the JVM. Rows with equal features are counted
 before training, which shrinks the data that each iteration reads.
@@ -10,31 +10,29 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexerModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.frames import literal_frame
 from tieout.functions.columns import total
 from tieout.functions.money import CENT, net_amount, size_class
 from tieout.functions.text import clean_key, words
 from tieout.operators.audit import new_run_id
+from tieout.operators.skew import balanced_join, lookup
 from tieout.sources.staging import materialize, new_folder
 from tieout.sources.stored import StoredTable
 
 HASHED_FEATURES = 1 << 15
 
-# A model holds one weight per hashed feature and account, and must fit in a task.
-MAX_ACCOUNTS = 2_000
-
 
 @dataclass(frozen=True)
 class _Model(ABC):
-    """A fitted pipeline that reads the array of text ``traits`` which ``traits()`` derives from a row."""
+    """A model saved at ``path``, which reads the array of text ``traits`` that ``traits()`` derives from a row."""
 
-    fitted: PipelineModel
+    path: str
 
     @staticmethod
     @abstractmethod
@@ -47,7 +45,7 @@ class _Model(ABC):
         finished = _trainings(spark, folder).loads()
         if not finished:
             raise FileNotFoundError(f"{folder} holds no model")
-        return cls(PipelineModel.load(f"{folder}/{finished[-1]}"))
+        return cls(f"{folder}/{finished[-1]}")
 
     @classmethod
     def train(cls, rows: DataFrame, label: str, folder: str | None = None) -> Self:
@@ -56,18 +54,14 @@ class _Model(ABC):
         folder = folder or new_folder(spark, "model")
         labelled = rows.select(cls.traits().alias("traits"), F.col(label).alias("answer")).where(F.isnotnull("answer"))
         examples = materialize(labelled.groupBy("traits", "answer").agg(F.count("*").alias("weight")))
-        cls._fit(examples).save(f"{folder}/{version}")
+        cls._fit(examples, f"{folder}/{version}")
         _trainings(spark, folder).append(version, examples.agg(total("weight").alias("training_rows")))
-        # A freshly fitted model holds on to its session, which can't always be sent to tasks. A loaded one doesn't.
-        return cls(PipelineModel.load(f"{folder}/{version}"))
+        return cls(f"{folder}/{version}")
 
     @classmethod
     @abstractmethod
-    def _fit(cls, examples: DataFrame) -> PipelineModel:
-        """Fit to distinct ``traits`` with their ``answer`` and ``weight``."""
-
-    def _apply(self, rows: DataFrame) -> DataFrame:
-        return self.fitted.transform(rows.withColumn("traits", self.traits()))
+    def _fit(cls, examples: DataFrame, path: str) -> None:
+        """Fit to distinct ``traits`` with their ``answer`` and ``weight``, and save the result."""
 
 
 class _YesNoModel(_Model):
@@ -76,20 +70,22 @@ class _YesNoModel(_Model):
     REGULARIZATION: float
 
     @classmethod
-    def _fit(cls, examples: DataFrame) -> PipelineModel:
+    def _fit(cls, examples: DataFrame, path: str) -> None:
         examples = examples.withColumn("label", F.col("answer").cast("double"))
-        answers = [row.label for row in examples.select("label").distinct().collect()]
-        if len(answers) < 2:
-            constant = answers[0] if answers else 0.5
-            return PipelineModel([SQLTransformer(statement=f"SELECT *, {constant}D AS score FROM __THIS__")])
-        regression = LogisticRegression(weightCol="weight", regParam=cls.REGULARIZATION, standardization=False)
-        return Pipeline(stages=[_hashing(), regression.setMaxIter(25)]).fit(examples)
+        answers = examples.select("label").distinct().collect()
+        literal_frame(examples.sparkSession, answers, "label double").coalesce(1).write.parquet(f"{path}/answers")
+        if len(answers) == 2:
+            regression = LogisticRegression(weightCol="weight", regParam=cls.REGULARIZATION, standardization=False)
+            regression.setMaxIter(25).fit(_hashed(examples)).save(f"{path}/regression")
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability, never null, that the label is true."""
-        scored = self._apply(rows)
-        score = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("score")
-        return scored.select(*rows.columns, score.alias(name))
+        answers = [row.label for row in rows.sparkSession.read.parquet(f"{self.path}/answers").collect()]
+        if len(answers) < 2:
+            return rows.withColumn(name, F.lit(answers[0] if answers else 0.5))
+        regression = LogisticRegressionModel.load(f"{self.path}/regression")
+        scored = regression.transform(_hashed(rows.withColumn("traits", self.traits())))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
 class MissingRisk(_YesNoModel):
@@ -137,7 +133,7 @@ class MatchScorer(_YesNoModel):
             "days_late": F.signum(days_late) * F.ceil(F.log2(F.abs(days_late) + 1)),
             "same_currency": F.upper(bank["currency"]) == F.upper(ledger["currency"]),
             "typos": F.when(ledger["reference_number"].rlike("[0-9]"), typos),
-            "same_payee": F.get(bank_words, 0) == F.get(ledger_words, 0),
+            "same_start": F.get(bank_words, 0) == F.get(ledger_words, 0),
             "same_text": bank["description"] == ledger["description"],
             "shared_words": F.round(3 * F.try_divide(shared_words, F.size(ledger_words))),
         }
@@ -147,10 +143,15 @@ class MatchScorer(_YesNoModel):
 class AccountCoder(_Model):
     """Which ledger account a posting belongs to, judged by its description, amounts and currency.
 
-    Naive Bayes trains in a single aggregation however many accounts there are. Its confidence runs high, so use it
-    to rank postings rather than as a probability.
+    This is naive Bayes as a table with a row per trait and account that occur together, so neither is limited in
+    number. Distinct postings are scored by a join. The confidence runs high: use it to rank, not as a probability.
     """
 
+    SMOOTHING = 0.05
+
+    # The trait that every posting has. It brings in each account's prior.
+    _ALWAYS = "#"
+
     @staticmethod
     def traits() -> Column:
         side = F.when(net_amount() > 0, "debit").when(net_amount() < 0, "credit").otherwise("neither")
@@ -160,22 +161,36 @@ class AccountCoder(_Model):
         return F.concat(sided_words, _named({"size": size, "currency": F.col("currency")}))
 
     @classmethod
-    def _fit(cls, examples: DataFrame) -> PipelineModel:
-        accounts = sorted(row[0] for row in examples.select("answer").distinct().take(MAX_ACCOUNTS + 1))
-        if len(accounts) > MAX_ACCOUNTS:
-            raise ValueError(f"There are over {MAX_ACCOUNTS} accounts; train one model per part of the chart")
-        if not accounts:
-            return PipelineModel([])
-        numbered = StringIndexerModel.from_labels(accounts, "answer", "label").transform(examples)
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=accounts)
-        return Pipeline(stages=[_hashing(), NaiveBayes(weightCol="weight", smoothing=0.05), naming]).fit(numbered)
+    def _fit(cls, examples: DataFrame, path: str) -> None:
+        """An account's score is the sum of ``boost + cost * known traits`` over the rows of a posting's traits."""
+        sightings = examples.select(F.explode(F.array_distinct("traits")).alias("trait"), "answer", "weight")
+        counts = materialize(sightings.groupBy("trait", "answer").agg(F.sum("weight").alias("seen")))
+        unseen = cls.SMOOTHING * counts.select("trait").distinct().count()
+        boosts = counts.select("trait", "answer", F.log1p(F.col("seen") / cls.SMOOTHING), F.lit(0.0))
+        all_traits = F.sum(F.size(F.array_distinct("traits")) * F.col("weight"))
+        accounts = examples.groupBy(F.lit(cls._ALWAYS), "answer")
+        accounts = accounts.agg(F.log(F.sum("weight")), F.log(cls.SMOOTHING / (all_traits + unseen)))
+        boosts.union(accounts).toDF("trait", "account", "boost", "cost").write.parquet(path)
 
     def predict(self, postings: DataFrame) -> DataFrame:
         """Add ``predicted_code`` and its ``confidence``. Both are null if there was nothing to learn from."""
-        if not self.fitted.stages:
-            return postings.selectExpr("*", "string(NULL) AS predicted_code", "double(NULL) AS confidence")
-        confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-        return self._apply(postings).select(*postings.columns, "predicted_code", confidence)
+        weights = postings.sparkSession.read.parquet(self.path)
+        traits = F.array_sort(F.array_distinct(self.traits()))
+        described = postings.withColumn("_input", F.md5(F.array_join(traits, "\n")))
+        inputs = materialize(described.select("_input", traits.alias("traits")).distinct())
+        asked = inputs.select("_input", F.explode(F.array_append("traits", self._ALWAYS)).alias("trait"))
+        known = lookup(asked, weights.select("trait").distinct(), ["trait"], "left_semi")
+        of_input = Window.partitionBy("_input")
+        known = materialize(known.withColumn("known", F.count("*").over(of_input) - 1))
+        # Decimals add up to the same score in any order.
+        term = (F.col("boost") + F.col("cost") * F.col("known")).cast("decimal(18,6)")
+        scores = balanced_join(known, weights, ["trait"]).groupBy("_input", "account").agg(F.sum(term).alias("score"))
+        behind = scores.withColumn("behind", F.max("score").over(of_input) - F.col("score"))
+        best = behind.groupBy("_input").agg(
+            F.min(F.struct("behind", "account"))["account"].alias("predicted_code"),
+            F.round(1 / F.sum(F.exp(-F.col("behind"))), 6).alias("confidence"),
+        )
+        return lookup(described, materialize(best), ["_input"]).drop("_input")
 
 
 def _trainings(spark: SparkSession, folder: str) -> StoredTable:
@@ -183,8 +198,8 @@ def _trainings(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/trainings")
 
 
-def _hashing() -> HashingTF:
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+def _hashed(rows: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(rows)
 
 
 def _named(facts: dict[str, Column]) -> Column:
