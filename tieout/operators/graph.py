@@ -1,13 +1,22 @@
-"""Reachability and connected components, in a number of joins that grows only with the logarithm of the depth."""
+"""Reachability and connected components."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import balanced_join, lookup
+from tieout.frames import side_by_side, stack
+from tieout.functions.columns import total
+from tieout.operators.skew import balanced_join, count_sides, lookup
 from tieout.sources.staging import materialize
 
+# Strides are doubled only by a join that gives at most this many rows per edge.
+_JUMPS_PER_EDGE = 2
+
+_BANDS_BEFORE_MERGING = 16
+
 
 def shortest_hops(edges: DataFrame, targets: DataFrame, *, nearest_only: bool = False) -> DataFrame:
     """For each ``node``, every ``target`` that it reaches along the edges, with the fewest ``hops``.
@@ -15,24 +24,41 @@ def shortest_hops(edges: DataFrame, targets: DataFrame, *, nearest_only: bool =
     ``edges`` has the columns ``node`` and ``next``, and ``targets`` the column ``node``. A target reaches itself in 0
     hops. With ``nearest_only`` a node keeps one target: the nearest, and on a tie the smallest.
 
-    The state holds all answers shorter than some stride, and the jumps of exactly that length. Following each jump by
-    the state doubles the stride. Shortest distances have no gaps, so the search is over as soon as the longest answer
-    falls short of the stride, even if cycles would let the jumps go on for ever.
+    The search spreads from the targets. Each step joins only the frontier, the answers of the last stride of hops, with
+    the jumps of exactly that length. Where paths hardly branch, the stride doubles and a long chain takes few steps.
+    Shortest distances have no gaps, so the search ends, cycles or not, when a step finds nothing at its full length.
     """
-    answers = targets.select("node", F.col("node").alias("target"), F.lit(0).alias("hops"), F.lit(False).alias("jump"))
-    jumps = edges.select("node", F.col("next").alias("target"), F.lit(1).alias("hops"), F.lit(True).alias("jump"))
-    state, stride = materialize(answers.unionByName(jumps).dropna().distinct()), 1
-    distinct_target = F.when(F.col("jump"), F.col("target")) if nearest_only else F.col("target")
+    spark = edges.sparkSession
+    given = edges.select("node", "next"), targets.selectExpr("node", "node AS target", "0 AS hops")
+    jumps, frontier = side_by_side(spark, [partial(materialize, rows.dropna().distinct()) for rows in given])
+    identity = ["node"] if nearest_only else ["node", "target"]
+    bands, reach, stride, allowed_jumps = [frontier], 1, 1, _JUMPS_PER_EDGE * jumps.count()
+
+    def next_band() -> tuple[DataFrame, bool]:
+        known = stack(bands)
+        frontier = known.where(F.col("hops") >= reach - stride).withColumnRenamed("node", "next")
+        onward = balanced_join(jumps, frontier, ["next"]).withColumn("hops", F.col("hops") + stride)
+        best = onward.groupBy(*identity).agg(F.min(F.struct("hops", "target")).alias("best")).select("node", "best.*")
+        band = materialize(best.join(known, identity, "left_anti"))
+        return band, band.where(F.col("hops") == reach + stride - 1).isEmpty()
+
     while True:
-        landings = state.where("jump").select(F.col("node").alias("start"), F.col("target").alias("node"))
-        onward = balanced_join(landings, state, ["node"]).select(
-            F.col("start").alias("node"), "target", (F.col("hops") + stride).alias("hops"), "jump"
-        )
-        candidates = onward.unionByName(state.where("NOT jump")).groupBy("node", "jump", distinct_target.alias("_each"))
-        best = candidates.agg(F.min(F.struct("hops", "target")).alias("best")).select("node", "best.*", "jump")
-        state, stride = materialize(best), 2 * stride
-        if state.where(f"NOT jump AND hops = {stride - 1}").isEmpty():
-            return state.where("NOT jump").select("node", "target", "hops")
+        (band, is_last), doubled = side_by_side(spark, [next_band, partial(_doubled, jumps, allowed_jumps)])
+        bands, reach = [*bands, band], reach + stride
+        if is_last:
+            return stack(bands).select("node", "target", "hops")
+        jumps, stride, allowed_jumps = (jumps, stride, 0) if doubled is None else (doubled, 2 * stride, allowed_jumps)
+        if len(bands) > _BANDS_BEFORE_MERGING:
+            bands = [materialize(stack(bands))]
+
+
+def _doubled(jumps: DataFrame, allowed_rows: int) -> DataFrame | None:
+    """The jumps of twice the length; None if the degrees show that the join would give too many rows."""
+    firsts, seconds = jumps.toDF("node", "via"), jumps.toDF("via", "next")
+    joined_rows = count_sides(["via"], firsts, seconds).agg(total(F.col("_left_rows") * F.col("_right_rows")))
+    if not allowed_rows or joined_rows.first()[0] > allowed_rows:
+        return None
+    return materialize(balanced_join(firsts, seconds, ["via"]).select("node", "next").distinct())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
