@@ -41,7 +41,8 @@ class Rule:
 
     * ``not_null``: nulls violate; NaN and empty text don't.
     * ``unique``: each row beyond the first of a value violates, null being one value.
-    * ``range``: values below ``min_value`` or above ``max_value`` violate; a missing bound is open.
+    * ``range``: values below ``min_value`` or above ``max_value`` violate; a missing bound is open. Numeric
+      bounds apply only to numbers, and to text that reads as one.
     * ``format``: values in which the Java regex ``pattern`` matches nowhere violate.
     * ``custom``: rows for which the Spark SQL ``condition`` is false violate; ``column_name`` in it stands for
       ``column``. A condition is code, so take rules only from people who may run SQL.
@@ -156,10 +157,12 @@ def _bind_range(blank: DataFrame, rule: Rule, field: StructField) -> BoundRule:
     value = column(field.name)
     if numeric_bounds and isinstance(field.dataType, StringType):
         value = value.try_cast("double")
+    elif numeric_bounds and not isinstance(field.dataType, NumericType):
+        return BoundRule(rule, F.lit(False))
     too_low = [] if rule.min_value is None else [value < rule.min_value]
     too_high = [] if rule.max_value is None else [value > rule.max_value]
     violated = any_of(too_low + too_high)
-    if numeric_bounds and isinstance(field.dataType, (NumericType, StringType)):
+    if numeric_bounds:
         return BoundRule(rule, violated)
     try:
         blank.where(violated)

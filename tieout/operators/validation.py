@@ -7,7 +7,8 @@ own column. A broken rule is reported as such and never changes the result of an
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -15,15 +16,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.frames import literal_frame, pin, stack
+from tieout.frames import literal_frame, pin, side_by_side, stack
 from tieout.functions.columns import any_of, ascending, column, holds, labels_where, quoted, ratio, total
 from tieout.operators.ordering import first_rows, first_rows_per_group
 from tieout.operators.rules import BoundRule, Rule, bind_rules, broken
 
 Rules = Iterable[Rule | Mapping[str, Any]]
 
-# Scores, in percent of rules passed, from which a dataset passes the gate, is green, and is orange.
-GATE_SCORE = 95
+# The share of its rules that a dataset must pass to get through the gate.
+REQUIRED_PASS_RATE = 0.95
+
+# Scores, in percent of rules passed, from which a dataset is green, and is orange.
 GREEN_SCORE = 90
 ORANGE_SCORE = 70
 
@@ -34,6 +37,12 @@ _RULE_FACTS = (
     "error string"
 )
 
+# How Spark words failures of storage, memory and the cluster, for which no rule is to blame.
+_OUTSIDE_FAILURE = re.compile(
+    "FAILED_READ_FILE|IOException|FileNotFoundException|OutOfMemory|ExecutorLostFailure|FetchFailed|TaskResultLost"
+    "|SPARK_JOB_CANCELLED|SparkContext was shut down"
+)
+
 
 def validate(rows: DataFrame, rules: Rules, dataset: str = "dataset") -> DataFrame:
     """One row per rule, with its ``violations``, whether it ``passed``, and the ``error`` of a broken rule.
@@ -47,19 +56,39 @@ def validate(rows: DataFrame, rules: Rules, dataset: str = "dataset") -> DataFra
 def validate_all(datasets: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> DataFrame:
     """``validate`` for several named tables in one plan, each with the rules listed under its name."""
     bound = {name: bind_rules(rows, rules.get(name, ())) for name, rows in datasets.items()}
-    results = stack(_rule_results(rows, bound[name], name) for name, rows in datasets.items())
-    if not any(rule.may_raise for rule_set in bound.values() for rule in rule_set):
-        return results
-    try:
-        return pin(results)
-    except (PySparkException, Py4JJavaError) as error:
-        if not _is_data_error(error):
-            raise
-    bound = {name: _single_out_raising(rows, bound[name]) for name, rows in datasets.items()}
-    return pin(stack(_rule_results(rows, bound[name], name) for name, rows in datasets.items()))
+    risky = [name for name in datasets if any(rule.may_raise for rule in bound[name])]
+    trials = [partial(_results_now, datasets[name], bound[name], name) for name in risky]
+    counted = side_by_side(datasets[risky[0]].sparkSession, trials) if risky else []
+    lazy = [_rule_results(rows, bound[name], name) for name, rows in datasets.items() if name not in risky]
+    return stack([*counted, *lazy])
+
+
+def validate_groups(rows: DataFrame, rules: Rules, groups: DataFrame, key: str) -> DataFrame:
+    """Apply the rules to each group of rows alone: one row per ``key`` in ``groups`` and rule, even without any rows.
+
+    ``unique`` looks only within a group. A rule that raises an error on any row is broken for all groups.
+    """
+    bound = _single_out_raising(rows, bind_rules(rows.drop(key), rules))
+    tests, unique_columns = _tests_by_position(bound)
+    surpluses = [
+        rows.groupBy(key, column(name).alias("value")).agg((F.count("*") - 1).alias("violations"), F.lit(position))
+        for position, name in unique_columns.items()
+    ]
+    parts = [
+        _count_violations(rows, tests, "position", {key: column(key)}),
+        groups.select(key, F.explode(F.lit([*tests, *unique_columns]).cast("array<int>")).alias("position")),
+        *[surplus.toDF(key, "value", "violations", "position").drop("value") for surplus in surpluses],
+    ]
+    counts = stack(parts).groupBy(key, "position").agg(total("violations").alias("violations"))
+    return _described(counts, bound).drop("position")
 
 
-def scorecard(results: DataFrame, datasets: Mapping[str, DataFrame], overall: str | None = None) -> DataFrame:
+def scorecard(
+    results: DataFrame,
+    datasets: Mapping[str, DataFrame],
+    overall: str | None = None,
+    required_pass_rate: float = REQUIRED_PASS_RATE,
+) -> DataFrame:
     """One row per dataset with its score, the share of rules passed, and the band and gate that follow from it.
 
     ``datasets`` supplies the row counts, so that a table without rules is listed too. ``overall`` names an extra
@@ -78,9 +107,15 @@ def scorecard(results: DataFrame, datasets: Mapping[str, DataFrame], overall: st
         F.count_if(~F.col("passed")).cast("int").alias("rules_failed"),
         total("violations").alias("total_violations"),
     )
+    return with_score(counts, required_pass_rate)
+
+
+def with_score(counts: DataFrame, required_pass_rate: float = REQUIRED_PASS_RATE) -> DataFrame:
+    """Add the ``validation_score``, ``band`` and ``gate_passed`` that follow from rules applied and passed."""
     score = ratio(100 * F.col("rules_passed"), F.col("rules_applied"))
     band = F.when(score >= GREEN_SCORE, "green").when(score >= ORANGE_SCORE, "orange").otherwise("red")
-    return counts.withColumns({"validation_score": score, "band": band, "gate_passed": score >= GATE_SCORE})
+    passes = ratio(F.col("rules_passed"), F.col("rules_applied")) >= required_pass_rate
+    return counts.withColumns({"validation_score": score, "band": band, "gate_passed": passes})
 
 
 def worst_rules(results: DataFrame, limit: int = 10) -> DataFrame:
@@ -149,18 +184,40 @@ class RowRules:
         )
 
 
-def _rule_results(rows: DataFrame, bound: Sequence[BoundRule], dataset: str) -> DataFrame:
-    facts, tests, surpluses = [], {}, []
+def _results_now(rows: DataFrame, bound: Sequence[BoundRule], dataset: str) -> DataFrame:
+    try:
+        return pin(_rule_results(rows, bound, dataset))
+    except (PySparkException, Py4JJavaError) as error:
+        if _OUTSIDE_FAILURE.search(str(error)):
+            raise
+    return pin(_rule_results(rows, _single_out_raising(rows, bound), dataset))
+
+
+def _tests_by_position(bound: Sequence[BoundRule]) -> tuple[dict[int, Column], dict[int, str]]:
+    """The tests of single rows, which never fire for a broken rule, and the columns that must be unique."""
+    tests, unique_columns = {}, {}
     for position, item in enumerate(bound, 1):
-        rule = item.rule
-        facts.append((position, rule.rule_id, rule.label, rule.rule_type, rule.column, item.error_code, item.error))
-        if rule.rule_type == "unique" and item.error_code is None:
-            surpluses.append(_count_surplus(rows, rule.column).withColumn("position", F.lit(position)))
+        if item.rule.rule_type == "unique" and item.error_code is None:
+            unique_columns[position] = item.rule.column
         else:
             tests[position] = F.lit(False) if item.violated is None else item.violated
+    return tests, unique_columns
+
+
+def _described(counts: DataFrame, bound: Sequence[BoundRule]) -> DataFrame:
+    facts = [
+        (at, item.rule.rule_id, item.rule.label, item.rule.rule_type, item.rule.column, item.error_code, item.error)
+        for at, item in enumerate(bound, 1)
+    ]
+    described = counts.join(F.broadcast(literal_frame(counts.sparkSession, facts, _RULE_FACTS)), "position")
+    return described.withColumn("passed", F.expr("error_code IS NULL AND violations = 0"))
+
+
+def _rule_results(rows: DataFrame, bound: Sequence[BoundRule], dataset: str) -> DataFrame:
+    tests, unique_columns = _tests_by_position(bound)
+    surpluses = [_count_surplus(rows, name).withColumn("position", F.lit(at)) for at, name in unique_columns.items()]
     counts = stack([_count_violations(rows, tests, "position", {}), *surpluses])
-    described = counts.join(F.broadcast(literal_frame(rows.sparkSession, facts, _RULE_FACTS)), "position")
-    return described.withColumn("dataset", F.lit(dataset)).selectExpr(
+    return _described(counts, bound).withColumn("dataset", F.lit(dataset)).selectExpr(
         "rule_id",
         "dataset",
         "rule_name",
@@ -168,7 +225,7 @@ def _rule_results(rows: DataFrame, bound: Sequence[BoundRule], dataset: str) ->
         "target_column",
         "total_rows",
         "violations",
-        "error_code IS NULL AND violations = 0 AS passed",
+        "passed",
         "coalesce(try_divide(100 * violations, total_rows), 0) AS violation_percentage",
         "error_code IS NOT NULL AS has_error",
         "error",
@@ -199,37 +256,25 @@ def _count_surplus(rows: DataFrame, name: str) -> DataFrame:
 
 def _single_out_raising(rows: DataFrame, bound: Sequence[BoundRule]) -> list[BoundRule]:
     """Mark as broken each rule that raises an error on some row, found by halving the set of suspects."""
-
-    def try_together(suspects: Sequence[BoundRule]) -> None:
-        _count_violations(rows, dict(enumerate(rule.violated for rule in suspects)), "position", {}).collect()
-
-    errors = _failures([rule for rule in bound if rule.may_raise], try_together)
+    errors = _failures(rows, [rule for rule in bound if rule.may_raise])
     codes = {"custom": "bad_condition", "range": "bad_bounds"}
     return [broken(item.rule, codes[item.rule.rule_type], errors[item]) if item in errors else item for item in bound]
 
 
-def _failures(
-    suspects: Sequence[BoundRule], attempt: Callable[[Sequence[BoundRule]], None]
-) -> dict[BoundRule, Exception]:
+def _failures(rows: DataFrame, suspects: Sequence[BoundRule]) -> dict[BoundRule, Exception]:
+    """A rule is at fault if it fails alone while its columns can be read. Any other failure stops the job."""
     if not suspects:
         return {}
     try:
-        attempt(suspects)
+        _count_violations(rows, dict(enumerate(rule.violated for rule in suspects)), "position", {}).collect()
         return {}
     except (PySparkException, Py4JJavaError) as error:
-        if not _is_data_error(error):
+        if _OUTSIDE_FAILURE.search(str(error)):
             raise
         if len(suspects) == 1:
+            wording = f"{suspects[0].rule.column} {suspects[0].rule.condition}".lower()
+            mentioned = [quoted(name) for name in rows.columns if name.lower() in wording]
+            rows.select(*mentioned).write.format("noop").mode("append").save()
             return {suspects[0]: error}
     middle = len(suspects) // 2
-    return {**_failures(suspects[:middle], attempt), **_failures(suspects[middle:], attempt)}
-
-
-def _is_data_error(error: Exception) -> bool:
-    """Whether an expression is at fault. A lost executor or an unreadable file must stop the job instead.
-
-    SQLSTATE class 22 is a data exception, 42 an invalid expression, and P0 an error raised on purpose.
-    """
-    message = str(error)
-    state = re.search(r"SQLSTATE: (\w{5})", message)
-    return state[1].startswith(("22", "42", "P0")) if state else "PatternSyntaxException" in message
+    return {**_failures(rows, suspects[:middle]), **_failures(rows, suspects[middle:])}

@@ -79,8 +79,14 @@ def top_failing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rules that are in force but broken, with what is wrong, so that their owners can repair them."""
-    results = validate_all(read_tables(spark, data_dir, *VALIDATED), _rules(spark, data_dir, *VALIDATED))
+    """The stored rules that are in force but broken, with what is wrong, so that their owners can repair them.
+
+    A shared rule is listed for each table on which it is broken.
+    """
+    rules = _rules(spark, data_dir, *VALIDATED, SHARED)
+    for dataset in (STATEMENT, LEDGER):
+        rules[dataset] += rules[SHARED]
+    results = validate_all(read_tables(spark, data_dir, *VALIDATED), rules)
     return results.where("has_error").select("rule_id", "dataset", "rule_name", "total_rows", "error_code", "error")
 
 
