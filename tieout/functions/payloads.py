@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The JSON types, as Spark's variant type names them, that may be read as each SQL type.
@@ -15,12 +15,15 @@ _JSON_TYPES = {
 }
 
 
-def parse_payload(payload: str = "payload") -> Column:
-    """The payload as a variant; null unless the whole text is one JSON value without repeated keys.
+def parse_payload(spark: SparkSession, payload: str = "payload") -> Column:
+    """The payload as a variant; null unless the whole text is one JSON value. Of repeated keys the last one counts.
+
+    JSON allows repeated keys, but Spark accepts them only by a setting of the session, which is switched on here.
 
     Spark's parser stops after the first value and overlooks what follows. So the text is parsed inside a list that
     ends with its own hash, which is found in second place only if the text was exactly one value.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(payload)
     sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
     whole = F.filter(F.array(sealed), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)

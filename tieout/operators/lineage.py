@@ -27,7 +27,7 @@ LOG_ORDER = ["event_ts", "run_id", "seq", "event_id"]
 def parsed(log: DataFrame, event_type: str | None = None) -> DataFrame:
     """The log's rows, or those of one type, with the payload as the variant ``document``; null if it is damaged."""
     rows = log if event_type is None else log.where(F.col("event_type") == event_type)
-    return rows.withColumn("document", parse_payload())
+    return rows.withColumn("document", parse_payload(log.sparkSession))
 
 
 def figure(path: str, data_type: str) -> Column:
@@ -196,7 +196,7 @@ def _parent_links(log: DataFrame) -> DataFrame:
 
 def _parent_findings(log: DataFrame) -> DataFrame:
     # Only the payloads of reconciliations are parsed.
-    stated = log.withColumn("document", F.when(F.col("event_type") == RECONCILIATION, parse_payload()))
+    stated = log.withColumn("document", F.when(F.col("event_type") == RECONCILIATION, parse_payload(log.sparkSession)))
     totals = F.array(*[figure(f"match_results.total_records_source{side}", "double") for side in (1, 2)])
     each_parent = F.posexplode("parent_ids").alias("place", "parent")
     links = stated.select("event_id", "event_ts", totals.alias("totals"), each_parent)
