@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.frames import stack
+from tieout.functions.columns import holds
 from tieout.functions.dates import month_of, utc_day
 from tieout.functions.money import money_total, net_amount
 from tieout.operators.books import KEY, Books
@@ -33,24 +34,21 @@ class ReconciliationState:
         self.unreferenced = StoredTable(spark, f"{folder}/unreferenced")
 
     def apply(self, month: str, load: Books) -> None:
-        """Add the rows of one ``yyyy-MM`` month. Months come oldest first; one that is already in changes nothing."""
-        if self.references.has(month):
-            return
+        """Add what is new among all rows so far of one ``yyyy-MM`` month. A load that is already in changes nothing.
+
+        A month may be applied again when it has grown. Each side then continues after the last arrival that it had,
+        and ``ValueError`` is raised if its rows up to there are no longer as many.
+        """
         sides = {STATEMENT: load.statement, LEDGER: load.ledger}
         rows = stack(side.withColumn("dataset", F.lit(dataset)) for dataset, side in sides.items())
-        self.unreferenced.append(month, rows.where(F.isnull(KEY)))
-
-        is_bank, first_day = F.col("dataset") == STATEMENT, F.to_date(F.lit(f"{month}-01"))
-        changes = rows.where(F.isnotnull(KEY)).select(
-            KEY,
-            is_bank.cast("long").alias("bank_rows"),
-            (~is_bank).cast("long").alias("ledger_rows"),
-            F.col("amount").alias("bank_total"),
-            net_amount().alias("ledger_total"),
-            F.when(is_bank, first_day).alias("bank_since"),
-            F.when(~is_bank, first_day).alias("ledger_since"),
-        )
-        self.references.upsert(month, _combine(changes), [KEY], _combine)
+        progress = _progress(rows)
+        # Each table keeps its own progress, so a stop between the two writes loses or doubles nothing.
+        if news := _news(self.unreferenced, month, rows, progress):
+            name, new_rows = news
+            self.unreferenced.append(name, new_rows.where(F.isnull(KEY)))
+        if news := _news(self.references, month, rows, progress):
+            name, new_rows = news
+            self.references.upsert(name, _combine(_as_changes(new_rows, month)), [KEY], _combine)
 
     def read(self) -> DataFrame:
         """One row per reference with its rows, totals and status, and the months in which it came and was matched."""
@@ -67,6 +65,45 @@ class ReconciliationState:
         )
 
 
+def _progress(rows: DataFrame) -> list[int]:
+    """For the statement and then the ledger: the number of rows, and the last arrival in microseconds."""
+    arrivals = [F.when(F.col("dataset") == dataset, F.unix_micros("received_at")) for dataset in (STATEMENT, LEDGER)]
+    figures = rows.agg(*[figure(arrival) for arrival in arrivals for figure in (F.count, F.max)]).first()
+    return [figure or 0 for figure in figures]
+
+
+def _news(table: StoredTable, month: str, rows: DataFrame, progress: list[int]) -> tuple[str, DataFrame] | None:
+    """The name of the table's next load and the month's rows that it lacks; None if it has been this far before.
+
+    A load's name holds its progress, so that the two are stored in one step.
+    """
+    loads = table.loads()
+    earlier = [list(map(int, name.split("_")[2:])) for name in loads if name.split("_")[1] == month]
+    if progress in earlier:
+        return None
+    if earlier:
+        lines, last_line, postings, last_posting = earlier[-1]
+        until = F.when(F.col("dataset") == STATEMENT, last_line if lines else None)
+        is_old = holds(F.unix_micros("received_at") <= until.otherwise(last_posting if postings else None))
+        if _progress(rows.where(is_old)) != earlier[-1]:
+            raise ValueError(f"Rows of {month} that were already applied have changed; build the state anew")
+        rows = rows.where(~is_old)
+    return "_".join([f"{len(loads):06d}", month, *map(str, progress)]), rows
+
+
+def _as_changes(rows: DataFrame, month: str) -> DataFrame:
+    is_bank, first_day = F.col("dataset") == STATEMENT, F.to_date(F.lit(f"{month}-01"))
+    return rows.where(F.isnotnull(KEY)).select(
+        KEY,
+        is_bank.cast("long").alias("bank_rows"),
+        (~is_bank).cast("long").alias("ledger_rows"),
+        F.col("amount").alias("bank_total"),
+        net_amount().alias("ledger_total"),
+        F.when(is_bank, first_day).alias("bank_since"),
+        F.when(~is_bank, first_day).alias("ledger_since"),
+    )
+
+
 def _combine(states: DataFrame) -> DataFrame:
     return states.groupBy(KEY).agg(
         *[F.sum(name).alias(name) for name in ("bank_rows", "ledger_rows")],

@@ -78,8 +78,8 @@ def recon_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a stored state of all references up to date month by month, and return it.
 
-    With the ``output_dir`` of an earlier or stopped run, the job continues at the first month that isn't in yet.
-    A month is taken only once, so the tables should hold whole months.
+    With the ``output_dir`` of an earlier or stopped run, the job adds only the rows that aren't in yet, also the rest
+    of a month that was unfinished then.
     """
     books, state = read_books(spark, data_dir), ReconciliationState(spark, output_folder(spark, output_dir))
     for month in arrival_months("received_at", books.statement, books.ledger):
