@@ -82,5 +82,21 @@ def apply_corrections(
 
 
 def merge_corrections(table: StoredTable, entries: DataFrame) -> None:
-    """Apply entries to a stored ledger as its next version. Until that is complete, readers see the earlier one."""
-    table.replace(len(table.loads()), apply_corrections(table.read(), entries))
+    """Merge entries into a stored ledger, which ``corrected_ledger`` reads. Until that is complete, it is unchanged.
+
+    The table is a base and the entries since. Only entries that it lacks are written, except that after many merges
+    they are folded into a new base, so that reading doesn't get slower without end.
+    """
+    stored, load = table.read(), len(table.loads())
+    known = stored.where(F.isnotnull("entry_no")).select("entry_no")
+    new_entries = entries.dropDuplicates(["entry_no"]).join(known, "entry_no", "left_anti").select(*stored.columns)
+    if table.is_due_for_compaction():
+        table.replace(load, apply_corrections(stored, new_entries))
+    else:
+        table.append(load, new_entries)
+
+
+def corrected_ledger(table: StoredTable) -> DataFrame:
+    """A stored ledger with all entries that have been merged into it taking effect."""
+    stored = table.read()
+    return apply_corrections(stored, stored.limit(0))

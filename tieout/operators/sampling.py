@@ -6,22 +6,25 @@ the input and a retried task decides as it did before.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.frames import stack
 from tieout.functions.columns import column, quoted
 from tieout.functions.money import CENT
 from tieout.operators.ordering import OrderedGroups
+from tieout.operators.sieve import sieve_of, with_sieve
+from tieout.sources.staging import materialize
 
-# A sample is numbered in buckets. Their offsets are broadcast, so their number is bounded.
-_ROWS_PER_BUCKET = 1_000
-_MAX_BUCKETS = 1 << 20
+# The cut-off hash is first narrowed to one of the buckets that share all bits but these.
+_BUCKET_SHIFT = 52
 
 _DRAWS = 1_000_000
 
@@ -29,20 +32,33 @@ _DRAWS = 1_000_000
 def exact_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Exactly ``floor(fraction * n)`` of the n rows, without replacement. Copies are separate candidates.
 
-    The rows are shuffled by their hash and numbered, and row k is drawn whenever ``floor(fraction * k)`` steps up.
-    The numbering runs per hash bucket, offset by the sizes of the buckets before it.
+    Only hashes are shuffled for most rows: they are drawn if their hash is at most a cut-off. Copies share a hash and
+    would all stay or go together, so those rows are numbered, and row k is drawn if ``floor(fraction * k)`` steps up.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction must lie between 0 and 1, not {fraction}")
-    share = Fraction(str(fraction))
-    buckets = min(rows.count() // _ROWS_PER_BUCKET + 1, _MAX_BUCKETS)
-    hashed = _with_hash(rows, seed).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
-    earlier = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
-    offsets = hashed.groupBy("_bucket").count().select("_bucket", earlier.alias("_offset"))
-    numbered = OrderedGroups(hashed, ["_bucket"], ["_hash", *rows.columns]).position("_place").rows
-    number = (F.col("_offset") + F.col("_place")).cast("decimal(19,0)")
-    steps_up = number * share.numerator % share.denominator < share.numerator
-    return numbered.join(F.broadcast(offsets), "_bucket").where(steps_up).select(*map(quoted, rows.columns))
+    share, hashed = Fraction(str(fraction)), _with_hash(rows, seed)
+    counts = materialize(hashed.groupBy("_hash").count())
+    sieve = sieve_of(counts.where("count > 1"), F.col("_hash"))
+    hashed, counts = (with_sieve(frame, F.col("_hash"), sieve, "_repeats") for frame in (hashed, counts))
+
+    numbered = OrderedGroups(hashed.where("_repeats"), [], ["_hash", *rows.columns]).position("_place").rows
+    steps_up = F.col("_place").cast("decimal(19,0)") * share.numerator % share.denominator < share.numerator
+    singles = hashed.where(~F.col("_repeats") & (F.col("_hash") <= F.lit(_cut_off(counts, share))))
+    return stack([singles, numbered.where(steps_up)]).select(*map(quoted, rows.columns))
+
+
+def _cut_off(counts: DataFrame, share: Fraction) -> int | None:
+    """The hash up to which single rows fill the rest of the sample; None if there is no rest."""
+    bucket = F.when(~F.col("_repeats"), F.shiftright("_hash", _BUCKET_SHIFT))
+    histogram = dict(counts.groupBy(bucket).sum("count").collect())
+    wanted = math.floor(share * sum(histogram.values())) - math.floor(share * histogram.pop(None, 0))
+    for number, rows in sorted(histogram.items()):
+        if 0 < wanted <= rows:
+            ranked = OrderedGroups(counts.where(bucket == number), [], ["_hash"]).position("_place").rows
+            return ranked.where(F.col("_place") == wanted).first()["_hash"]
+        wanted -= rows
+    return None
 
 
 @dataclass(frozen=True)

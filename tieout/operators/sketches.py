@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.frames import stack
 from tieout.functions.columns import as_rows, column, total
-from tieout.operators.skew import lookup
-from tieout.sources.staging import materialize
+from tieout.operators.skew import count_sides
 
 # HyperLogLog with 2^14 registers has a standard error of about 0.8%.
 HLL_BITS = 14
@@ -19,10 +17,6 @@ HLL_BITS = 14
 # A frequent-items sketch of this size is off by at most 0.03% of the rows.
 TRACKED_ITEMS = 10_000
 
-# With 2 keys of 4 bits in each 64-bit word, a Bloom filter takes about 0.1% of absent keys for present.
-BLOOM_KEYS_PER_WORD = 2
-BLOOM_BITS_PER_KEY = 4
-
 # Sketches are merged in two steps, so that no task receives one from every input split.
 _MERGE_GROUPS = 128
 
@@ -83,21 +77,13 @@ def estimate_heavy_keys(rows: DataFrame, columns: Sequence[str], share: float =
 
 
 def screen_absent_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Keys of ``rows`` that are certainly not in ``others``, with their ``rows``; about 0.1% of them are overlooked.
+    """The non-null keys of ``rows`` that aren't in ``others``, with their ``rows``.
 
-    The Bloom filter over ``others`` is itself a table of 64-bit words. While it passes the size check it is
-    broadcast, and only absent keys are shuffled. Beyond that it is joined like any table, so it may grow freely.
+    Each task counts its keys before the one shuffle, and nothing is joined. A filter that grows with ``others`` would
+    cost more than that, so no key is overlooked.
     """
-    words = max(1, others.count() // BLOOM_KEYS_PER_WORD)
-    text = column(key).cast("string")
-    word = F.pmod(F.xxhash64(text), F.lit(words)).alias("_word")
-    places = [F.shiftright(F.hash(text), 6 * number) for number in range(BLOOM_BITS_PER_KEY)]
-    single_bits = [F.call_function("shiftleft", F.expr("1L"), place) for place in places]
-    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), single_bits)
-    bloom = materialize(others.where(text.isNotNull()).groupBy(word).agg(F.bit_or(bits).alias("_set_bits")))
-    probed = lookup(rows.where(text.isNotNull()).select(column(key), word, bits.alias("_bits")), bloom, ["_word"])
-    absent = probed.where("(coalesce(_set_bits, 0) & _bits) != _bits")
-    return absent.groupBy(column(key)).agg(F.count("*").alias("rows"))
+    absent = count_sides([key], rows, others).where(column(key).isNotNull() & (F.col("_right_rows") == 0))
+    return absent.select(column(key), F.col("_left_rows").alias("rows"))
 
 
 def _in_merge_groups(rows: DataFrame) -> DataFrame:

@@ -45,4 +45,4 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     if not table.loads():
         table.replace(0, ledger.withColumn("entry_no", F.lit(None).cast("long")))
     preparation.merge_corrections(table, entries)
-    return table.read()
+    return preparation.corrected_ledger(table)

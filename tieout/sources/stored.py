@@ -40,6 +40,10 @@ class StoredTable:
         """Whether this load has been written to its end."""
         return bool(find(self.spark, self.path, f"load={_name(load)}{{,{_WHOLE}}}/_SUCCESS"))
 
+    def is_due_for_compaction(self) -> bool:
+        """Whether so many loads have been added since the table was last written whole that it is time again."""
+        return len(self._live_folders()) >= COMPACT_AFTER_LOADS
+
     def append(self, load: int | str, rows: DataFrame) -> None:
         """Add the rows to the table."""
         if not self.has(load):
@@ -67,12 +71,11 @@ class StoredTable:
         if self.has(load):
             return
         self._require_newest(load)
-        live = self._live_folders()
-        if live and merge:
+        if merge and self._live_folders():
             touched = changes.select(F.struct(*keys).alias("_key"))
             earlier = self._versions().join(touched, F.struct(*keys) == F.col("_key"), "left_semi")
             changes = merge(_newest(earlier, keys).unionByName(changes))
-        if len(live) < COMPACT_AFTER_LOADS:
+        if not self.is_due_for_compaction():
             self._write(_name(load), changes)
         else:
             stored = self.current(keys).withColumn(_FILE, F.lit(0))
