@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -22,6 +24,8 @@ from tieout.sources.files import detect_format, load_data
 from tieout.sources.schemas import AUDIT_EVENT
 from tieout.sources.staging import materialize
 
+logger = logging.getLogger(__name__)
+
 SOURCE, TRANSFORMATION, VALIDATION, RECONCILIATION = "SOURCE", "TRANSFORMATION", "VALIDATION", "RECONCILIATION"
 RULE_CREATION = "RULE_CREATION"
 
@@ -80,15 +84,20 @@ class AuditedRun:
         return list(self._events)
 
     def load(
-        self, path: str, file_format: str = "auto", schema: StructType | str | None = None, dataset: str | None = None
+        self,
+        path: str,
+        file_format: str = "auto",
+        schema: StructType | str | None = None,
+        dataset: str | None = None,
+        **options: Any,
     ) -> Tracked:
-        """``load_data``, logged as a SOURCE. The dataset is by default named after the file.
+        """``load_data`` with any of its options, logged as a SOURCE. The dataset is by default named after the file.
 
         Text formats are parsed once and staged, since every later step reads the rows again.
         """
         file_format = detect_format(self.spark, path) if file_format == "auto" else file_format
         dataset = dataset or str(path).rstrip("/").rpartition("/")[2].partition(".")[0]
-        rows = load_data(self.spark, path, file_format, schema)
+        rows = load_data(self.spark, path, file_format, schema, **options)
         if file_format in ("csv", "json"):
             rows = materialize(rows)
         return self.source(rows, dataset, str(path), file_format)
@@ -169,10 +178,23 @@ class AuditedRun:
             rows.append((event_id, self.run_id, seq, *facts, payload))
         return literal_frame(self.spark, rows, AUDIT_EVENT)
 
+    def report(self) -> dict[str, Any]:
+        """Log and return the number of events of each type and the latest event; of equally late ones, the first."""
+        latest = max(self._events, key=lambda event_id: self._events[event_id].event_ts, default=None)
+        overview = {
+            "events": dict(Counter(event.event_type for event in self._events.values())),
+            "latest_event_id": latest,
+            "latest_event_type": latest and self._events[latest].event_type,
+            "latest_event_ts": latest and self._events[latest].event_ts,
+        }
+        logger.info("Run %s: %s", self.run_id, _to_json(overview))
+        return overview
+
     def save(self, path: str) -> DataFrame:
         """End the run: append its events to an audit table, unless it has this run already, and return them from it."""
         table = audit_table(self.spark, path)
         table.append(self.run_id, self.events().coalesce(1))
+        self.report()
         return table.read_load(self.run_id)
 
     def _log_validation(self, data: Tracked, rules: Sequence[Rule], outcomes: Sequence[Row]) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from tieout.frames import as_schema
+from tieout.frames import as_schema, is_small
 from tieout.functions.columns import column, quoted
 from tieout.sources.filesystem import find, is_file
 from tieout.sources.staging import materialize
@@ -60,8 +60,9 @@ def export_results(
     if file_format == "csv" and len(rows.columns) == 1 and not rows.where(column(*rows.columns).isNull()).isEmpty():
         raise ValueError("In a CSV file of one column a null is a blank line, which readers skip; use another format")
     flat = rows.withColumns({field.name: F.to_json(column(field.name)) for field in _as_json(rows.schema, file_format)})
-    writer = (materialize(flat).coalesce(1) if single_file else flat).write.format(file_format).options(**options)
-    writer.mode("overwrite").partitionBy(*partition_by).save(str(path))
+    if single_file:
+        flat = (flat if is_small(flat) else materialize(flat)).coalesce(1)
+    flat.write.format(file_format).options(**options).mode("overwrite").partitionBy(*partition_by).save(str(path))
     return read_export(rows.sparkSession, path, file_format, rows.schema)
 
 

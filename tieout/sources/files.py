@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tieout.frames import as_schema
+from tieout.frames import as_schema, bytes_setting, estimated_bytes
 from tieout.functions.cells import WHOLE_NUMBER, convert_cell
-from tieout.functions.columns import column, quoted
+from tieout.functions.columns import any_of, column, quoted
 from tieout.sources import decoding
+from tieout.sources.large_csv import csv_parts, has_quoted_line_breaks
+from tieout.sources.staging import new_folder
 from tieout.sources.uploads import LOADED, UPLOAD_SUFFIXES, DecodedUploads, decode_uploads, read_upload_folder
 
 logger = logging.getLogger(__name__)
@@ -23,6 +26,9 @@ MAX_SHEET_COLUMNS = 16_384
 # Quoted fields may hold doubled quotes and line breaks. Files of one folder must all have the same header.
 _CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
 
+# The reader's options that bear on where a record ends.
+_RECORD_OPTIONS = {"multiline", "sep", "delimiter", "quote", "escape", "comment", "linesep", "encoding", "charset"}
+
 
 def detect_format(spark: SparkSession, path: str) -> str:
     """The format that the path's suffix stands for, or for a folder the suffix of the files in it. Case counts."""
@@ -44,29 +50,36 @@ def load_data(
     schema: StructType | str | None = None,
     *,
     as_text: bool = False,
+    required: Sequence[str] = (),
     **options: str,
 ) -> DataFrame:
     """Read a file or folder as csv, excel, parquet or json.
 
     With a ``schema``, columns are found by name; absent ones and values that don't convert are null. Without one the
     types are inferred, which costs another pass and drops the leading zeros of CSV codes; ``as_text`` instead keeps
-    every column as text. ``options`` go to Spark's reader: ``multiLine="false"`` lets it split large CSV files, if
-    they have no line breaks inside fields.
+    every column as text. An input that lacks a ``required`` column is an error. ``options`` go to Spark's reader.
+
+    A large CSV file is read by many tasks, unless ``options`` change how its text is split into records.
     """
     path = str(path)
     file_format = detect_format(spark, path) if file_format == "auto" else file_format
     schema = None if schema is None else as_schema(schema)
     if file_format == "excel":
-        return _load_workbooks(spark, path, schema, as_text)
+        return _load_workbooks(spark, path, schema, as_text, required)
     if file_format == "csv":
         infer = str(schema is None and not as_text)
-        rows = spark.read.options(**{**_CSV_OPTIONS, "inferSchema": infer, **options}).csv(path)
+        rows = _read_csv(spark, path, {"inferSchema": infer, **options})
     elif file_format == "json" and schema is not None:
         rows = spark.read.options(**options).schema(all_text(schema)).json(path)
+        if required and not rows.isEmpty():
+            # JSON has no header: a column exists if some record fills it.
+            declared = set(required) & set(schema.names)
+            rows = rows.drop(*[name for name in declared if rows.where(column(name).isNotNull()).isEmpty()])
     elif file_format in ("json", "parquet"):
         rows = spark.read.options(**options).format(file_format).load(path)
     else:
         raise ValueError(f"Unknown format {file_format!r}; choose one of csv, excel, parquet, json")
+    _require(required, rows.columns, path)
     if schema is None and as_text:
         schema = all_text(rows.schema)
     return rows if schema is None else conform(rows, schema)
@@ -91,11 +104,38 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*[value(field).alias(field.name) for field in schema])
 
 
-def _load_workbooks(spark: SparkSession, path: str, schema: StructType | None, as_text: bool) -> DataFrame:
+def _require(required: Sequence[str], present: Sequence[str], path: str) -> None:
+    if absent := [name for name in required if name not in present]:
+        raise ValueError(f"{path} has no column {absent[0]!r}, only {list(present)}")
+
+
+def _read_csv(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
+    """Spark reads a file that may have quoted line breaks in one task. Large ones are shown to have none, or cut up."""
+    if _RECORD_OPTIONS.isdisjoint(map(str.lower, options)) and _has_large_file(spark, path):
+        if has_quoted_line_breaks(spark, path):
+            parts, path = csv_parts(spark, path), new_folder(spark, "csv-parts")
+            parts.selectExpr("string(content)").write.option("maxRecordsPerFile", 1).text(path)
+        else:
+            options = {**options, "multiLine": "false"}
+    return spark.read.options(**{**_CSV_OPTIONS, **options}).csv(path)
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether any file is larger than what one task is meant to read."""
+    files, limit = spark.read.format("binaryFile").load(path), bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return estimated_bytes(files) > limit and not files.select("length").where(F.col("length") > limit).isEmpty()
+
+
+def _load_workbooks(
+    spark: SparkSession, path: str, schema: StructType | None, as_text: bool, required: Sequence[str]
+) -> DataFrame:
     decoded = decode_uploads(read_upload_folder(spark, path, "workbook"), "excel").staged()
     unreadable = decoded.files().where(F.col("status") != LOADED).select("file_name", "problem").first()
     if unreadable:
         raise ValueError(f"Can't read {unreadable.file_name}: {unreadable.problem}")
+    lacks = any_of(~F.array_contains("header", name) for name in required)
+    for header, file_name in decoded.files().where(lacks).select("header", "file_name").take(1):
+        _require(required, header, file_name)
     if schema is None:
         schema = all_text(_workbook_schema(decoded)) if as_text else _workbook_schema(decoded)
     return decoded.records(schema, keep=()).toDF(*schema.names, "_malformed").drop("_malformed")

@@ -1,7 +1,7 @@
 """Uploaded CSV files and workbooks, held as bytes in a table or lying in a folder, as typed tables.
 
 Files are decoded in parallel, each by one task, so the work scales with their number and one bad file never
-affects another. For single large CSV files use ``load_data``, which hands them to Spark's own reader.
+affects another. A large CSV file can first be cut into small ones.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from tieout.frames import as_schema, estimated_bytes, literal_frame, stack
+from tieout.frames import as_schema, estimated_bytes, stack
 from tieout.functions.cells import PLAIN_NUMBER, WHOLE_NUMBER, convert_cell, text_to_date
 from tieout.functions.columns import any_of, holds
 from tieout.sources import decoding
+from tieout.sources.filesystem import listed_files, literal
+from tieout.sources.large_csv import csv_parts
 from tieout.sources.staging import materialize
 
 # The decoder travels with its tasks, so executors need no copy of this package.
@@ -29,6 +31,8 @@ UPLOAD_SUFFIXES = {".csv": "csv", ".xlsx": "excel", ".xls": "excel"}
 
 LOADED, UNSUPPORTED, UNREADABLE = "loaded", "unsupported", "unreadable"
 
+LARGE_CSV_BYTES = 4 << 20
+
 _DECODED = (
     "problem string, header array<string>, record_count bigint, "
     "record_no int, sheet_row int, cells array<string>, kinds string"
@@ -39,24 +43,49 @@ _BYTES_PER_TASK = 512 * 1024
 
 
 def read_upload_folder(spark: SparkSession, path: str, dataset: str, batch_id: int = 0) -> DataFrame:
-    """The files under a path, shaped like the uploads table. A file's id is a hash of its full path."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
+    """The files under a path, shaped like the uploads table and with their ``path``, of which the id is a hash."""
+    return _as_uploads(_whole_files(_files_under(spark, path), F.lit(True)), dataset, batch_id)
+
+
+def read_upload_parts(spark: SparkSession, path: str, dataset: str, batch_id: int = 0) -> DataFrame:
+    """Like ``read_upload_folder``, but a large CSV file comes as many small ones with its id, each with the header."""
+    files = _files_under(spark, path)
+    is_large = F.col("path").endswith(".csv") & (F.col("length") > LARGE_CSV_BYTES)
+    # The reader fetches a file's content unless a filter on its length or its metadata rules the file out.
+    is_whole = ~F.col("_metadata.file_name").endswith(".csv") | (F.col("_metadata.file_size") <= LARGE_CSV_BYTES)
+    parts = [_whole_files(files, is_whole)]
+    if large_paths := [literal(row.path) for row in files.where(is_large).select("path").collect()]:
+        parts.append(materialize(csv_parts(spark, large_paths).select(_plain_path("path"), "content")))
+    return _as_uploads(stack(parts), dataset, batch_id)
+
+
+def _files_under(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
+
+
+def _whole_files(files: DataFrame, wanted: Column) -> DataFrame:
     # The reader passes over files of no bytes. They are in its listing, though, and must be reported too.
-    listing = literal_frame(spark, zip(files.inputFiles()), "uri string").select(_plain_path("uri"))
-    filled = files.select(_plain_path("_metadata.file_path"), "modificationTime", "content")
-    return stack([filled, listing.join(filled.select("path"), "path", "left_anti")]).select(
+    path = _plain_path("_metadata.file_path")
+    empty = listed_files(files).select(_plain_path("uri")).join(files.select(path), "path", "left_anti")
+    return stack([files.where(wanted).select(path, "modificationTime", "content"), empty])
+
+
+def _as_uploads(files: DataFrame, dataset: str, batch_id: int) -> DataFrame:
+    return files.select(
         F.xxhash64("path").alias("upload_id"),
         F.lit(batch_id).cast("long").alias("batch_id"),
         F.lit(dataset).alias("dataset"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("uploaded_at"),
         F.coalesce("content", F.lit(b"")).alias("file_bytes"),
+        "path",
     )
 
 
 def _plain_path(uri: str) -> Column:
-    without_scheme = F.regexp_replace(uri, "^[^/]*/+", "")
-    return F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B"))).alias("path")
+    """A URI without its escapes, and with ``file:/`` and ``file:///`` written alike."""
+    plain = F.regexp_replace(uri, "^([^/]*)///", "$1/")
+    return F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
 def upload_format() -> Column:
@@ -72,7 +101,7 @@ def decode_uploads(uploads: DataFrame, file_format: str | None = None, *, with_r
     cores = uploads.sparkSession.sparkContext.defaultParallelism
     tasks = estimated_bytes(uploads) // _BYTES_PER_TASK
     if 1 < tasks <= 256 * cores:
-        uploads = uploads.repartition(min(tasks, cores), "upload_id")
+        uploads = uploads.repartition(min(tasks, cores), "upload_id", F.length("file_bytes"))
     files = uploads.withColumn("file_format", upload_format() if file_format is None else F.lit(file_format))
     kept = [StructField(field.name, field.dataType) for field in files.schema if field.name != "file_bytes"]
     decode = partial(decoding.decode_batches, with_records=with_records)
