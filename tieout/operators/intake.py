@@ -1,4 +1,8 @@
-"""Audit events for uploaded files and their batches. There is one per file, so Spark builds them as rows."""
+"""Audit events for uploaded files and their batches. There is one per file, so Spark builds them as rows.
+
+Each batch is a run of its own, ``<run_id>-batch-<batch_id>``. An event is first drafted with its ``step``, the depth
+at which it stands in that run, and a ``label`` that tells it from the others there. Its id follows from these.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.audit import FULL_RECONCILIATION, RECONCILIATION, SOURCE
+from tieout.frames import stack
+from tieout.functions.columns import total
+from tieout.operators.audit import FULL_RECONCILIATION, RECONCILIATION, SOURCE, TRANSFORMATION, VALIDATION
 from tieout.operators.ordering import OrderedGroups
 from tieout.operators.reconciliation import SUMMARY_COLUMNS
+from tieout.operators.skew import lookup
 from tieout.sources.schemas import AUDIT_EVENT, LEDGER, STATEMENT
+from tieout.sources.staging import materialize
 from tieout.sources.uploads import LOADED
 
+# A side with more files than this gathers them through a tree of events, so that no event grows without bound.
+MAX_PARENTS = 1_000
+
+_SIDE = ["batch_id", "dataset"]
+
 
 def set_aside(files: DataFrame) -> DataFrame:
     """The files that couldn't be loaded, with the ``reason``."""
@@ -21,59 +34,88 @@ def set_aside(files: DataFrame) -> DataFrame:
 
 
 def source_events(files: DataFrame, run_id: str, logged_at: datetime) -> DataFrame:
-    """A SOURCE event per loaded file. Each batch is a run of its own, ``<run_id>-batch-<batch_id>``."""
-    return _numbered_sources(files, run_id, logged_at).select(*AUDIT_EVENT.names)
+    """A SOURCE event per loaded file."""
+    return _as_events(_sources(files), run_id, logged_at)
+
+
+def validation_events(files: DataFrame, results: DataFrame, run_id: str, logged_at: datetime) -> DataFrame:
+    """The SOURCE events, and for each a VALIDATION with the ``results`` that have its ``upload_id``."""
+    logged = F.expr("struct(rule_id, rule_name, rule_type, target_column AS column, passed, violations, error)")
+    per_file = results.groupBy("upload_id").agg(F.array_sort(F.collect_list(logged)).alias("outcomes"))
+    outcomes = F.coalesce("outcomes", F.array())
+    passed = F.size(F.filter(outcomes, lambda outcome: outcome["passed"]))
+    figures = F.struct(
+        F.col("record_count").alias("total_rows"),
+        passed.alias("passed_rules"),
+        (F.size(outcomes) - passed).alias("failed_rules"),
+        outcomes.alias("rule_results"),
+    )
+    names = {"name": "rule_name", "type": "rule_type", "column": "column"}
+    rules = F.transform(outcomes, lambda rule: F.struct(*[rule[field].alias(name) for name, field in names.items()]))
+    sources = _sources(files)
+    checked = sources.join(per_file, "upload_id", "left").withColumn("parent_ids", F.array(_event_id(run_id)))
+    validations = _draft(checked, VALIDATION, 1, validation_rules=rules, validation_results=figures)
+    return _as_events(stack([sources, validations.drop("outcomes")]), run_id, logged_at)
 
 
 def batch_events(files: DataFrame, summaries: DataFrame, run_id: str, logged_at: datetime) -> DataFrame:
-    """The SOURCE events, and after them each batch's RECONCILIATION.
+    """The SOURCE events, a TRANSFORMATION for each side of every batch, and each batch's RECONCILIATION.
 
-    Its parents are the first statement file and the first ledger file, as far as the batch has them. Further files
-    of the batch are the other SOURCE events of the same run.
+    A side's event holds its total of rows and descends from all its files. It is logged even if there is none, so a
+    reconciliation always has two parents: its statement side, then its ledger side.
     """
-    sources = _numbered_sources(files, run_id, logged_at)
-    firsts = [F.min_by("event_id", F.when(F.col("dataset") == name, F.col("seq"))) for name in (STATEMENT, LEDGER)]
-    parents = F.array_compact(F.array(*firsts))
-    inputs = sources.groupBy("batch_id").agg(parents.alias("parents"), F.max("seq").alias("files"))
-    payload = F.struct(
-        F.lit(FULL_RECONCILIATION).alias("reconciliation_type"), F.struct(*SUMMARY_COLUMNS).alias("match_results")
-    )
-    reconciliations = summaries.join(inputs, "batch_id", "left").select(
-        "batch_id",
-        (F.coalesce("files", F.lit(0)) + 1).alias("seq"),
-        F.coalesce("parents", F.array()).alias("parent_ids"),
-        F.lit(STATEMENT).alias("dataset"),
-        F.col("matched_records").alias("record_count"),
-        F.to_json(payload).alias("payload"),
+
+    def gathered(children: DataFrame, step: int, label: Column) -> DataFrame:
+        parents = F.array_sort(F.collect_list(F.when(F.isnotnull("step"), _event_id(run_id))))
+        groups = children.groupBy(*_SIDE, label.cast("long").alias("label"))
+        events = groups.agg(parents.alias("parent_ids"), total("record_count").alias("record_count"))
+        details = {"transformation_type": F.lit("combine_files"), "output_row_count": F.col("record_count")}
+        return _draft(events, TRANSFORMATION, step, transformation_details=F.struct("batch_id"), **details)
+
+    drafts = [_sources(files)]
+    children = drafts[0].where(F.col("dataset").isin(STATEMENT, LEDGER)).select(*_SIDE, "step", "label", "record_count")
+    while not (large := children.groupBy(*_SIDE).count().where(F.col("count") > MAX_PARENTS)).isEmpty():
+        queued = OrderedGroups(lookup(children, large, _SIDE, "left_semi"), _SIDE, ["label"]).position("place").rows
+        drafts.append(materialize(gathered(queued, len(drafts), F.floor((F.col("place") - 1) / MAX_PARENTS))))
+        children = stack([lookup(children, large, _SIDE, "left_anti"), drafts[-1].select(*children.columns)])
+    step = len(drafts)
+    both_sides = summaries.select("batch_id", F.explode(F.lit([STATEMENT, LEDGER])).alias("dataset"))
+    sides = gathered(stack([children, both_sides]), step, F.lit(0))
+    parents = F.array(*[_event_id(run_id, F.lit(step), F.lit(dataset), F.lit(0)) for dataset in (STATEMENT, LEDGER)])
+    matched = F.col("matched_records")
+    facts = {"dataset": F.lit(STATEMENT), "label": F.lit(0), "parent_ids": parents, "record_count": matched}
+    payload = {"reconciliation_type": F.lit(FULL_RECONCILIATION), "match_results": F.struct(*SUMMARY_COLUMNS)}
+    reconciliations = _draft(summaries.withColumns(facts), RECONCILIATION, step + 1, **payload)
+    return _as_events(stack([*drafts, sides, reconciliations]), run_id, logged_at, keys_like=files)
+
+
+def _sources(files: DataFrame) -> DataFrame:
+    facts = {"label": F.col("upload_id"), "parent_ids": F.array().cast("array<string>")}
+    return _draft(
+        files.where(F.col("status") == LOADED).withColumns(facts),
+        SOURCE,
+        0,
+        source_path=F.col("path" if "path" in files.columns else "file_name"),
+        source_type=F.col("file_format"),
+        column_count=F.col("column_count"),
+        row_count=F.col("record_count"),
+        metadata=F.struct("upload_id", "batch_id", F.col("header").alias("columns")),
     )
-    reconciliations = _as_events(reconciliations, RECONCILIATION, run_id, logged_at)
-    return sources.select(*AUDIT_EVENT.names).unionByName(reconciliations.select(*AUDIT_EVENT.names))
 
 
-def _numbered_sources(files: DataFrame, run_id: str, logged_at: datetime) -> DataFrame:
-    payload = F.struct(
-        F.col("file_name").alias("source_path"),
-        F.col("file_format").alias("source_type"),
-        "column_count",
-        F.col("record_count").alias("row_count"),
-        F.struct("upload_id", "batch_id", F.col("header").alias("columns")).alias("metadata"),
-    )
-    loaded = OrderedGroups(files.where(F.col("status") == LOADED), ["batch_id"], ["upload_id"]).position("seq").rows
-    described = loaded.withColumns({"parent_ids": F.array().cast("array<string>"), "payload": F.to_json(payload)})
-    return _as_events(described, SOURCE, run_id, logged_at)
+def _draft(rows: DataFrame, event_type: str, step: int, **payload: Column) -> DataFrame:
+    text = F.to_json(F.struct(*[value.alias(name) for name, value in payload.items()]))
+    return rows.withColumns({"event_type": F.lit(event_type), "step": F.lit(step), "payload": text})
 
 
-def _as_events(rows: DataFrame, event_type: str, run_id: str, logged_at: datetime) -> DataFrame:
-    batch_run = F.concat(F.lit(f"{run_id}-batch-"), F.col("batch_id").cast("string"))
-    return rows.withColumns(
-        {
-            "event_id": _as_uuid(F.md5(F.concat_ws("/", batch_run, "seq"))),
-            "run_id": batch_run,
-            "event_type": F.lit(event_type),
-            "event_ts": F.lit(logged_at),
-        }
-    )
+def _event_id(run_id: str, *place: Column) -> Column:
+    """The id of a drafted event, or of the one in its batch with the given step, dataset and label."""
+    digits = F.md5(F.concat_ws("/", F.lit(run_id), "batch_id", *(place or ("step", "dataset", "label"))))
+    return F.regexp_replace(digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
 
 
-def _as_uuid(hex_digits: Column) -> Column:
-    return F.regexp_replace(hex_digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+def _as_events(drafts: DataFrame, run_id: str, logged_at: datetime, keys_like: DataFrame | None = None) -> DataFrame:
+    in_order = OrderedGroups(drafts, ["batch_id"], ["step", "label", "dataset"], keys_like=keys_like).position("seq")
+    batch_run = F.concat(F.lit(f"{run_id}-batch-"), F.col("batch_id").cast("string"))
+    stamped = {"event_id": _event_id(run_id), "run_id": batch_run, "event_ts": F.lit(logged_at)}
+    return in_order.rows.withColumns(stamped).select(*AUDIT_EVENT.names)

@@ -116,15 +116,19 @@ class Reconciliation:
         A job that writes rows and also reports the summary gets both from one join this way. The action must not
         shuffle the rows again, since Spark would count a stage that it has to repeat twice.
         """
-        observation, status = Observation(), F.col("status")
+        observation = Observation()
+        return self.classified().observe(observation, *self.status_counts()), observation
+
+    def status_counts(self) -> list[Column]:
+        """Aggregates over classified rows: the pairs, the unpaired rows of each side and the discrepancies."""
+        status = F.col("status")
         counts = {
             "matched_records": status == MATCHED,
             MISSING_IN_SOURCE1: status == MISSING_IN_SOURCE1,
             MISSING_IN_SOURCE2: status == MISSING_IN_SOURCE2,
             "discrepancies": (status == MATCHED) & self._is_discrepant(),
         }
-        metrics = [F.count_if(test).alias(name) for name, test in counts.items()]
-        return self.classified().observe(observation, *metrics), observation
+        return [F.count_if(test).alias(name) for name, test in counts.items()]
 
     def exceptions(self, classified: DataFrame | None = None) -> DataFrame:
         """All that needs attention, from one join: unpaired rows, and discrepant pairs with status ``discrepancy``."""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.plans.common import UPLOADS, output_folder
+from tieout.operators.rules import stored_rules
+from tieout.operators.validation import REQUIRED_PASS_RATE
+from tieout.plans.common import RULES, UPLOADS, output_folder
 from tieout.plans.uploads import steps
 from tieout.sources.schemas import FILE_SCHEMAS, LEDGER, STATEMENT
 from tieout.sources.tables import read_table
@@ -22,6 +24,15 @@ def upload_batch_reconciliation(spark: SparkSession, data_dir: str, output_dir:
     return steps.reconcile_batches(read_table(spark, data_dir, UPLOADS), output_folder(spark, output_dir))
 
 
+def upload_validation_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, required_pass_rate: float = REQUIRED_PASS_RATE
+) -> DataFrame:
+    """Judge every uploaded file alone by its dataset's stored rules: which it fails, and whether it passes enough."""
+    rules = stored_rules(read_table(spark, data_dir, RULES), *FILE_SCHEMAS)
+    uploads = read_table(spark, data_dir, UPLOADS)
+    return steps.validate_files(uploads, rules, output_folder(spark, output_dir), required_pass_rate)
+
+
 def load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the uploaded statement CSV files into one typed table, marking malformed records."""
     return steps.load_csv_files(read_table(spark, data_dir, UPLOADS), STATEMENT, output_folder(spark, output_dir))

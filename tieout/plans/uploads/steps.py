@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.frames import side_by_side, stack
+from tieout.functions.columns import total
 from tieout.operators.audit import new_run_id, utc_now
 from tieout.operators.books import KEY, STANDARD_COMPARISONS
 from tieout.operators.incremental import audit_table
-from tieout.operators.intake import batch_events, set_aside, source_events
+from tieout.operators.intake import batch_events, set_aside, source_events, validation_events
 from tieout.operators.preparation import with_net_amount
-from tieout.operators.reconciliation import Reconciliation
+from tieout.operators.reconciliation import SUMMARY_COUNTS, Reconciliation, with_match_rate
 from tieout.operators.skew import lookup
+from tieout.operators.validation import REQUIRED_PASS_RATE, Rules, validate_groups, with_score
 from tieout.sources.exports import export_results
+from tieout.sources.filesystem import is_file
 from tieout.sources.schemas import FILE_SCHEMAS, LEDGER, STATEMENT
 from tieout.sources.staging import materialize
-from tieout.sources.uploads import decode_uploads, upload_format
+from tieout.sources.uploads import LOADED, DecodedUploads, decode_uploads, read_upload_parts, upload_format
 
 
 def take_in(uploads: DataFrame, folder: str) -> DataFrame:
     """Each file's format, status and shape. Writes ``set_aside`` and logs the loaded files to ``audit``."""
     files = materialize(decode_uploads(uploads, with_records=False).files())
     export_results(set_aside(files), f"{folder}/set_aside")
-    run_id = new_run_id()
-    audit_table(uploads.sparkSession, f"{folder}/audit").append(run_id, source_events(files, run_id, utc_now()))
+    _log(folder, source_events, files)
     return files.select("upload_id", "file_format", "status", "record_count", "column_count")
 
 
@@ -63,20 +69,77 @@ def reconcile_batches(uploads: DataFrame, folder: str) -> DataFrame:
     Writes ``set_aside``, the ``exceptions`` and ``summaries`` of all batches, and the ``audit`` events.
     """
     decoded = decode_uploads(uploads).staged()
+    files, origin = decoded.files(), ["batch_id", "upload_id", "record_no"]
+    statement, ledger = (_typed(decoded, name, origin) for name in (STATEMENT, LEDGER))
+    pairing = Reconciliation(statement, with_net_amount(ledger), ["batch_id", KEY], STANDARD_COMPARISONS)
+    classified = materialize(pairing.classified())
+
+    def summarise() -> DataFrame:
+        sizes = [total(F.when(F.col("dataset") == name, F.col("record_count"))) for name in (STATEMENT, LEDGER)]
+        totals = files.groupBy("batch_id").agg(*[size.alias(name) for size, name in zip(sizes, SUMMARY_COUNTS)])
+        counts = totals.join(classified.groupBy("batch_id").agg(*pairing.status_counts()), "batch_id", "left")
+        summaries = export_results(with_match_rate(counts.fillna(0)), f"{folder}/summaries")
+        _log(folder, batch_events, files, summaries)
+        return summaries
+
+    lists = {"set_aside": set_aside(files), "exceptions": pairing.exceptions(classified)}
+    exports = [partial(export_results, rows, f"{folder}/{name}") for name, rows in lists.items()]
+    return side_by_side(uploads.sparkSession, [summarise, *exports])[0]
+
+
+def validate_files(
+    uploads: DataFrame, rules: Mapping[str, Rules], folder: str, required_pass_rate: float = REQUIRED_PASS_RATE
+) -> DataFrame:
+    """One verdict per readable file, from applying its dataset's rules to its records alone.
+
+    A record's ``received_at`` is the time of the upload. Writes ``set_aside``, the ``details`` of each file and rule,
+    the ``verdicts`` and the ``audit`` events.
+    """
+    decoded = decode_uploads(uploads.where(F.col("dataset").isin(*rules))).staged()
     files = decoded.files()
+    loaded = files.where(F.col("status") == LOADED)
+
+    def results_of(dataset: str) -> DataFrame:
+        records = _typed(decoded, dataset, ["upload_id", "uploaded_at"]).withColumnRenamed("uploaded_at", "received_at")
+        own_files = loaded.where(F.col("dataset") == dataset)
+        return validate_groups(materialize(records.drop("malformed")), rules[dataset], own_files, "upload_id")
+
+    results = side_by_side(uploads.sparkSession, [partial(results_of, name) for name in rules])
+    details = export_results(stack(results), f"{folder}/details")
+    per_file = loaded.join(details, "upload_id", "left").groupBy("upload_id", "dataset", "record_count")
+    counts = per_file.agg(
+        F.count("passed").cast("int").alias("rules_applied"),
+        F.count_if("passed").cast("int").alias("rules_passed"),
+        F.array_sort(F.collect_list(F.when(~F.col("passed"), F.col("rule_id")))).alias("failed_rule_ids"),
+        total("violations").alias("total_violations"),
+    )
+    verdicts = with_score(counts, required_pass_rate).drop("band").withColumnRenamed("record_count", "total_rows")
     export_results(set_aside(files), f"{folder}/set_aside")
+    _log(folder, validation_events, files, details)
+    return export_results(verdicts, f"{folder}/verdicts")
+
+
+def load_path(spark: SparkSession, path: str, dataset: str, folder: str) -> DataFrame:
+    """The records of a file, or of all files under a folder, as one typed table with each one's ``path`` and format.
+
+    CSV files may have any size. A single file that can't be loaded is an error; in a folder it is listed in
+    ``set_aside`` and the others are loaded. Each loaded file is logged to ``audit``.
+    """
+    decoded = decode_uploads(read_upload_parts(spark, path, dataset)).staged()
+    parts = decoded.files()
+    files = parts.groupBy(*parts.drop("record_count").columns).agg(F.sum("record_count").alias("record_count"))
+    if is_file(spark, str(path)):
+        for rejected in set_aside(files).take(1):
+            raise ValueError(f"Can't load {path}: {rejected.reason}")
+    export_results(set_aside(files), f"{folder}/set_aside")
+    _log(folder, source_events, files)
+    return decoded.records(FILE_SCHEMAS[dataset], ["path", "file_format"])
+
+
+def _typed(decoded: DecodedUploads, dataset: str, keep: Sequence[str]) -> DataFrame:
+    return decoded.where(F.col("dataset") == dataset).records(FILE_SCHEMAS[dataset], keep)
 
-    origin = ["batch_id", "upload_id", "record_no"]
-    statement, ledger = (
-        materialize(decoded.where(F.col("dataset") == name).records(FILE_SCHEMAS[name], origin))
-        for name in (STATEMENT, LEDGER)
-    )
-    pairing = Reconciliation(statement, with_net_amount(ledger), ["batch_id", KEY], STANDARD_COMPARISONS)
-    export_results(pairing.exceptions(), f"{folder}/exceptions")
-    every_batch = files.select("batch_id").distinct().join(pairing.summary(by=["batch_id"]), "batch_id", "left")
-    summaries = export_results(every_batch.fillna(0), f"{folder}/summaries")
 
+def _log(folder: str, events_of: Callable[..., DataFrame], files: DataFrame, *more: DataFrame) -> None:
     run_id = new_run_id()
-    events = batch_events(files, summaries, run_id, utc_now())
-    audit_table(uploads.sparkSession, f"{folder}/audit").append(run_id, events)
-    return summaries
+    audit_table(files.sparkSession, f"{folder}/audit").append(run_id, events_of(files, *more, run_id, utc_now()))
