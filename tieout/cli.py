@@ -6,10 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.operators.books import KEY
 from tieout.plans.catalog import all_jobs
+from tieout.plans.runs.configured import RunSettings, reconcile_by_settings
 from tieout.plans.runs.jobs import FULL_COMPARISONS, cash_audit_run, reconcile_files
 from tieout.plans.uploads import steps
 from tieout.session import build_session
@@ -38,9 +41,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _reconcile(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    comparisons = arguments.compare or FULL_COMPARISONS
-    paths = arguments.statement, arguments.ledger, arguments.output
-    return reconcile_files(spark, *paths, comparisons, single_file=arguments.single_file)
+    paths = arguments.source1, arguments.source2, arguments.output
+    names = ("keys", "comparisons", "validation_threshold", "match_threshold")
+    given = {name: value for name in names if (value := getattr(arguments, name)) is not None}
+    if arguments.settings is None and set(given) <= {"comparisons"}:
+        comparisons = arguments.comparisons or FULL_COMPARISONS
+        return reconcile_files(spark, *paths, comparisons, single_file=arguments.single_file)
+    settings = RunSettings([KEY]) if arguments.settings is None else RunSettings.read(arguments.settings)
+    return reconcile_by_settings(spark, *paths[:2], replace(settings, **given), arguments.output)
+
+
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    records = steps.load_path(spark, arguments.path, arguments.dataset, arguments.output)
+    return export_results(records, f"{arguments.output}/records")
 
 
 def _cash_audit(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -73,14 +86,28 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    reconcile = commands.add_parser("reconcile", help="validate and reconcile a statement and a ledger")
-    reconcile.add_argument("statement", help="a CSV, XLSX, Parquet or JSON file, or a folder of them")
-    reconcile.add_argument("ledger", help="likewise")
-    reconcile.add_argument("output", help="the folder for matched records, audit events and the report")
-    reconcile.add_argument("--compare", action="append", metavar="LEFT[:RIGHT[:MODE][:TOLERANCE]]", help="may repeat")
-    reconcile.add_argument("--single-file", action="store_true", help="write the matched records as one file")
+    reconcile = commands.add_parser(
+        "reconcile",
+        help="validate and reconcile two inputs",
+        description="Without settings, keys or thresholds, the inputs are a standard statement and ledger.",
+    )
+    reconcile.add_argument("source1", help="a CSV, XLSX, Parquet or JSON file, or a folder of them")
+    reconcile.add_argument("source2", help="likewise")
+    reconcile.add_argument("output", help="the folder for records, audit events and the report")
+    reconcile.add_argument("--settings", metavar="FILE", help="JSON with keys, rules, comparisons and thresholds")
+    reconcile.add_argument("--key", dest="keys", action="append", metavar="COLUMN", help="may repeat")
+    reconcile.add_argument("--compare", dest="comparisons", action="append", metavar="LEFT[:RIGHT[:MODE][:TOLERANCE]]")
+    reconcile.add_argument("--validation-threshold", type=float, metavar="SHARE", help="of rules that must pass")
+    reconcile.add_argument("--match-threshold", type=float, metavar="RATE", help="the expected match rate")
+    reconcile.add_argument("--single-file", action="store_true", help="write a standard run's matches as one file")
     reconcile.set_defaults(action=_reconcile)
 
+    load = commands.add_parser("load", help="load CSV files of any size and workbooks into one typed table")
+    load.add_argument("path", help="a file, or a folder of files in either format")
+    load.add_argument("dataset", choices=list(FILE_SCHEMAS))
+    load.add_argument("output")
+    load.set_defaults(action=_load)
+
     cash_audit = commands.add_parser("cash-audit", help="run and log the cash reconciliation")
     cash_audit.add_argument("data", help="the folder of tables")
     cash_audit.add_argument("output", help="the folder that holds the audit table")

@@ -44,7 +44,7 @@ def reconcile_files(
     for dataset, path in ((STATEMENT, statement_path), (LEDGER, ledger_path)):
         file_format = detect_format(spark, path)
         schemas = TABLE_SCHEMAS if file_format == "parquet" else FILE_SCHEMAS
-        inputs.append(run.load(path, file_format, schemas[dataset], dataset))
+        inputs.append(run.load(path, file_format, schemas[dataset], dataset, required=[KEY]))
     outcomes = run.validate_all(inputs, BASIC_RULES).collect()
     for side, dataset in (("bank", STATEMENT), ("ledger", LEDGER)):
         passed = [rule.passed for rule in outcomes if rule.dataset == dataset]
@@ -57,8 +57,8 @@ def reconcile_files(
     export_results(matched, f"{output_dir}/matched_records", "csv", single_file=single_file)
     summary = run.log_reconciliation(*inputs, counts.get)
 
-    events = export_results(run.events().coalesce(1), f"{output_dir}/lineage", "json")
-    report = summary.select(*verdicts, "*", F.lit(events.count()).alias("lineage_events"))
+    export_results(run.events().coalesce(1), f"{output_dir}/lineage", "json")
+    report = summary.select(*verdicts, "*", F.lit(sum(run.report()["events"].values())).alias("lineage_events"))
     return export_results(report, f"{output_dir}/report", "json")
 
 
