@@ -103,7 +103,7 @@ def train_toxicity_model(
     left of the examples. The model doesn't depend on how the input is partitioned.
 
     Null labels and ids are ignored, an id with both labels is toxic, and an id with several texts lends its smallest.
-    Without any toxic example, every text scores below 0.01.
+    Without any toxic label every text scores below 0.01, and without any labelled text all get the labels' odds.
     """
     marks = labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("label"))
     usable = marks.where("id IS NOT NULL AND label IN (0, 1)")
@@ -116,11 +116,13 @@ def train_toxicity_model(
     chosen = texts.join(F.broadcast(sample), "id").groupBy("draw", "label").agg(F.min("text").alias("text"))
     features = text_function(lambda: _feature_lists, "array<int>")(F.col("text"))
     examples = materialize(chosen.select("draw", "label", features.alias("features")))
+    prior = math.log((sizes[1] + 0.01) / (sizes[0] + 1))
+    if examples.isEmpty():
+        return ToxicityModel(np.array([_BIAS], np.int32), np.array([prior], np.float32))
 
     evidence = _evidence(examples)
     telling = examples.mapInArrow(partial(_keep_telling, evidence), examples.schema)
     class_weights = {label: max(1.0, size / max_examples_per_class) for label, size in sizes.items()}
-    prior = math.log((sizes[1] + 0.01) / (sizes[0] + 1))
     fit = partial(_fit, ftrl, evidence, class_weights, prior)
     shuffled = telling.repartition(1).sortWithinPartitions("draw")
     return ToxicityModel.of(shuffled.mapInArrow(fit, "feature int, weight float"))
