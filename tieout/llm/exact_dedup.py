@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.frames import with_row_id
-from tieout.llm.documents import kept_rows, row_key, seniority, sieve_of, text_of, with_sieve
+from tieout.llm.documents import kept_rows, row_key, seniority, text_of
+from tieout.operators.sieve import sieve_of, with_sieve
 from tieout.operators.skew import lookup
 from tieout.sources.staging import materialize
 

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from tieout.frames import with_row_id
 from tieout.functions.columns import column
 from tieout.llm.batches import changes, offsets_of, owners, ranges, text_function
-from tieout.llm.documents import kept_rows, row_key, seniority, sifted
+from tieout.llm.documents import kept_rows, row_key, seniority
 from tieout.llm.linking import Blocks, spanning_links
 from tieout.llm.words import chain, mix, word_hashes
 from tieout.operators.graph import connected_components
+from tieout.operators.sieve import sifted
 from tieout.operators.skew import lookup
 from tieout.sources.staging import materialize
 

@@ -7,16 +7,14 @@ Elias-Fano coded, and a probability takes one byte. A shard is one file, whose l
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from tieout.llm.batches import offsets_of, run_starts
 from tieout.llm.words import eight_bytes_at
+from tieout.sources.filesystem import arrow_location
 
 # The key that fills up an n-gram past the end of its text.
 PAD = 0
@@ -153,7 +151,7 @@ class Trie:
 
     def write(self, location: str) -> None:
         """Store the trie as an Arrow file with one column per part."""
-        system, path = _file_system(location)
+        system, path = arrow_location(location)
         system.create_dir(path.rpartition("/")[0])
         columns = [pa.LargeListArray.from_arrays([0, len(part)], part) for part in self.parts.values()]
         row = pa.record_batch(columns, names=list(self.parts))
@@ -163,7 +161,7 @@ class Trie:
     @classmethod
     def open(cls, location: str, numbered: int) -> Trie:
         """Map a stored trie into memory, or read it if its store can't be mapped."""
-        system, path = _file_system(location)
+        system, path = arrow_location(location)
         with system.open_input_file(path) as file:
             row = pa.ipc.open_file(file).get_batch(0)
         return cls({name: row[name].values.to_numpy() for name in row.schema.names}, numbered)
@@ -184,9 +182,3 @@ class Trie:
         found = np.flatnonzero(at <= pointers[contexts + 1])
         found = found[words[at[found]] == targets[found]]
         return found, at[found] - 1
-
-
-def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    if urlsplit(location).scheme in ("", "file"):
-        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:(//)?", "", location)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
