@@ -12,7 +12,6 @@ import pytest
 
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, bag, database, records, table_rows
-from tieout.operators import gaps
 from tieout.operators.sampling import Damage, exact_sample, perturb
 from tieout.plans.profiling import jobs
 from tieout.sources.tables import read_table
@@ -96,8 +95,7 @@ def test_gap_quantiles(spark, data):
     assert_gap_quantiles(spark, data)
 
 
-def test_gap_quantiles_of_a_crowded_reference_on_which_most_pairs_agree(spark, small_data, tmp_path, monkeypatch):
-    monkeypatch.setattr(gaps, "POINTS_PER_SIDE", 250)
+def test_gap_quantiles_of_a_crowded_reference_on_which_most_pairs_agree(spark, small_data, tmp_path):
     rng = random.Random(5)
 
     def side(amount: str) -> list[dict]:

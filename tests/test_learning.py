@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, records, table_rows
@@ -39,6 +40,14 @@ def test_account_coding_is_accurate_and_the_saved_model_codes_alike(spark, mediu
     assert_same_rows(*[rows.select("gl_transaction_id", "predicted_code", "confidence") for rows in (again, coded)])
 
 
+def test_all_ten_thousand_account_codes_can_be_learned(spark, small_data):
+    one = read_table(spark, small_data, "general_ledger").limit(1).selectExpr("*", "explode(sequence(0, 9999)) AS n")
+    code = F.lpad("n", 4, "0")
+    ledger = one.withColumns({"account_code": code, "description": F.translate(code, "0123456789", "abcdefghij")})
+    coded = AccountCoder.train(ledger, "account_code").predict(ledger.where("n IN (7, 2001, 9999)"))
+    assert_same_rows(coded.select("predicted_code"), [("0007",), ("2001",), ("9999",)])
+
+
 def test_match_scores_rank_true_matches_first_and_the_saved_model_scores_alike(spark, medium_data, tmp_path):
     scored = jobs.learned_match_scoring(spark, medium_data, tmp_path)
     assert ranking_quality(records(scored), "is_match", "match_score") >= 0.85

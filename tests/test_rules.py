@@ -77,6 +77,17 @@ def test_broken_rules_fail_alone(spark):
     assert outcomes(rows.repartition(2), expected, "error_code", "violations") == list(expected.values())
 
 
+def test_a_condition_fails_alone_whatever_error_it_raises(spark):
+    rows = literal_frame(spark, [("rent", 1, "USD"), (None, 2, "EUR")], "description string, amount int, code string")
+    conditions = [
+        "xpath_boolean(description, 'a')",
+        "amount > (SELECT id FROM range(2))",
+        "array_contains(map_keys(str_to_map(concat(code, ':1,USD:2'))), 'USD')",
+    ]
+    rules = [*(Rule("custom", condition=condition) for condition in conditions), Rule("not_null", "description")]
+    assert outcomes(rows, rules, "error_code", "violations") == [("bad_condition", 0)] * 3 + [(None, 1)]
+
+
 def test_unreadable_data_stops_the_job_instead_of_breaking_a_rule(spark, tmp_path):
     # Made-up bytes that aren't Parquet.
     (tmp_path / "part.parquet").write_bytes(b"not a table at all")

@@ -63,6 +63,11 @@ def test_hot_keys_are_found_at_the_default_threshold(spark):
     assert find_hot_keys(["k"], rows.where("k >= 0")) is None
 
 
+def test_keys_with_a_small_side_are_still_found_hot_in_a_join(spark):
+    many, few = (spark.range(40 * rows).selectExpr("id % 40 AS k") for rows in (50_000, 100))
+    assert_same_rows(find_hot_keys(["k"], many, few), [(key, 50_000, 100) for key in range(40)])
+
+
 def test_a_third_of_all_rows_as_exact_copies_is_spread_over_tasks(spark):
     rows = spark.range(0, 60_000, numPartitions=24).selectExpr("if(id % 3 = 0, -1, id) AS k", "0 AS v")
     partners = spark.range(-1, 60_000).toDF("k").where("k % 3 != 0")

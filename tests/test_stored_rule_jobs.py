@@ -134,8 +134,9 @@ def test_top_failing_rules(spark, data):
 
 
 def test_validation_errors(spark, medium_data):
-    broken = [rule for rule in all_results(medium_data) if rule["has_error"]]
-    assert broken
+    shared = [rule for table in (STATEMENT, LEDGER) for rule in results(medium_data, "both", table)]
+    broken = [rule for rule in [*all_results(medium_data), *shared] if rule["has_error"]]
+    assert any(rule["has_error"] for rule in shared)
     found = jobs.validation_errors(spark, medium_data).select("rule_id", "error_code")
     assert_same_rows(found, pick(broken, "rule_id", "error_code"))
 

@@ -78,6 +78,14 @@ def test_monthly_state_continues_after_a_stop_and_ignores_repeats(spark, awkward
     assert state.unreferenced.read().count() == unreferenced
 
 
+def test_a_month_that_has_grown_is_continued(spark, small_data, tmp_path):
+    books, so_far = read_books(spark, small_data), "received_at >= '2025-01-01' AND received_at < '2025-01-15'"
+    first_half = Books(books.statement.where(so_far), books.ledger.where(so_far))
+    ReconciliationState(spark, str(tmp_path)).apply("2025-01", first_half)
+    result = incremental_reconciliation(spark, small_data, tmp_path)
+    assert_matches_sql(result, equivalent_sql(incremental_reconciliation), small_data)
+
+
 def test_overlapping_deliveries_leave_each_event_once_and_stored_files_untouched(spark, awkward_data, tmp_path):
     log, table = read_table(spark, awkward_data, "lineage_log"), audit_table(spark, tmp_path)
     merge_events(table, log.where("seq <= 5"))

@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql, assert_same_rows, settings
 from tieout import Books, StoredTable
 from tieout.frames import literal_frame
 from tieout.plans.catalog import equivalent_sql
+from tieout.plans.common import read_books
 from tieout.plans.live import jobs
 from tieout.sources.schemas import FILE_SCHEMAS
 from tieout.streaming.reconciliation import LiveReconciliation
@@ -66,16 +67,23 @@ def test_three_batches_with_a_stop_equal_one(
         assert cut == uncut
 
 
-def test_replay_in_several_periods_with_hot_references_and_a_stop(spark, awkward_data, tmp_path, stop_after_next_write):
+def test_a_stopped_replay_with_hot_references_resumes_resized(spark, awkward_data, tmp_path, stop_after_next_write):
     with settings(spark, {"spark.tieout.hotKeyRows": "35", "spark.sql.shuffle.partitions": "2"}):
         stop_after_next_write("results")
         with pytest.raises(StreamingQueryException, match="stopped after writing"):
             jobs.stream_reconciliation(spark, awkward_data, tmp_path)
+    with settings(spark, {"spark.tieout.hotKeyRows": "20", "spark.sql.shuffle.partitions": "3"}):
         result = jobs.stream_reconciliation(spark, awkward_data, tmp_path)
-    assert len(StoredTable(spark, tmp_path / "replayed_1").loads()) >= 3
+    assert len(StoredTable(spark, tmp_path / "replayed").loads()) >= 3
     assert StoredTable(spark, tmp_path / "hot_references").read().where("_slices > 1").count() >= 3
     assert_matches_sql(result, equivalent_sql(jobs.stream_reconciliation), awkward_data)
 
+    books, job = read_books(spark, awkward_data), LiveReconciliation(spark, str(tmp_path))
+    later = books.statement.withColumn("received_at", books.statement.received_at + timedelta(days=1000))
+    for gained, complaint in ((books.statement, "already replayed"), (later, "feeds are closed")):
+        with pytest.raises(ValueError, match=complaint):
+            job.replay(Books(books.statement.union(gained), books.ledger))
+
 
 def test_pairs_come_at_once_and_missing_rows_when_their_week_is_over(spark, tmp_path):
     start = datetime(2025, 1, 1, tzinfo=timezone.utc)

@@ -165,3 +165,12 @@ def test_items_are_outstanding_until_the_other_side_has_them(spark, tables, tmp_
     )
     items = spark.read.parquet(f"{tmp_path}/o/outstanding_items").where("month_end = '2025-02-28'")
     assert_same_rows(items.select("side", "item_no"), [("bank", 2), ("bank", 4), ("books", 3)])
+
+
+def test_two_lines_of_one_payee_and_day_each_get_their_own_parts(spark, tables):
+    when, text = day(3, 3), {"description": "Oak Mills wire"}
+    lines = [line(f"t{amount}", f"r{amount}", when, -amount, **text) for amount in (100, 55)]
+    postings = [posting(f"g{amount}", None, when, amount, **text) for amount in (60, 40, 30, 25)]
+    found = matching.split_payment_search(spark, tables(bank_statement=lines, general_ledger=postings))
+    expected = [("t100", "g60"), ("t100", "g40"), ("t55", "g30"), ("t55", "g25")]
+    assert_same_rows(found.select("transaction_id", "gl_transaction_id"), expected)
