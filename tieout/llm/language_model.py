@@ -104,18 +104,18 @@ def train_language_model(
     folder = folder or new_folder(spark, "language-model")
     texts = docs.select(text_of(text_column).alias("text"))
     with shuffles_released(spark):
-        tokens, distinct, numbered = _count_words(texts, sizes)
-        counts = numbered["count"].to_numpy()
+        tokens, distinct, frequent = _count_words(texts, sizes)
+        frequent.write.parquet(f"{folder}/words")
+        hashes, counts = _numbered_words(spark, folder)
         spread = FIRST_WORD + int(np.count_nonzero(counts[FIRST_WORD:] > _SPREAD_SHARE * sizes.shard_tokens))
         settings = (order, discount, prior, tokens, distinct, tokens // sizes.shard_tokens + 1, len(counts), spread)
         model = NgramModel(folder, *settings)
-        spark.createDataFrame(numbered).write.parquet(f"{folder}/words")
 
-        hashes = spark.sparkContext.broadcast(numbered["hash"].to_numpy())
         grams = texts.mapInArrow(partial(_post_counts, model, hashes, sizes), PARCEL_SCHEMA)
         shard_schema = "shard long, file string, keys array<long>, fan_outs array<long>"
         shards = receive(grams, model.shards, partial(_build_shard, model, counts[:spread]), shard_schema)
         shards.write.parquet(f"{folder}/shards")
+    hashes.destroy()
     literal_frame(spark, [settings], _SETTINGS_SCHEMA).write.parquet(f"{folder}/settings")
     return model
 
@@ -127,7 +127,9 @@ def score_texts(
     text by the words alone (``base_score``) and by the whole model (``score``). A null text has just its end token."""
     spark = docs.sparkSession
     shards = spark.read.parquet(f"{model.folder}/shards")
-    hashes, statistics = map(spark.sparkContext.broadcast, _numbered_words(spark, model, shards))
+    hashes, counts = _numbered_words(spark, model.folder)
+    narrow_counts = counts.astype(np.min_scalar_type(counts.max()))
+    statistics = spark.sparkContext.broadcast((narrow_counts, _spread_backoffs(model, shards, counts)))
     texts = docs.select(column(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text"))
     blocks = materialize(with_row_id(texts.mapInArrow(partial(_blocks, hashes, sizes), _BLOCK_SCHEMA), "block"))
     homes = blocks.count() + 1
@@ -143,8 +145,8 @@ def score_texts(
     return map_groups(at_homes, ["bin"], interpolate, _SCORE_SCHEMA)
 
 
-def _count_words(texts: DataFrame, sizes: Sizes) -> tuple[int, int, pa.Table]:
-    """The number of tokens and of distinct ones, and the ``key``, ``hash`` and ``count`` of the numbered ones."""
+def _count_words(texts: DataFrame, sizes: Sizes) -> tuple[int, int, DataFrame]:
+    """The number of tokens and of distinct ones, and the ``hash`` and ``count`` of those that get a number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 8 * sizes.block_bytes):
@@ -161,25 +163,27 @@ def _count_words(texts: DataFrame, sizes: Sizes) -> tuple[int, int, pa.Table]:
     levels = levels.withColumn("ranked", F.sum("words").over(Window.orderBy(F.desc("count"))))
     too_rare = F.coalesce(F.max(F.when(F.col("ranked") > sizes.numbered_words, F.col("count"))), F.lit(0))
     tokens, distinct, too_rare = levels.agg(total(F.col("count") * F.col("words")), total("words"), too_rare).first()
+    return tokens, distinct, words.where((F.col("count") > too_rare) | (F.col("hash") == END))
 
-    frequent = words.where((F.col("count") > too_rare) | (F.col("hash") == END)).toArrow()
-    hashes, counts = frequent["hash"].to_numpy(), frequent["count"].to_numpy()
+
+def _numbered_words(spark: SparkSession, folder: str) -> tuple[Broadcast, np.ndarray]:
+    """By key: the hashes of a model's numbered words, ready for tasks, and their counts."""
+    words = spark.read.parquet(f"{folder}/words").toArrow()
+    hashes, counts = words["hash"].to_numpy(), words["count"].to_numpy()
     ranked = np.lexsort((hashes, -counts))
     ranked = ranked[hashes[ranked] != END]
     counts = np.concatenate([[0], np.repeat(counts[hashes == END].sum(), 2), counts[ranked]])
-    hashes = np.concatenate([[PAD, START, END], hashes[ranked]])
-    return tokens, distinct, pa.table({"key": np.arange(len(hashes), dtype=np.int32), "hash": hashes, "count": counts})
+    return spark.sparkContext.broadcast(np.concatenate([[PAD, START, END], hashes[ranked]])), counts
 
 
-def _numbered_words(spark: SparkSession, model: NgramModel, shards: DataFrame) -> tuple[np.ndarray, tuple]:
-    """By key: the hashes of the numbered words; and their counts with the backoff codes of the spread ones."""
-    words = spark.read.parquet(f"{model.folder}/words").toArrow().sort_by("key")
-    counts, backoffs = words["count"].to_numpy(), np.zeros(model.spread, np.uint8)
+def _spread_backoffs(model: NgramModel, shards: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """By key: the backoff codes of the spread words, whose successors no single shard knows."""
+    backoffs = np.zeros(model.spread, np.uint8)
     in_shards = shards.select(F.inline(F.arrays_zip("keys", "fan_outs")))
     fan_outs = in_shards.groupBy("keys").agg(F.sum("fan_outs").alias("all")).where("`all` > 0").toArrow()
     keys = fan_outs["keys"].to_numpy()
     backoffs[keys] = quantise(model.discount * fan_outs["all"].to_numpy() / counts[keys])
-    return words["hash"].to_numpy(), (counts, backoffs)
+    return backoffs
 
 
 def _token_streams(
