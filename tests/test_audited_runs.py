@@ -138,6 +138,16 @@ def test_command_line_reports_failure(spark, arguments):
     assert main(arguments) == 1
 
 
+def test_command_line_takes_settings_and_fails_on_an_absent_key(spark, tmp_path):
+    rules = {"source1": [{"type": "not_null", "column": "amount"}]}
+    (tmp_path / "run.json").write_text(json.dumps({"keys": ["reference"], "comparisons": ["amount"], "rules": rules}))
+    (tmp_path / "cash.csv").write_text("reference,amount\nA,1\nB,2\n")
+    (tmp_path / "book.csv").write_text("reference,amount\nA,1\nC,3\n")
+    paths = [f"{tmp_path}/{name}" for name in ("cash.csv", "book.csv", "out")]
+    assert main(["reconcile", *paths, "--settings", f"{tmp_path}/run.json"]) == 0
+    assert main(["reconcile", *paths, "--key", "invoice"]) == 1
+
+
 def test_command_line_runs_jobs_by_name(spark, small_data, tmp_path, capsys):
     assert main(["list"]) == 0 and "recon_summary" in capsys.readouterr().out
     assert main(["run", "quarantine_split", small_data, "--output", str(tmp_path), "--format", "csv"]) == 0

@@ -182,10 +182,15 @@ def test_batch_reconciliation(spark, data, tmp_path):
         ],
     )
     assert spark.read.parquet(f"{tmp_path}/exceptions").count() == 10
-    events = {event["event_id"]: event for event in records(audit_table(spark, f"{tmp_path}/audit").read())}
-    assert sorted(event["event_type"] for event in events.values()) == ["RECONCILIATION"] * 5 + ["SOURCE"] * 6
-    [complete] = [event for event in events.values() if len(event["parent_ids"]) == 2]
-    assert [events[parent]["dataset"] for parent in complete["parent_ids"]] == [STATEMENT, LEDGER]
+    log = audit_table(spark, f"{tmp_path}/audit").read()
+    events = {event["event_id"]: event for event in records(log)}
+    kinds = sorted(event["event_type"] for event in events.values())
+    assert kinds == ["RECONCILIATION"] * 5 + ["SOURCE"] * 6 + ["TRANSFORMATION"] * 10
+    sides = [event["parent_ids"] for event in events.values() if event["event_type"] == "RECONCILIATION"]
+    assert all([events[side]["dataset"] for side in both] == [STATEMENT, LEDGER] for both in sides)
+    reached = [file for both in sides for side in both for file in events[side]["parent_ids"]]
+    assert sorted(reached) == sorted(name for name, event in events.items() if event["event_type"] == "SOURCE")
+    assert integrity_findings(log).isEmpty()
 
 
 def test_tables_sent_as_files_reconcile_like_the_tables(spark, small_data, tmp_path, either_size):
