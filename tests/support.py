@@ -71,6 +71,22 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute the frame, and count the rows that the shuffles of its final plan wrote."""
+
+    def under(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return under(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return under(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(under(node.children().apply(at)) for at in range(node.children().size()))
+
+    frame.collect()
+    return under(frame._jdf.queryExecution().executedPlan())
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple(map(_comparable, value.values()))

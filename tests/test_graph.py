@@ -6,6 +6,7 @@ import random
 
 from tests.support import assert_same_rows
 from tieout.frames import literal_frame
+from tieout.operators import graph
 from tieout.operators.graph import connected_components, shortest_hops
 
 
@@ -21,6 +22,29 @@ def test_nearest_target_wins_and_the_smallest_on_a_tie(spark):
     assert_same_rows(reached, [(1, 1, 0), (2, 2, 0), (3, 1, 1), (4, 2, 1)])
 
 
+def test_two_parents_per_node_do_not_multiply_the_joined_rows(spark, monkeypatch):
+    rng, width, levels = random.Random(5), 40, 12
+    above = {node: range(node // width * width - width, node // width * width) for node in range(width, width * levels)}
+    parents = {node: rng.sample(level, 2) for node, level in above.items()}
+    hops = {parents[width][0]: 0}
+    for node, own in parents.items():
+        if known := [hops[parent] for parent in own if parent in hops]:
+            hops[node] = min(known) + 1
+    join, joined_rows = graph.balanced_join, []
+
+    def counting(*arguments):
+        joined = join(*arguments)
+        joined_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(graph, "balanced_join", counting)
+    target, edges = min(hops), [(node, parent) for node, own in parents.items() for parent in own]
+    targets = literal_frame(spark, [(target,)], "node int")
+    reached = shortest_hops(literal_frame(spark, edges, "node int, next int"), targets)
+    assert_same_rows(reached, [(node, target, count) for node, count in hops.items()])
+    assert 0 < sum(joined_rows) <= 4 * (len(edges) + len(hops))
+
+
 def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
     chain = random.Random(3).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *[(150, n) for n in range(100, 150)], (100, 150), (500, 500)]
