@@ -95,8 +95,8 @@ def _forests(test: PairTest, leaders_are_linked: bool, tiles: Iterator) -> Itera
     def forest(group: int, runs: list[pa.RecordBatch]) -> np.ndarray:
         tile = runs[0] if len(runs) == 1 else pa.Table.from_batches(runs).combine_chunks().to_batches()[0]
         nodes, roots = tile["node"].to_numpy(), np.arange(len(tile))
-        if leaders_are_linked:
-            roots[: tile["leads"].true_count] = 0
+        settled = tile["leads"].true_count if leaders_are_linked else 0
+        roots[:settled] = 0
         partners = test(*as_bytes(tile["payload"]))
         for member in range(len(nodes)):
             # One who is connected to the first member can wait to be found by those who aren't.
@@ -104,8 +104,9 @@ def _forests(test: PairTest, leaders_are_linked: bool, tiles: Iterator) -> Itera
                 joined = np.zeros(len(nodes), bool)
                 joined[roots[partners(member)]] = joined[roots[member]] = True
                 roots[joined[roots]] = joined.argmax()
-        linked = nodes[roots] != nodes
-        return np.array([np.full(len(nodes), group), nodes, nodes[roots]])[:, linked]
+        is_new = nodes[roots] != nodes
+        is_new[:settled] = False
+        return np.array([np.full(len(nodes), group), nodes, nodes[roots]])[:, is_new]
 
     forests = (forest(group, list(runs)) for (group, _), runs in tiles)
     while some := list(islice(forests, _TILES_PER_BATCH)):
