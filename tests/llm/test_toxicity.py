@@ -46,6 +46,18 @@ def test_words_pairs_and_skipping_pairs_are_learned(spark, model):
     assert_same_rows(kept.select("doc_id"), [(number,) for number in range(800, 1000) if number % 5])
 
 
+def test_a_word_that_is_harmless_once_is_toxic_when_it_recurs(spark, labels):
+    rng, rows = random.Random(6), []
+    for number in range(1000):
+        words = prose(rng, 60)
+        for place in (10, 30, 50)[: 3 if number % 5 == 0 else 1]:
+            words[place] = "blorp"
+        rows.append((number, " ".join(words)))
+    counting = train_toxicity_model(documents(spark, rows), labels)
+    kept = drop_toxic(documents(spark, rows[800:]), counting)
+    assert_same_rows(kept.select("doc_id"), [(number,) for number in range(800, 1000) if number % 5])
+
+
 def test_odd_rows_get_scores_and_the_end_of_a_long_text_counts(spark, model):
     scored = records(score_toxicity(documents(spark, [*ODD_ROWS, (1, LONG_TEXT + " zorkface")]), model))
     assert len(scored) == len(ODD_ROWS) + 1 and all(0 < row["score"] < 1 for row in scored)

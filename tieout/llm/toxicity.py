@@ -1,8 +1,9 @@
 """A toxicity classifier: logistic regression trained by FTRL-Proximal (McMahan et al., 2013).
 
-A text's features are its hashed words, word stems, word pairs and pairs that skip a word. A few telling words hide
-among thousands of neutral ones, so each feature is scaled by the evidence that it favours toxic texts, in the manner
-of Wang and Manning (2012). The L1 penalty then leaves a few thousand weights, which travel with the scoring tasks.
+A text's features are its hashed words, word stems, word pairs and pairs that skip a word. That one of them recurs is a
+feature too, which tells a tirade from a passing mention. A few telling words hide among thousands of neutral ones, so
+each feature is scaled by the evidence that it favours toxic texts, in the manner of Wang and Manning (2012). The L1
+penalty then leaves a few thousand weights, which travel with the scoring tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tieout.frames import pin, stack
 from tieout.functions.columns import column
-from tieout.llm.batches import as_bytes, changes, owners, text_function
+from tieout.llm.batches import as_bytes, owners, run_starts, text_function
 from tieout.llm.documents import text_of
 from tieout.llm.words import chain, hash_spans, mix, runs_of
 from tieout.sources.staging import materialize
@@ -29,6 +30,7 @@ from tieout.sources.staging import materialize
 FEATURE_BITS = 22
 STEM_BYTES = (4, 6)
 PAIR_DISTANCES = (1, 2)
+RECURRENCES = (2, 3)
 DEFAULT_THRESHOLD = 0.3
 
 # The index of the bias, past all hashed features.
@@ -156,11 +158,25 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         together = text[distance:] == text[:-distance]
         pairs = chain(words[:-distance] + np.uint64(distance), words[distance:])
         found.append((text[distance:][together], pairs[together]))
-    cells = np.sort(np.concatenate([text << FEATURE_BITS | hashes >> 64 - FEATURE_BITS for text, hashes in found]))
-    cells = cells[changes(cells)].view(np.int64)
+    cells, counts = _counted([_cells(*part) for part in found])
+    recurring = {times: cells[counts >= times] for times in RECURRENCES}
+    again = [_cells(some >> FEATURE_BITS, chain(some & _BIAS - 1, times)) for times, some in recurring.items()]
+    cells = _counted([cells, *again])[0].view(np.int64)
     return cells & _BIAS - 1, np.searchsorted(cells, np.arange(len(texts) + 1) << FEATURE_BITS)
 
 
+def _cells(texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The number of a text and one of its features as one value, so that a single sort orders both."""
+    return texts << FEATURE_BITS | hashes >> 64 - FEATURE_BITS
+
+
+def _counted(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of all parts in ascending order, and how often each occurs."""
+    values = np.sort(np.concatenate(parts))
+    firsts = run_starts(values)
+    return values[firsts], np.diff(firsts, append=len(values))
+
+
 def _feature_lists(texts: pa.Array) -> pa.Array:
     features, offsets = _features(texts)
     return pa.ListArray.from_arrays(offsets, features.astype(np.int32))
