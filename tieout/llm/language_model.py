@@ -48,14 +48,16 @@ _SPREAD_SHARE = 1 / 16
 
 @dataclass(frozen=True)
 class Sizes:
-    """What bounds the memory of a task. None of it changes a score.
+    """What bounds the memory of a task and the disk for shuffles. None of it changes a score.
 
     ``numbered_words`` is the most words that get a short key from a broadcast list. The others keep their hash.
+    The blocks are scored in ``waves``, and each wave's shuffle files are freed before the next begins.
     """
 
     block_bytes: int = 4 << 20
     shard_tokens: int = 700_000
     numbered_words: int = 1 << 21
+    waves: int = 3
 
 
 @dataclass(frozen=True)
@@ -131,18 +133,28 @@ def score_texts(
     narrow_counts = counts.astype(np.min_scalar_type(counts.max()))
     statistics = spark.sparkContext.broadcast((narrow_counts, _spread_backoffs(model, shards, counts)))
     texts = docs.select(column(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text"))
-    blocks = materialize(with_row_id(texts.mapInArrow(partial(_blocks, hashes, sizes), _BLOCK_SCHEMA), "block"))
-    homes = blocks.count() + 1
-    blocks = blocks.withColumn("bin", F.pmod(F.xxhash64("block"), F.lit(homes)))
+    blocks = with_row_id(texts.mapInArrow(partial(_blocks, hashes, sizes), _BLOCK_SCHEMA), "block")
+    blocks = materialize(blocks.withColumn("wave", F.pmod(F.hash("block"), F.lit(sizes.waves))), partition_by=["wave"])
+    hashes.destroy()
+
+    scores = []
+    with shuffles_released(spark):
+        for wave, homes in blocks.groupBy("wave").count().collect():
+            own = blocks.where(F.col("wave") == wave).drop("wave")
+            scores.append(materialize(_score_wave(own, homes, model, shards, statistics)))
+    return stack(scores) if scores else literal_frame(spark, [], _SCORE_SCHEMA)
 
+
+def _score_wave(
+    blocks: DataFrame, homes: int, model: NgramModel, shards: DataFrame, statistics: Broadcast
+) -> DataFrame:
+    """Send the blocks' n-grams to the shards, and let each block meet its answers at one of ``homes`` places."""
+    blocks = blocks.withColumn("bin", F.pmod(F.xxhash64("block"), F.lit(homes)))
     questions = routed(blocks.mapInArrow(partial(_post_questions, model), PARCEL_SCHEMA), model.shards)
     at_shards = stack([shards.select(F.col("shard").alias("bin"), "file"), questions])
-    with shuffles_released(spark):
-        answer = partial(_answer, model, homes)
-        answers = materialize(map_groups(at_shards, ["bin"], answer, PARCEL_SCHEMA, [F.asc_nulls_last("file")]))
+    answers = map_groups(at_shards, ["bin"], partial(_answer, model, homes), PARCEL_SCHEMA, [F.asc_nulls_last("file")])
     at_homes = stack([blocks, routed(answers, homes)])
-    interpolate = partial(_score_blocks, model, statistics)
-    return map_groups(at_homes, ["bin"], interpolate, _SCORE_SCHEMA)
+    return map_groups(at_homes, ["bin"], partial(_score_blocks, model, statistics), _SCORE_SCHEMA)
 
 
 def _count_words(texts: DataFrame, sizes: Sizes) -> tuple[int, int, DataFrame]:
