@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, plan_of, settings, shuffled_rows
 from tieout.frames import literal_frame
 from tieout.operators.key_index import KeyIndex
 from tieout.operators.preparation import corrected_ledger, merge_corrections
+from tieout.operators.reconciliation import Reconciliation
 from tieout.operators.sampling import exact_sample
 from tieout.operators.sketches import screen_absent_keys
 from tieout.sources.stored import StoredTable
@@ -43,6 +44,18 @@ def test_asking_an_index_shuffles_only_the_keys_asked_for(spark, ledger):
     assert_same_rows(found, [(7, 7), (12, 12)])
 
 
+def test_more_tolerances_on_a_crowded_key_add_no_shuffle_and_no_scan(spark, as_if_large):
+    rows = spark.range(200).selectExpr("'N/A' AS reference", "CAST(id AS decimal(18,2)) AS amount")
+    pairing = Reconciliation(rows, rows, "reference")
+    one, many = (
+        pairing.count_flagged({f"over_{gap}": pairing.bind([f"amount:amount:{gap}"]) for gap in gaps})
+        for gaps in ([1], range(1, 7))
+    )
+    for step in ("Exchange", "FileScan"):
+        assert 0 < plan_of(many).count(step) <= plan_of(one).count(step)
+    assert_same_rows(many, [(200 * 200, *[(200 - gap) * (199 - gap) for gap in range(1, 7)])])
+
+
 def test_merging_corrections_writes_only_the_new_entries(spark, ledger, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.append(0, ledger.selectExpr("*", "CAST(NULL AS bigint) AS entry_no"))
