@@ -32,14 +32,20 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
 class EliasFano:
     """An ascending sequence in about 2 + log2(mean gap) bits a value: low bits packed, high bits as unary gaps.
 
-    Shards are always asked many n-grams at once, so opening a sequence tabulates where its high bits are set.
+    Shards are always asked many n-grams at once, so opening a sequence tabulates its high and low parts.
     """
 
     def __init__(self, encoded: np.ndarray):
         self.size, self.low_bits = encoded[:16].view("<i8").tolist()
         high_start = 16 + 8 * self._low_words(self.size, self.low_bits)
-        self._low_loads = eight_bytes_at(encoded[16:high_start])
         self._highs = np.flatnonzero(np.unpackbits(encoded[high_start:]).view(bool)) - np.arange(self.size)
+        self._low_mask = (1 << self.low_bits) - 1
+        self._lows = np.zeros(self.size, np.min_scalar_type(-self._low_mask - 1))
+        # Eight low parts fill whole bytes, so every eighth lies at a fixed stride and the same shift.
+        for lane in range(8 if self.low_bits else 0):
+            (byte, shift), lows = divmod(lane * self.low_bits, 8), self._lows[lane::8]
+            loads = eight_bytes_at(encoded[16:high_start])[byte :: self.low_bits]
+            lows[:] = loads[: len(lows)] >> shift & self._low_mask
 
     @classmethod
     def encode(cls, values: np.ndarray) -> np.ndarray:
@@ -57,22 +63,23 @@ class EliasFano:
         return np.concatenate([header.view(np.uint8), lows.view(np.uint8), np.packbits(highs)])
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        bit = at * self.low_bits
-        lows = self._low_loads[bit >> 3].view(np.int64) >> (bit & 7) & (1 << self.low_bits) - 1
-        return self._highs[at] << self.low_bits | lows
+        return self._highs[at] << self.low_bits | self._lows[at]
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """For each target the first index with at least that value, or the size. The high bits narrow the search."""
         buckets = offsets_of(np.bincount(self._highs, minlength=self._highs[-1] + 2))
         bucket = np.minimum(targets >> self.low_bits, len(buckets) - 2)
-        low, high = buckets[bucket], buckets[bucket + 1]
-        at = np.flatnonzero(low < high)
-        while len(at):
-            middle = (low[at] + high[at]) >> 1
-            below = self[middle] < targets[at]
-            low[at[below]], high[at[~below]] = middle[below] + 1, middle[~below]
-            at = at[low[at] < high[at]]
-        return low
+        found = buckets[bucket]
+        # Within a bucket only the low parts differ. Each step halves what is left of it, without a branch.
+        wanted = (targets & self._low_mask).astype(self._lows.dtype)
+        at, first, left = np.arange(len(targets)), found, buckets[bucket + 1] - found
+        while len(going := np.flatnonzero(left > 0)):
+            at, first, left, wanted = at[going], first[going], left[going], wanted[going]
+            half = left >> 1
+            below = self._lows[first + half] < wanted
+            first, left = first + below * (half + 1), (left - below) >> 1
+            found[at] = first
+        return found
 
     @staticmethod
     def _low_words(size: int, low_bits: int) -> int:
