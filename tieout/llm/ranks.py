@@ -17,18 +17,19 @@ def join_by_rank(rows: DataFrame, group: str, order: Sequence[str], plan: DataFr
     """Give each row the step of ``plan`` that covers its rank, and its ``place`` in that step, from 0.
 
     A step takes ``rows`` rows of its ``group``, from ``first_rank`` on. The number of groups and of steps must be
-    bounded by parameters, as the plan and one count per group and lane are broadcast.
+    bounded by parameters, as the plan and one row of lane offsets per group are broadcast.
 
     Rows are ranked by lane, which is a hash of the ``order`` columns, and then by these columns. So a large group is
     numbered by many tasks, and the ranks don't depend on how the rows were partitioned.
     """
     in_lanes = rows.withColumn("_lane", F.pmod(F.xxhash64(*order), F.lit(LANES)).cast("int"))
     through_lane = F.sum("count").over(Window.partitionBy(group).orderBy("_lane"))
-    lanes = in_lanes.groupBy(group, "_lane").count()
-    lanes = materialize(lanes.select(group, "_lane", (through_lane - F.col("count")).alias("_before")))
+    lanes = in_lanes.groupBy(group, "_lane").count().withColumn("_before", through_lane - F.col("count"))
+    by_lane = F.map_from_entries(F.collect_list(F.struct("_lane", "_before")))
+    offsets = materialize(lanes.groupBy(group).agg(by_lane.alias("_before")))
     numbered = OrderedGroups(in_lanes, [group, "_lane"], order).position("_position").rows
-    place = F.col("_before") + F.col("_position") - 1 - F.col("first_rank")
-    planned = numbered.join(F.broadcast(lanes), [group, "_lane"]).join(F.broadcast(plan), group)
+    place = F.col("_before")[F.col("_lane")] + F.col("_position") - 1 - F.col("first_rank")
+    planned = numbered.join(F.broadcast(offsets), group).join(F.broadcast(plan), group)
     placed = planned.withColumn("place", place).where("place >= 0 AND place < rows")
     return placed.drop("_lane", "_before", "_position", "first_rank", "rows")
 
