@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,18 @@ from tieout.sources.staging import materialize
 from tieout.sources.tables import read_table, table_path
 
 
-def results_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the four result sets in every format, to ``<result set>/<format>``, with control totals of each copy."""
+def results_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, compression: str | None = "gzip"
+) -> DataFrame:
+    """Export the four result sets in every format, to ``<result set>/<format>``, with control totals of each copy.
+
+    As plain text the copies take many times the room of both books, so they are compressed unless ``compression`` is
+    None.
+    """
     pairing, folder = read_books(spark, data_dir).reconcile(), output_folder(spark, output_dir)
+    export = partial(export_results, compression=compression)
     return stack(
-        _control_totals(export_results(rows, f"{folder}/{name}/{file_format}", file_format), name, file_format)
+        _control_totals(export(rows, f"{folder}/{name}/{file_format}", file_format), name, file_format)
         for name, rows in pairing.result_sets(materialize(pairing.classified())).items()
         for file_format in EXPORT_FORMATS
     )

@@ -49,13 +49,16 @@ def export_results(
     *,
     single_file: bool = False,
     partition_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> DataFrame:
     """Write the rows to a folder, replacing an earlier export, and return them as they read back from it.
 
     ``single_file`` is for a recipient who can take only one file. The rows are still computed in parallel, but one
     task writes them all, so it suits small results.
+
+    ``compression`` names one of Spark's codecs, such as ``gzip``. Without it, CSV and JSON are plain text.
     """
-    options = _options(file_format)
+    options = _options(file_format) | ({"compression": compression} if compression else {})
     _refuse_foreign_files(rows.sparkSession, str(path))
     if file_format == "csv" and len(rows.columns) == 1 and not rows.where(column(*rows.columns).isNull()).isEmpty():
         raise ValueError("In a CSV file of one column a null is a blank line, which readers skip; use another format")

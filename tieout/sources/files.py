@@ -19,7 +19,14 @@ from tieout.sources.uploads import LOADED, UPLOAD_SUFFIXES, DecodedUploads, deco
 
 logger = logging.getLogger(__name__)
 
-SUFFIXES = {**UPLOAD_SUFFIXES, ".parquet": "parquet", ".json": "json", ".jsonl": "json"}
+SUFFIXES = {
+    **UPLOAD_SUFFIXES,
+    ".parquet": "parquet",
+    ".json": "json",
+    ".jsonl": "json",
+    ".csv.gz": "csv",
+    ".json.gz": "json",
+}
 
 MAX_SHEET_COLUMNS = 16_384
 
