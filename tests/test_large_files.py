@@ -1,17 +1,20 @@
-"""Large CSV files must be read by many tasks and give the records that one pass gives. All text here is made up."""
+"""Large files must be read and written by many tasks, with the same outcome as by one. All text here is made up."""
 
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import json
 import random
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, records, settings
 from tests.workbooks import workbook
-from tieout import load_data
+from tieout import export_results, load_data
 from tieout.cli import main
 from tieout.operators.incremental import audit_table
 from tieout.plans.uploads.steps import load_path
@@ -81,3 +84,23 @@ def test_a_folder_of_large_small_and_bad_files_loads_as_one_table(spark, tmp_pat
     )
     codes = [main(["load", f"{inbox}/{name}", LEDGER, f"{tmp_path}/one"]) for name in ("small.csv", "cut.xlsx")]
     assert codes == [0, 1]
+
+
+@pytest.mark.parametrize(("file_format", "compression"), [("csv", None), ("json", None), ("csv", "gzip")])
+def test_one_large_file_is_written_by_several_tasks(spark, tmp_path, monkeypatch, file_format, compression):
+    texts = [None, "", " a ", 'two\nlines, "é" \\']
+    note = F.lit(texts)[(F.col("id") % len(texts)).cast("int")]
+    rows = spark.range(0, 600, 1, 6).where("id >= 100").select(F.col("id").alias("line.no"), note.alias("note"))
+    export = partial(export_results, file_format=file_format, single_file=True, compression=compression)
+    by_one, by_many = tmp_path / "one", tmp_path / "many 100%"
+    export(rows, by_one)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for merge in ("coalesce", "repartition"):
+            monkeypatch.setattr(type(rows), merge, lambda *_: pytest.fail("The rows must stay in their tasks"))
+        assert export(rows.where("false"), by_many).isEmpty()
+        assert_same_rows(export(rows, by_many), [(number, texts[number % 4]) for number in range(100, 600)])
+
+    [expected], [written] = by_one.glob("part-*"), by_many.glob("part-*")
+    unpack = gzip.decompress if compression else bytes
+    assert unpack(written.read_bytes()) == unpack(expected.read_bytes())
+    assert [marker.name for marker in by_many.glob("_*")] == ["_SUCCESS"]

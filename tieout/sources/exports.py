@@ -12,8 +12,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from tieout.frames import as_schema, is_small
 from tieout.functions.columns import column, quoted
-from tieout.sources.filesystem import find, is_file
-from tieout.sources.staging import materialize
+from tieout.sources.filesystem import extend_file, find, is_file, is_mounted, touch
+from tieout.sources.staging import materialize, new_folder, shared_folder
 
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -38,6 +38,13 @@ _OPTIONS = {
 
 EXPORT_FORMATS = tuple(_OPTIONS)
 
+# A file that is yet to be extended gets no checksum file, and its folder no mark of success.
+_UNFINISHED = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 # What Spark leaves in an output folder: parts, their checksums, markers and partition folders.
 _EXPORT_FILE = re.compile(r"\.?(part-|_)|[^=]+=")
 
@@ -53,8 +60,9 @@ def export_results(
 ) -> DataFrame:
     """Write the rows to a folder, replacing an earlier export, and return them as they read back from it.
 
-    ``single_file`` is for a recipient who can take only one file. The rows are still computed in parallel, but one
-    task writes them all, so it suits small results.
+    ``single_file`` is for a recipient who can take only one file. Many tasks write a large CSV or JSON file together
+    if it and the shared folder are on a mounted file system. On other stores, as Parquet or with ``partition_by``, the
+    rows are still computed in parallel, but one task writes them all, which suits small results.
 
     ``compression`` names one of Spark's codecs, such as ``gzip``. Without it, CSV and JSON are plain text.
     """
@@ -63,9 +71,12 @@ def export_results(
     if file_format == "csv" and len(rows.columns) == 1 and not rows.where(column(*rows.columns).isNull()).isEmpty():
         raise ValueError("In a CSV file of one column a null is a blank line, which readers skip; use another format")
     flat = rows.withColumns({field.name: F.to_json(column(field.name)) for field in _as_json(rows.schema, file_format)})
-    if single_file:
-        flat = (flat if is_small(flat) else materialize(flat)).coalesce(1)
-    flat.write.format(file_format).options(**options).mode("overwrite").partitionBy(*partition_by).save(str(path))
+    if single_file and not partition_by and _is_worth_joining(flat, str(path), file_format):
+        _write_joined(flat, str(path), file_format, options)
+    else:
+        if single_file:
+            flat = (flat if is_small(flat) else materialize(flat)).coalesce(1)
+        flat.write.format(file_format).options(**options).mode("overwrite").partitionBy(*partition_by).save(str(path))
     return read_export(rows.sparkSession, path, file_format, rows.schema)
 
 
@@ -82,6 +93,25 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: Struct
     return rows.withColumns({field.name: F.from_json(column(field.name), field.dataType) for field in nested})
 
 
+def _is_worth_joining(rows: DataFrame, path: str, file_format: str) -> bool:
+    """Whether the rows are many, and tasks can lay their parts end to end in one file."""
+    spark = rows.sparkSession
+    is_large_text = file_format != "parquet" and not is_small(rows)
+    return is_large_text and is_mounted(spark, path) and is_mounted(spark, shared_folder(spark))
+
+
+def _write_joined(rows: DataFrame, path: str, file_format: str, options: dict[str, str]) -> None:
+    """Stage the records as text without headers, write an export of no rows, and extend its one file by them."""
+    spark = rows.sparkSession
+    staged = new_folder(spark, "export-parts")
+    rows.write.format(file_format).options(**options).option("header", "false").save(staged)
+    heading = spark.range(0, numPartitions=1).select(*[F.lit("").alias(name) for name in rows.columns])
+    heading.write.format(file_format).options(**options, **_UNFINISHED).mode("overwrite").save(path)
+    [file] = find(spark, path, "part-*")
+    extend_file(spark, file, find(spark, staged, "part-*"))
+    touch(spark, f"{path}/_SUCCESS")
+
+
 def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
     """Replacing empties the folder, so a mistyped path must not name anything but an earlier export."""
     foreign = [found for found in find(spark, path, "*") if not _EXPORT_FILE.match(found.rpartition("/")[2])]

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import re
+import shutil
 import sys
+from collections.abc import Sequence
+from functools import partial
+from itertools import accumulate
 from urllib.parse import urlsplit
 
 from pyarrow import fs
@@ -31,6 +36,32 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located) and file_system.getFileStatus(located).isFile()
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a local or network disk, where tasks can write to different places of one file."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless the path exists."""
+    file_system, located = _locate(spark, path)
+    file_system.createNewFile(located)
+
+
+def extend_file(spark: SparkSession, path: str, parts: Sequence[str]) -> None:
+    """Add the bytes of ``parts``, in their order, to a file that has no checksum file. All must be mounted.
+
+    Each part is copied to its place by a task of its own, and a repeated task writes the same bytes there. The file is
+    hidden from Spark's readers until it is complete.
+    """
+    final, *sources = (arrow_location(location)[1] for location in (path, *parts))
+    hidden = os.path.join(os.path.dirname(final), f"_{os.path.basename(final)}")
+    *offsets, size = accumulate(map(os.path.getsize, [final, *sources]))
+    os.rename(final, hidden)
+    os.truncate(hidden, size)
+    spark.sparkContext.parallelize(zip(sources, offsets), len(sources) or 1).foreach(partial(_copy_into, hidden))
+    os.rename(hidden, final)
+
+
 def listed_files(rows: DataFrame) -> DataFrame:
     """The ``uri`` of each file that a frame reads, from the listing that Spark holds anyway."""
     spark, jvm = rows.sparkSession, rows.sparkSession._jvm
@@ -46,6 +77,13 @@ def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
 
 
+def _copy_into(target: str, part: tuple[str, int]) -> None:
+    source, offset = part
+    with open(source, "rb") as content, open(target, "r+b") as file:
+        file.seek(offset)
+        shutil.copyfileobj(content, file)
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
