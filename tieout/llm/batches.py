@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import groupby, pairwise
 from typing import Tuple
@@ -10,10 +11,15 @@ from typing import Tuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.frames import bytes_setting
+
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 16
@@ -63,6 +69,20 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(grouped, schema)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Actions within the block hand rows to Python in batches of about ``BATCH_BYTES`` at most.
+
+    A task holds several copies of its batch, all outside the heap, where Spark can neither count nor spill them.
+    """
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, min(BATCH_BYTES, bytes_setting(spark, _BATCH_SETTING)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices with about ``slice_bytes`` in their column ``text``."""
     for batch in batches:

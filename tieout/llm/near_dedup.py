@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tieout.frames import with_row_id
 from tieout.functions.columns import column
-from tieout.llm.batches import changes, offsets_of, owners, ranges, text_function
+from tieout.llm.batches import changes, offsets_of, owners, ranges, small_batches, text_function
 from tieout.llm.documents import kept_rows, row_key, seniority
 from tieout.llm.linking import Blocks, spanning_links
 from tieout.llm.words import chain, mix, word_hashes
@@ -40,6 +40,9 @@ _SYMBOL = np.dtype("<u2")
 _SHINGLE = np.dtype("<u8")
 _SHINGLES_AT_ONCE = 1024
 
+# Nearly all index keys are distinct, so a task that counts them holds about as many entries as it is given keys.
+_KEYS_PER_TASK = 400_000
+
 # Similarities are compared in whole millionths, so that one exactly at the threshold is linked.
 _MILLION = 1_000_000
 
@@ -112,6 +115,24 @@ def near_duplicates(
         raise ValueError("similarity must be above 0 and at most 1")
     index = index or MultiIndex.for_similarity(similarity)
     texts = docs.select(row_key(id_column, text_column).alias("row_key"), column(text_column).alias("text"))
+    with small_batches(docs.sparkSession):
+        return _decisions(texts, similarity, shingle_words, index, blocks)
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    similarity: float = DEFAULT_SIMILARITY,
+    *,
+    shingle_words: int = DEFAULT_SHINGLE_WORDS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows that ``near_duplicates`` keeps, unchanged."""
+    columns = {"id_column": id_column, "text_column": text_column}
+    return kept_rows(docs, near_duplicates(docs, similarity, shingle_words=shingle_words, **columns), **columns)
+
+
+def _decisions(texts: DataFrame, similarity: float, shingle_words: int, index: MultiIndex, blocks: Blocks) -> DataFrame:
     rows = materialize(_sketch_rows(texts, shingle_words, index))
     # Rows with equal sets are one node from here on, which takes any number of copies out of the search.
     nodes = rows.groupBy("set_digest").agg(
@@ -141,19 +162,6 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame,
-    similarity: float = DEFAULT_SIMILARITY,
-    *,
-    shingle_words: int = DEFAULT_SHINGLE_WORDS,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, unchanged."""
-    columns = {"id_column": id_column, "text_column": text_column}
-    return kept_rows(docs, near_duplicates(docs, similarity, shingle_words=shingle_words, **columns), **columns)
-
-
 def _sketch_rows(texts: DataFrame, shingle_words: int, index: MultiIndex) -> DataFrame:
     sketch_type = "struct<n_shingles: long, set_digest: binary, signature: binary>"
     sketch = text_function(lambda: partial(_sketches, shingle_words, index.length), sketch_type)
@@ -164,9 +172,7 @@ def _sketch_rows(texts: DataFrame, shingle_words: int, index: MultiIndex) -> Dat
 
 def _neighbourhoods(nodes: DataFrame, index: MultiIndex, blocks: Blocks) -> DataFrame:
     """For each ``node`` with another signature within the radius, its ``component`` in the graph of such pairs."""
-    keys = index.keys(nodes)
-    roster = [F.count("*").alias("size"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all")]
-    shared = keys.groupBy("key").agg(*roster).where("size > 1")
+    keys, shared = index.keys(nodes), _shared_keys(nodes, index)
     # Near copies meet under most of their keys, and one bucket of those with the same members is enough.
     buckets = materialize(shared.groupBy("size", "first", "all").agg(F.min("key").alias("key")).select("key"))
     members = lookup(materialize(sifted(keys, buckets, "key")), buckets, ["key"], "left_semi")
@@ -175,6 +181,15 @@ def _neighbourhoods(nodes: DataFrame, index: MultiIndex, blocks: Blocks) -> Data
     return connected_components(spanning_links(members, signatures, partial(_near_signatures, index.radius), blocks))
 
 
+def _shared_keys(nodes: DataFrame, index: MultiIndex) -> DataFrame:
+    """Each ``key`` of several nodes, with their number as ``size``, the ``first`` of them and a hash of ``all``."""
+    # A signature gives about a hundred keys, so tasks are sized by the keys that they make, not by the bytes they read.
+    tasks = nodes.count() * index.length // _KEYS_PER_TASK + 1
+    keys = index.keys(nodes.select("node", "signature").repartition(tasks, "node"))
+    roster = [F.count("*").alias("size"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all")]
+    return keys.groupBy("key").agg(*roster).where("size > 1")
+
+
 def _shingle_sets(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
     words, offsets = word_hashes(texts)
