@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.frames import stack
@@ -20,10 +22,15 @@ _STATE = (
 )
 
 
-def arrival_months(instant: str, *tables: DataFrame) -> list[str]:
-    """The UTC months, as ``yyyy-MM`` and oldest first, in which any of the tables has rows."""
-    firsts = stack(table.select(F.trunc(utc_day(instant), "month").alias("first")) for table in tables)
-    return sorted(row[0] for row in firsts.dropna().distinct().select(month_of("first")).collect())
+def arrival_months(instant: str, *tables: DataFrame) -> dict[str, list[int]]:
+    """The UTC months, as ``yyyy-MM`` and oldest first, in which any of the tables has rows.
+
+    Each has its progress: for one table after the other, the number of rows and the last arrival in microseconds.
+    """
+    arrivals = stack(table.select(instant, F.lit(place).alias("dataset")) for place, table in enumerate(tables))
+    months = arrivals.dropna().groupBy(F.trunc(utc_day(instant), "month").alias("month"))
+    counted = months.agg(*_progress(instant, range(len(tables)))).withColumn("month", month_of("month"))
+    return {month: progress for month, *progress in sorted(counted.collect())}
 
 
 class ReconciliationState:
@@ -33,15 +40,17 @@ class ReconciliationState:
         self.references = StoredTable(spark, f"{folder}/references", _STATE)
         self.unreferenced = StoredTable(spark, f"{folder}/unreferenced")
 
-    def apply(self, month: str, load: Books) -> None:
+    def apply(self, month: str, load: Books, progress: list[int] | None = None) -> None:
         """Add what is new among all rows so far of one ``yyyy-MM`` month. A load that is already in changes nothing.
 
         A month may be applied again when it has grown. Each side then continues after the last arrival that it had,
         and ``ValueError`` is raised if its rows up to there are no longer as many.
+
+        ``progress`` is what ``arrival_months`` found for this month in statement and ledger. It saves a scan.
         """
         sides = {STATEMENT: load.statement, LEDGER: load.ledger}
         rows = stack(side.withColumn("dataset", F.lit(dataset)) for dataset, side in sides.items())
-        progress = _progress(rows)
+        progress = progress or _count_progress(rows)
         # Each table keeps its own progress, so a stop between the two writes loses or doubles nothing.
         if news := _news(self.unreferenced, month, rows, progress):
             name, new_rows = news
@@ -65,11 +74,14 @@ class ReconciliationState:
         )
 
 
-def _progress(rows: DataFrame) -> list[int]:
-    """For the statement and then the ledger: the number of rows, and the last arrival in microseconds."""
-    arrivals = [F.when(F.col("dataset") == dataset, F.unix_micros("received_at")) for dataset in (STATEMENT, LEDGER)]
-    figures = rows.agg(*[figure(arrival) for arrival in arrivals for figure in (F.count, F.max)]).first()
-    return [figure or 0 for figure in figures]
+def _progress(instant: str, datasets: Iterable[str | int]) -> list[Column]:
+    """Aggregates for one dataset after the other: the number of rows, and the last arrival in microseconds or 0."""
+    arrivals = [F.when(F.col("dataset") == dataset, F.unix_micros(instant)) for dataset in datasets]
+    return [F.coalesce(figure(arrival), F.lit(0)) for arrival in arrivals for figure in (F.count, F.max)]
+
+
+def _count_progress(rows: DataFrame) -> list[int]:
+    return list(rows.agg(*_progress("received_at", (STATEMENT, LEDGER))).first())
 
 
 def _news(table: StoredTable, month: str, rows: DataFrame, progress: list[int]) -> tuple[str, DataFrame] | None:
@@ -85,7 +97,7 @@ def _news(table: StoredTable, month: str, rows: DataFrame, progress: list[int])
         lines, last_line, postings, last_posting = earlier[-1]
         until = F.when(F.col("dataset") == STATEMENT, last_line if lines else None)
         is_old = holds(F.unix_micros("received_at") <= until.otherwise(last_posting if postings else None))
-        if _progress(rows.where(is_old)) != earlier[-1]:
+        if _count_progress(rows.where(is_old)) != earlier[-1]:
             raise ValueError(f"Rows of {month} that were already applied have changed; build the state anew")
         rows = rows.where(~is_old)
     return "_".join([f"{len(loads):06d}", month, *map(str, progress)]), rows

@@ -70,7 +70,7 @@ def audit_log_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     log = read_table(spark, data_dir, LINEAGE_LOG)
     table = audit_table(spark, f"{output_folder(spark, output_dir)}/audit")
-    months = arrival_months("event_ts", log)
+    months = list(arrival_months("event_ts", log))
     for month in months:
         merge_events(table, log.where(in_utc_month("event_ts", month)))
     if months:

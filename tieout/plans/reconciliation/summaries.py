@@ -82,7 +82,7 @@ def incremental_reconciliation(spark: SparkSession, data_dir: str, output_dir: s
     of a month that was unfinished then.
     """
     books, state = read_books(spark, data_dir), ReconciliationState(spark, output_folder(spark, output_dir))
-    for month in arrival_months("received_at", books.statement, books.ledger):
+    for month, progress in arrival_months("received_at", books.statement, books.ledger).items():
         arrived = in_utc_month("received_at", month)
-        state.apply(month, Books(books.statement.where(arrived), books.ledger.where(arrived)))
+        state.apply(month, Books(books.statement.where(arrived), books.ledger.where(arrived)), progress)
     return state.read()

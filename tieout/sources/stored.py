@@ -5,17 +5,17 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.frames import literal_frame
+from tieout.frames import is_small, literal_frame
 from tieout.sources.filesystem import find
 
 COMPACT_AFTER_LOADS = 32
 
 _WHOLE = ".whole"
-_FILE = "_file"
+_LOAD = "_load"
 
 
 class StoredTable:
@@ -72,14 +72,12 @@ class StoredTable:
             return
         self._require_newest(load)
         if merge and self._live_folders():
-            touched = changes.select(F.struct(*keys).alias("_key"))
-            earlier = self._versions().join(touched, F.struct(*keys) == F.col("_key"), "left_semi")
-            changes = merge(_newest(earlier, keys).unionByName(changes))
+            changes = merge(self._with_stored_rows(changes, keys))
         if not self.is_due_for_compaction():
             self._write(_name(load), changes)
         else:
-            stored = self.current(keys).withColumn(_FILE, F.lit(0))
-            self._write(_name(load) + _WHOLE, _newest(stored.unionByName(changes.withColumn(_FILE, F.lit(1))), keys))
+            stored = self.current(keys).withColumn(_LOAD, F.lit(0))
+            self._write(_name(load) + _WHOLE, _newest(stored.unionByName(changes.withColumn(_LOAD, F.lit(1))), keys))
 
     def add_up(self, load: int | str, counts: DataFrame, keys: Sequence[str]) -> None:
         """An ``upsert`` that adds all columns besides the keys to the stored ones."""
@@ -112,7 +110,22 @@ class StoredTable:
         return reader.parquet(*[f"{self.path}/load={folder}" for folder in folders])
 
     def _versions(self) -> DataFrame:
-        return self.read().withColumn(_FILE, F.col("_metadata.file_path"))
+        within_table = F.substring_index("_metadata.file_path", "/load=", -1)
+        return self.read().withColumn(_LOAD, F.substring_index(within_table, "/", 1))
+
+    def _with_stored_rows(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The changes and the newest stored row of each of their keys."""
+        stored, touched = self._versions(), changes.select(F.struct(*keys).alias("_key"))
+        if is_small(touched):
+            # Reading a few changes twice costs less than shuffling the keys that they leave alone.
+            earlier = stored.join(F.broadcast(touched), F.struct(*keys) == F.col("_key"), "left_semi")
+            return _newest(earlier, keys).unionByName(changes)
+        # A change has no load yet, so it sorts just before the newest stored row of its key.
+        rows, is_change = stored.unionByName(changes.withColumn(_LOAD, F.lit(None))), F.isnull(_LOAD)
+        follows_change = F.lag(is_change).over(Window.partitionBy(*keys).orderBy(F.desc_nulls_first(_LOAD)))
+        needed = rows.withColumn("_is_needed", is_change | follows_change).where("_is_needed").drop("_is_needed", _LOAD)
+        # The merge's tasks and files are sized by the changes, not by the table, and share no memory with the sort.
+        return needed.hint("rebalance", *keys)
 
     def _folders(self) -> list[str]:
         markers = find(self.spark, self.path, "load=*/_SUCCESS")
@@ -143,5 +156,5 @@ def _name(load: int | str) -> str:
 
 
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    row = F.struct(*[name for name in versions.columns if name != _FILE])
-    return versions.groupBy(*keys).agg(F.max_by(row, _FILE).alias("_row")).select("_row.*")
+    row = F.struct(*[name for name in versions.columns if name != _LOAD])
+    return versions.groupBy(*keys).agg(F.max_by(row, _LOAD).alias("_row")).select("_row.*")
