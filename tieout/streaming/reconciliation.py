@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.frames import literal_frame, stack
+from tieout.frames import literal_frame, pin, stack
 from tieout.functions.dates import utc_day
 from tieout.operators.books import KEY, Books
 from tieout.operators.reconciliation import MISSING_IN_SOURCE1, MISSING_IN_SOURCE2, pairing_status
@@ -55,6 +56,7 @@ class LiveReconciliation:
         if not self._layout.has(0):
             hot = None if history is None else find_hot_keys([KEY], history.statement, history.ledger)
             self._layout.append(0, self._layout.read() if hot is None else salt_layout(hot, [KEY]))
+        layout = pin(self._layout.read())
         lines = feeds.statement.select(KEY, "transaction_id", F.col("received_at").alias("bank_received_at"))
         postings = feeds.ledger.select(KEY, "gl_transaction_id", F.col("received_at").alias("ledger_received_at"))
         # A row without a reference has nothing to wait for.
@@ -62,8 +64,9 @@ class LiveReconciliation:
             rows.where(F.isnull(KEY)).withColumn("status", F.lit(status))
             for rows, status in ((lines, MISSING_IN_SOURCE2), (postings, MISSING_IN_SOURCE1))
         ]
-        outcomes = stack([self._join(lines, postings), *hopeless])
-        return start_stream(outcomes, self.folder, keeping_state(self.results, self._write), every=every)
+        outcomes = stack([self._join(lines, postings, layout), *hopeless])
+        write = keeping_state(self.results, partial(self._write, layout))
+        return start_stream(outcomes, self.folder, write, every=every)
 
     def heartbeat(self, instant: datetime) -> None:
         """Declare both feeds complete up to an instant, so that rows expire even while a feed is quiet."""
@@ -111,9 +114,9 @@ class LiveReconciliation:
         if feed.loads() and (close or not periods):
             catch_up()
 
-    def _join(self, lines: DataFrame, postings: DataFrame) -> DataFrame:
-        left = self._clocked(lines, "left", "bank_received_at").alias("line")
-        right = self._clocked(postings, "right", "ledger_received_at").alias("posting")
+    def _join(self, lines: DataFrame, postings: DataFrame, layout: DataFrame) -> DataFrame:
+        left = self._clocked(lines, layout, "left", "bank_received_at").alias("line")
+        right = self._clocked(postings, layout, "right", "ledger_received_at").alias("posting")
         wait = f"INTERVAL {self.max_wait.total_seconds():.0f} SECONDS"
         condition = (
             f"line.{KEY} = posting.{KEY} AND line._salt = posting._salt "
@@ -125,26 +128,29 @@ class LiveReconciliation:
             *_RESULT_COLUMNS[2:],
         )
 
-    def _clocked(self, rows: DataFrame, side: str, time: str) -> DataFrame:
+    def _clocked(self, rows: DataFrame, layout: DataFrame, side: str, time: str) -> DataFrame:
         """One salted side with its watermark, which its own rows and the heartbeats advance."""
-        salted = add_salt(rows.where(F.isnotnull(KEY)), [KEY], self._layout.read(), side).drop(f"_{side}_copy")
+        salted = add_salt(rows.where(F.isnotnull(KEY)), [KEY], layout, side).drop(f"_{side}_copy")
         # No constants here: they would make the state's schema depend on which source had rows in the first batch.
         beats = self._heartbeats.stream().selectExpr(KEY, f"received_at AS {time}", f"_{side}_salt AS _salt")
         return stack([salted, beats]).withWatermark(time, f"{self.disorder.total_seconds():.0f} seconds")
 
-    def _write(self, joined: DataFrame, batch_id: int) -> None:
-        rows, layout = joined.where("_salt IS NULL OR _salt >= 0"), self._layout.read()
+    def _write(self, layout: DataFrame, joined: DataFrame, batch_id: int) -> None:
+        rows = joined.where("_salt IS NULL OR _salt >= 0")
         if not layout.isEmpty():
-            rows = _without_spare_copies(materialize(attach_bounded(rows, layout, [KEY])))
+            rows = _without_spare_copies(attach_bounded(rows, layout, [KEY]))
         self.results.append(batch_id, rows.select(*_RESULT_COLUMNS))
 
 
-def _without_spare_copies(rows: DataFrame) -> DataFrame:
+def _without_spare_copies(batch: DataFrame) -> DataFrame:
     """A row that was repeated for every salt is missing only if no copy found a partner. All expire in one batch."""
     is_lone_copy = F.expr(
         f"(status = '{MISSING_IN_SOURCE2}' AND _left_copy OR status = '{MISSING_IN_SOURCE1}' AND _right_copy) IS TRUE"
     )
-    copies = rows.where(is_lone_copy)
+    # A stateful batch must be computed only once. Its lone copies are read several times, so they are set apart.
+    seen = Observation()
+    rows = materialize(batch.observe(seen, F.bool_or(is_lone_copy).alias("lone_copies")))
+    copies = materialize(rows.where(is_lone_copy)) if seen.get["lone_copies"] else rows.limit(0)
     all_lone = (F.count_distinct("_salt") == F.max("_slices")).alias("all_lone")
     missing = copies.groupBy(*_RESULT_COLUMNS).agg(all_lone).where("all_lone")
     confirmed = lookup(copies.where("_salt = 0"), missing, _RESULT_COLUMNS, "left_semi", null_is_value=True)
