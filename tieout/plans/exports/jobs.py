Cut each result set once in results_export

Symptom: results_export cut every result set from the staged join once per format, so it scanned the whole join twelve times and ran the comparisons three times.
Evidence: On 2.27M input rows those twelve scans read 18.5M rows to write 6.2M. The whole job read 31.6M rows and took 126 CPU s.
Fix: Cut each set once, for its Parquet copy, and write CSV and JSON from that copy. The control totals still come from the files of each of the twelve folders.
Effect: at 1 GB of input CPU 1874 -> 1543 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 12.44 -> 7.92 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8460 -> 7492 s, shuffle 11.91 -> 11.91 GB, spill 0.00 -> 0.00 GB, read 75.74 -> 48.10 GB, longest task 25 -> 46 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 1 GB of input CPU 1586 -> 1561 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 12.45 -> 7.92 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -27,11 +27,10 @@ def results_export(
     None.
     """
     pairing, folder = read_books(spark, data_dir).reconcile(), output_folder(spark, output_dir)
-    export = partial(export_results, compression=compression)
     return stack(
-        _control_totals(export(rows, f"{folder}/{name}/{file_format}", file_format), name, file_format)
+        _control_totals(copy, name, file_format)
         for name, rows in pairing.result_sets(materialize(pairing.classified())).items()
-        for file_format in EXPORT_FORMATS
+        for file_format, copy in _export_in_every_format(rows, f"{folder}/{name}", compression).items()
     )
 
 
@@ -64,6 +63,13 @@ def load_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_data(spark, table_path(data_dir, STATEMENT), "auto", STATEMENT_FILE)
 
 
+def _export_in_every_format(rows: DataFrame, folder: str, compression: str | None) -> dict[str, DataFrame]:
+    """The copies by format. The rows are computed once, for Parquet, and the other formats are written from that."""
+    export = partial(export_results, compression=compression)
+    stored = export(rows, f"{folder}/parquet")
+    return {kind: stored if kind == "parquet" else export(stored, f"{folder}/{kind}", kind) for kind in EXPORT_FORMATS}
+
+
 def _control_totals(copy: DataFrame, result_set: str, file_format: str) -> DataFrame:
     def sides(name: str) -> list[str]:
         """The columns of this name: prefixed in pairs, bare in unpaired rows, none if the side is absent."""
